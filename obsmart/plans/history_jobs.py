@@ -162,3 +162,179 @@ def approx_daily_distinct_cities(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.approx_temp_quantiles(_readings(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# reading jobs return; tests compare the jobs with it.
+
+CURRENT_CITY_ATTRIBUTES_SQL = """
+SELECT city_id, city_name, country, latitude, longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY reading_timestamp DESC) AS rn FROM reading_history)
+WHERE rn = 1
+"""
+
+CITY_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY city_id) AS city_key, city_id, city_name, country, latitude, longitude
+FROM ({CURRENT_CITY_ATTRIBUTES_SQL})
+"""
+
+READING_FACT_SQL = """
+SELECT row_number() OVER (ORDER BY reading_timestamp, city_id) AS reading_key, city_id, reading_timestamp,
+       temp_celsius, feels_like_celsius, humidity_pct, pressure_hpa, wind_speed_m_s,
+       weather_condition, weather_description, processed_at
+FROM reading_history
+"""
+
+STAR_JOIN_SQL = f"""
+SELECT r.city_id, r.reading_timestamp, d.city_name, d.country, r.temp_celsius, r.feels_like_celsius,
+       r.humidity_pct, r.pressure_hpa, r.wind_speed_m_s, r.weather_condition, r.weather_description
+FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)
+"""
+
+KEY_UNIQUENESS_SQL = f"""
+WITH d AS ({CURRENT_CITY_ATTRIBUTES_SQL}), k AS (SELECT city_id, count(*) AS n FROM d GROUP BY city_id)
+SELECT sum(n)::BIGINT AS dimension_rows, count(*) FILTER (WHERE n > 1) AS duplicate_keys,
+       count(*) FILTER (WHERE n > 1) = 0 AS passed
+FROM k
+"""
+
+ROW_CONSERVATION_SQL = f"""
+WITH c AS (
+  SELECT (SELECT count(*) FROM reading_history) AS clean_rows,
+         (SELECT count(*) FROM reading_history) AS fact_rows,
+         (SELECT count(*) FROM reading_history JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)) AS joined_rows)
+SELECT clean_rows, fact_rows, joined_rows, clean_rows = fact_rows AND fact_rows = joined_rows AS conserved FROM c
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'dim_cities' AS table_name, count(DISTINCT city_id) AS row_count FROM reading_history
+UNION ALL
+SELECT 'fact_weather_readings', count(*) FROM reading_history
+"""
+
+STAR_SAMPLE_SQL = f"""
+SELECT row_number() OVER (ORDER BY r.reading_timestamp, d.city_name NULLS LAST, r.city_id)::INT AS position,
+       r.reading_timestamp, r.city_id, d.city_name, d.country, r.temp_celsius, r.weather_condition
+FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)
+ORDER BY r.reading_timestamp, d.city_name NULLS LAST, r.city_id
+LIMIT 10
+"""
+
+CITY_METRICS_SQL = f"""
+SELECT d.city_name, d.country, count(*) AS total_readings, avg(r.temp_celsius) AS avg_temp_c,
+       max(r.temp_celsius) AS max_temp_c, min(r.temp_celsius) AS min_temp_c,
+       avg(r.humidity_pct) AS avg_humidity_pct, avg(r.wind_speed_m_s) AS avg_wind_speed
+FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)
+GROUP BY d.city_name, d.country
+"""
+
+METRICS_REPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY city_name NULLS LAST, country NULLS LAST)::INT AS position, *
+FROM ({CITY_METRICS_SQL})
+"""
+
+RECENT_READINGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY r.reading_timestamp DESC, r.city_id)::INT AS position,
+       r.reading_timestamp, r.city_id, d.city_name, d.country, r.temp_celsius, r.feels_like_celsius,
+       r.humidity_pct, r.pressure_hpa, r.wind_speed_m_s, r.weather_condition, r.weather_description
+FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)
+ORDER BY r.reading_timestamp DESC, r.city_id
+LIMIT 25
+"""
+
+RECENT_READINGS_PER_CITY_SQL = f"""
+SELECT * FROM (
+  SELECT r.city_id, row_number() OVER (PARTITION BY r.city_id ORDER BY r.reading_timestamp DESC)::INT AS position,
+         r.reading_timestamp, d.city_name, d.country, r.temp_celsius, r.feels_like_celsius,
+         r.humidity_pct, r.pressure_hpa, r.wind_speed_m_s, r.weather_condition, r.weather_description
+  FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id))
+WHERE position <= 25
+"""
+
+CITY_HISTORY_BY_NAME_SQL = f"""
+SELECT * FROM (
+  SELECT lower(d.city_name) AS name_key,
+         row_number() OVER (PARTITION BY lower(d.city_name) ORDER BY r.reading_timestamp DESC, r.city_id)::INT AS position,
+         r.city_id, r.reading_timestamp, r.temp_celsius, r.humidity_pct, r.weather_description
+  FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)
+  WHERE d.city_name IS NOT NULL)
+WHERE position <= 10
+"""
+
+TIMESERIES_ROWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY r.reading_timestamp, d.city_name NULLS LAST, r.city_id)::INT AS position,
+       r.city_id, d.city_name, r.reading_timestamp, r.temp_celsius, r.feels_like_celsius, r.humidity_pct
+FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)
+ORDER BY r.reading_timestamp, d.city_name NULLS LAST, r.city_id
+LIMIT 2000
+"""
+
+TREND_GRID_SQL = f"""
+WITH t AS ({TIMESERIES_ROWS_SQL}),
+cities AS (SELECT DISTINCT city_id, city_name FROM t),
+axis AS (SELECT DISTINCT reading_timestamp AS ts FROM t)
+SELECT c.city_id, c.city_name, a.ts, t.temp_celsius
+FROM cities c CROSS JOIN axis a
+LEFT JOIN t ON t.city_id = c.city_id AND t.reading_timestamp = a.ts
+"""
+
+TIME_AXIS_SQL = """
+SELECT row_number() OVER (ORDER BY reading_timestamp) AS position, reading_timestamp AS ts,
+       count(DISTINCT city_id) AS cities
+FROM reading_history GROUP BY reading_timestamp
+"""
+
+FRESHNESS_SQL = """
+WITH m AS (SELECT max(reading_timestamp) AS r, max(processed_at) AS p FROM reading_history)
+SELECT true AS warehouse_exists,
+       strftime(r AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(r) % 1000000 = 0 THEN '' ELSE '.' || lpad((epoch_us(r) % 1000000)::VARCHAR, 6, '0') END
+         AS latest_reading_ts,
+       strftime(p AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(p) % 1000000 = 0 THEN '' ELSE '.' || lpad((epoch_us(p) % 1000000)::VARCHAR, 6, '0') END
+         AS latest_processed_at
+FROM m
+"""
+
+DAILY_CITY_SUMMARY_SQL = """
+SELECT city_id, (reading_timestamp AT TIME ZONE 'UTC')::DATE AS reading_date, count(*) AS readings,
+       avg(temp_celsius) AS avg_temp_c, min(temp_celsius) AS min_temp_c, max(temp_celsius) AS max_temp_c,
+       avg(humidity_pct) AS avg_humidity_pct, avg(wind_speed_m_s) AS avg_wind_speed
+FROM reading_history GROUP BY ALL
+"""
+
+CONDITION_FREQUENCY_SQL = """
+SELECT city_id, weather_condition, count(*) AS readings,
+       count(*) / sum(count(*)) OVER (PARTITION BY city_id) AS share
+FROM reading_history GROUP BY city_id, weather_condition
+"""
+
+STALE_CITIES_SQL = """
+WITH l AS (
+  SELECT city_id, city_name, reading_timestamp AS latest_reading_ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY reading_timestamp DESC) AS rn FROM reading_history)
+  WHERE rn = 1)
+SELECT city_id, city_name, latest_reading_ts,
+       (epoch_us((SELECT max(reading_timestamp) FROM reading_history)) - epoch_us(latest_reading_ts)) / 3600000000.0 AS hours_behind
+FROM l
+WHERE (epoch_us((SELECT max(reading_timestamp) FROM reading_history)) - epoch_us(latest_reading_ts)) / 3600000000.0 > 24
+"""
+
+CITY_NAME_CHANGES_SQL = """
+WITH n AS (
+  SELECT city_id, city_name, min(reading_timestamp) AS first_seen, max(reading_timestamp) AS last_seen, count(*) AS readings
+  FROM reading_history WHERE city_name IS NOT NULL GROUP BY city_id, city_name),
+c AS (SELECT city_id, city_name AS cur
+      FROM (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY reading_timestamp DESC) AS rn FROM reading_history)
+      WHERE rn = 1)
+SELECT n.city_id, n.city_name, first_seen, last_seen, readings, coalesce(n.city_name = c.cur, false) AS is_current
+FROM n JOIN c USING (city_id)
+WHERE n.city_id IN (SELECT city_id FROM n GROUP BY city_id HAVING count(*) >= 2)
+"""
+
+SHARED_CITY_NAMES_SQL = f"""
+SELECT city_name, country, count(*) AS city_count, list_sort(list(city_id)) AS city_ids
+FROM ({CURRENT_CITY_ATTRIBUTES_SQL})
+WHERE city_name IS NOT NULL AND country IS NOT NULL
+GROUP BY city_name, country HAVING count(*) >= 2
+"""

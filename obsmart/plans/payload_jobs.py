@@ -116,3 +116,143 @@ def payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.payload_documents(_payloads(spark, data_dir))
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# payload jobs return; tests compare the jobs with it.
+
+FLATTENED_PAYLOADS_SQL = """
+SELECT ingest_seq, id AS city_id, name AS city_name, "sys".country AS country,
+       coord.lat AS latitude, coord.lon AS longitude,
+       CASE WHEN dt BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(dt) END AS reading_timestamp,
+       main.temp AS temp_celsius, main.feels_like AS feels_like_celsius,
+       main.humidity AS humidity_pct, main.pressure AS pressure_hpa,
+       wind.speed AS wind_speed_m_s,
+       weather[1].main AS weather_condition, weather[1].description AS weather_description
+FROM weather_payloads
+"""
+
+DEDUPED_READINGS_SQL = f"""
+WITH f AS ({FLATTENED_PAYLOADS_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY city_id, reading_timestamp ORDER BY ingest_seq) AS rn,
+         count(*) OVER (PARTITION BY city_id, reading_timestamp) AS copies
+  FROM f)
+SELECT ingest_seq, copies, city_id, city_name, country, latitude, longitude, reading_timestamp,
+       temp_celsius, feels_like_celsius, humidity_pct, pressure_hpa, wind_speed_m_s,
+       weather_condition, weather_description
+FROM r WHERE rn = 1
+"""
+
+FAILED_RULES_SQL = """list_filter([
+    CASE WHEN city_id IS NULL THEN 'NULL_CITY_ID' END,
+    CASE WHEN reading_timestamp IS NULL THEN 'NULL_READING_TIMESTAMP' END,
+    CASE WHEN NOT (temp_celsius BETWEEN -90 AND 60) THEN 'TEMP_OUT_OF_BOUNDS' END,
+    CASE WHEN NOT (humidity_pct BETWEEN 0 AND 100) THEN 'HUMIDITY_OUT_OF_BOUNDS' END,
+    CASE WHEN NOT (latitude BETWEEN -90 AND 90) THEN 'LATITUDE_OUT_OF_BOUNDS' END,
+    CASE WHEN NOT (longitude BETWEEN -180 AND 180) THEN 'LONGITUDE_OUT_OF_BOUNDS' END
+  ], lambda x: x IS NOT NULL)"""
+
+VALIDATED_READINGS_SQL = f"""
+WITH d AS ({DEDUPED_READINGS_SQL})
+SELECT *, {FAILED_RULES_SQL} AS validation_errors FROM d
+"""
+
+RULE_RESULTS_SQL = f"""
+SELECT ingest_seq, city_id, reading_timestamp, validation_errors, len(validation_errors) = 0 AS is_valid
+FROM ({VALIDATED_READINGS_SQL})
+"""
+
+QUALITY_AUDIT_SQL = f"""
+WITH v AS ({VALIDATED_READINGS_SQL})
+SELECT (SELECT count(*) FROM weather_payloads) AS raw_count,
+       count(*) AS dedup_count,
+       count(*) FILTER (WHERE len(validation_errors) > 0) AS invalid_count,
+       count(*) FILTER (WHERE len(validation_errors) = 0) AS valid_count,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE len(validation_errors) > 0))::DOUBLE / count(*) END AS error_rate
+FROM v
+"""
+
+QUALITY_GATE_SQL = f"""
+WITH a AS ({QUALITY_AUDIT_SQL})
+SELECT dedup_count, invalid_count, error_rate, 0.2::DOUBLE AS threshold,
+       CASE WHEN dedup_count = 0 THEN 'empty' WHEN error_rate > 0.2 THEN 'error_rate_exceeded' ELSE 'pass' END AS verdict
+FROM a
+"""
+
+REASON_COUNTS_SQL = f"""
+WITH v AS ({VALIDATED_READINGS_SQL}),
+codes(error_code) AS (VALUES ('NULL_CITY_ID'), ('NULL_READING_TIMESTAMP'), ('TEMP_OUT_OF_BOUNDS'),
+  ('HUMIDITY_OUT_OF_BOUNDS'), ('LATITUDE_OUT_OF_BOUNDS'), ('LONGITUDE_OUT_OF_BOUNDS'))
+SELECT error_code, (SELECT count(*) FROM v WHERE list_contains(v.validation_errors, codes.error_code)) AS rows FROM codes
+UNION ALL
+SELECT 'MULTIPLE', count(*) FROM v WHERE len(validation_errors) >= 2
+"""
+
+DAILY_QUALITY_TREND_SQL = f"""
+WITH f AS (
+  SELECT ingest_seq, (fetched_at AT TIME ZONE 'UTC')::DATE AS fetch_date, id AS city_id,
+         CASE WHEN dt BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(dt) END AS reading_timestamp,
+         main.temp AS temp_celsius, main.humidity AS humidity_pct, coord.lat AS latitude, coord.lon AS longitude
+  FROM weather_payloads),
+s AS (SELECT *, row_number() OVER (PARTITION BY city_id, reading_timestamp ORDER BY ingest_seq) AS rn FROM f),
+v AS (SELECT fetch_date, len({FAILED_RULES_SQL}) > 0 AS bad FROM s WHERE rn = 1),
+raw AS (SELECT fetch_date, count(*) AS raw FROM f GROUP BY fetch_date),
+agg AS (SELECT fetch_date, count(*) AS survivors, count(*) FILTER (WHERE bad) AS invalid FROM v GROUP BY fetch_date)
+SELECT raw.fetch_date, raw.raw, coalesce(agg.survivors, 0) AS survivors, coalesce(agg.invalid, 0) AS invalid,
+       CASE WHEN coalesce(agg.survivors, 0) = 0 THEN NULL ELSE agg.invalid::DOUBLE / agg.survivors END AS error_rate
+FROM raw LEFT JOIN agg USING (fetch_date)
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH f AS (
+  SELECT ingest_seq, id AS city_id,
+         CASE WHEN dt BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(dt) END AS reading_timestamp,
+         fetched_at
+  FROM weather_payloads)
+SELECT ingest_seq, city_id, reading_timestamp, fetched_at,
+       trunc((epoch_us(fetched_at) - epoch_us(reading_timestamp)) / 1000000.0)::BIGINT AS lateness_seconds
+FROM f
+WHERE reading_timestamp IS NOT NULL
+  AND trunc((epoch_us(fetched_at) - epoch_us(reading_timestamp)) / 1000000.0) > 3600
+"""
+
+CONFLICTING_DUPLICATES_SQL = f"""
+WITH f AS ({FLATTENED_PAYLOADS_SQL}),
+k AS (SELECT * FROM f WHERE city_id IS NOT NULL AND reading_timestamp IS NOT NULL),
+v AS (
+  SELECT city_id, reading_timestamp, count(*) AS c, min(ingest_seq) AS lo, max(ingest_seq) AS hi
+  FROM k
+  GROUP BY city_id, reading_timestamp, city_name, country, latitude, longitude, temp_celsius,
+           feels_like_celsius, humidity_pct, pressure_hpa, wind_speed_m_s, weather_condition, weather_description)
+SELECT city_id, reading_timestamp, sum(c)::BIGINT AS copies, count(*) AS versions, min(lo) AS first_seq, max(hi) AS last_seq
+FROM v GROUP BY city_id, reading_timestamp HAVING count(*) >= 2
+"""
+
+DEDUPE_LOSS_BY_CITY_SQL = """
+WITH f AS (
+  SELECT id AS city_id,
+         CASE WHEN dt BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(dt) END AS reading_timestamp
+  FROM weather_payloads),
+k AS (SELECT city_id, reading_timestamp, count(*) AS n FROM f GROUP BY city_id, reading_timestamp)
+SELECT city_id, sum(n)::BIGINT AS payloads, count(*) AS readings, sum(n)::BIGINT - count(*) AS dropped
+FROM k GROUP BY city_id
+"""
+
+LANDING_PARTITION_COUNTS_SQL = """
+SELECT year(fetched_at AT TIME ZONE 'UTC')::INT AS year, month(fetched_at AT TIME ZONE 'UTC')::INT AS month,
+       day(fetched_at AT TIME ZONE 'UTC')::INT AS day,
+       count(*) AS payloads, count(DISTINCT id) AS cities,
+       count(*) FILTER (WHERE dt IS NOT NULL AND epoch_us(fetched_at) / 1000000.0 - dt > 3600) AS late_payloads,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM weather_payloads
+GROUP BY ALL
+"""
+
+LANDING_PATH_SQL = """
+SELECT ingest_seq,
+       strftime(fetched_at AT TIME ZONE 'UTC', '%Y/%m/%d/') || replace(lower(name), ' ', '_') || '_'
+       || strftime(fetched_at AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') || '.json' AS landing_path
+FROM weather_payloads
+"""

@@ -34,3 +34,27 @@ def search_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.search_miss_report(read_table(spark, data_dir, SEARCHES))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# search jobs return; tests compare the jobs with it.
+
+_TRIMMED = "trim(query_text, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
+NORMALIZED_SEARCH_KEYS_SQL = f"""
+SELECT request_id, length(query_text)::INT AS length,
+       length(query_text) BETWEEN 1 AND 100 AND length({_TRIMMED}) > 0 AS accepted,
+       CASE WHEN length(query_text) BETWEEN 1 AND 100 AND length({_TRIMMED}) > 0 THEN {_TRIMMED} END AS search_key,
+       CASE WHEN length(query_text) BETWEEN 1 AND 100 AND length({_TRIMMED}) > 0 THEN NULL
+            WHEN length(query_text) > 100 THEN 'too_long'
+            WHEN length(query_text) = 0 THEN 'empty' ELSE 'blank' END AS reason
+FROM search_requests
+"""
+
+SEARCH_MISSES_SQL = f"""
+SELECT lower({_TRIMMED}) AS search_key, live_status, count(*) AS searches,
+       min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM search_requests
+WHERE length(query_text) BETWEEN 1 AND 100 AND length({_TRIMMED}) > 0 AND live_status IS DISTINCT FROM 200
+GROUP BY ALL
+"""
