@@ -73,16 +73,13 @@ def current_attributes(readings: DataFrame, attributes: Sequence[str] = ("city_n
     return latest_per_key(readings, attributes=list(attributes))
 
 
-def city_metrics(readings: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
-    """Per ``(city_name, country)`` of the dimension: counts and measure statistics.
+def city_partials(readings: DataFrame) -> DataFrame:
+    """Per city: reading count and the sums, counts and extremes behind the mart.
 
-    Readings are first reduced to one row of partial sums per city (a partial
-    aggregation, so a hot city is combined inside each task), and only those
-    rows meet the dimension. Two cities with the same name and country merge;
-    NULL is a group value; NULL measures are skipped.
+    A partial aggregation, so a hot city is combined inside each task first.
+    Partials of disjoint sets of readings merge with :func:`merge_partials`.
     """
-    dim = dimension if dimension is not None else current_attributes(readings)
-    per_city = readings.groupBy("city_id").agg(
+    return readings.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("temp_celsius").alias("temp_sum"),
         F.count("temp_celsius").alias("temp_n"),
@@ -93,8 +90,43 @@ def city_metrics(readings: DataFrame, dimension: DataFrame | None = None) -> Dat
         F.sum("wind_speed_m_s").alias("wind_sum"),
         F.count("wind_speed_m_s").alias("wind_n"),
     )
-    joined = per_city.join(dim.select("city_id", "city_name", "country"), "city_id", "inner")
-    grouped = joined.groupBy("city_name", "country").agg(
+
+
+_SUMS = ["temp_sum", "hum_sum", "wind_sum"]
+_COUNTS = ["n", "temp_n", "hum_n", "wind_n"]
+
+
+def merge_partials(left: DataFrame, right: DataFrame, extra_max: Sequence[str] = ()) -> DataFrame:
+    """Combine per-city partials of two disjoint sets of readings.
+
+    ``extra_max`` columns (such as a newest-reading struct) combine by maximum.
+    """
+    a, b = left.alias("a"), right.alias("b")
+    joined = a.join(b, "city_id", "full_outer")
+
+    def both(c: str):
+        return F.col(f"a.{c}"), F.col(f"b.{c}")
+
+    cols = [F.col("city_id")]
+    for c in _COUNTS:
+        x, y = both(c)
+        cols.append((F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))).alias(c))
+    for c in _SUMS:
+        x, y = both(c)
+        cols.append(F.when(x.isNull(), y).when(y.isNull(), x).otherwise(x + y).alias(c))
+    x, y = both("temp_max")
+    cols.append(F.greatest(x, y).alias("temp_max"))
+    x, y = both("temp_min")
+    cols.append(F.least(x, y).alias("temp_min"))
+    for c in extra_max:
+        x, y = both(c)
+        cols.append(F.greatest(x, y).alias(c))
+    return joined.select(*cols)
+
+
+def metrics_from_partials(partials: DataFrame) -> DataFrame:
+    """The mart from per-city partials carrying ``city_name`` and ``country``."""
+    grouped = partials.groupBy("city_name", "country").agg(
         F.sum("n").alias("total_readings"),
         F.sum("temp_sum").alias("temp_sum"),
         F.sum("temp_n").alias("temp_n"),
@@ -117,6 +149,18 @@ def city_metrics(readings: DataFrame, dimension: DataFrame | None = None) -> Dat
     )
 
 
+def city_metrics(readings: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
+    """Per ``(city_name, country)`` of the dimension: counts and measure statistics.
+
+    Readings are first reduced to one row of partials per city, and only those
+    rows meet the dimension. Two cities with the same name and country merge;
+    NULL is a group value; NULL measures are skipped.
+    """
+    dim = dimension if dimension is not None else current_attributes(readings)
+    joined = city_partials(readings).join(dim.select("city_id", "city_name", "country"), "city_id", "inner")
+    return metrics_from_partials(joined)
+
+
 def check_key_unique(dimension: DataFrame, key: str = "city_id") -> DataFrame:
     """One row: dimension rows, keys occurring more than once, and the verdict."""
     per_key = dimension.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
