@@ -49,8 +49,7 @@ def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """
     files = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(root)
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
     )
     return documents(files, key="file_path")
