@@ -202,7 +202,13 @@ class FirstArrivalLedger:
 
     @staticmethod
     def _write(df: DataFrame, path: str, partition_by: list[str]) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        """Overwrite just the partitions ``df`` holds.
+
+        The rebalance hint lets adaptive execution gather each date's rows into
+        few files and split a date that holds most of the batch across tasks.
+        """
+        balanced = df.hint("rebalance", *partition_by)
+        balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
     def clean(self, spark: SparkSession) -> DataFrame | None:
         """Clean rows of committed batches, with the load time of their first processing."""
