@@ -140,3 +140,15 @@ def scrubbed_fetch_errors(log: DataFrame, parameter: str = "appid") -> DataFrame
         "finished_at",
         mask_query_parameter("error", parameter).alias("error_masked"),
     )
+
+
+def fetch_status_daily(log: DataFrame) -> DataFrame:
+    """Per UTC day of ``finished_at`` and status: fetches, runs and mean attempts."""
+    from obsmart.functions import utc_date
+
+    fetches = distinct_fetches(log)
+    return fetches.groupBy(utc_date("finished_at").alias("fetch_date"), "status").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_distinct("run_id").alias("runs"),
+        F.avg("attempts").alias("avg_attempts"),
+    )

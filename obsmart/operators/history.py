@@ -113,3 +113,22 @@ def approx_temp_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFra
         F.percentile_approx("temp_celsius", [0.5, 0.9], accuracy).alias("_q"),
     )
     return q.select("city_id", "n", F.col("_q")[0].alias("p50_temp"), F.col("_q")[1].alias("p90_temp"))
+
+
+def coordinate_drift(readings: DataFrame) -> DataFrame:
+    """Per city: how far its reported coordinates move across readings.
+
+    Readings with both coordinates count; spans are maximum minus minimum and
+    the standard deviations are over readings. A large span points at a station
+    move or a shared name, a small one at provider jitter.
+    """
+    located = readings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    per_city = located.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("latitude", "longitude").alias("positions"),
+        (F.max("latitude") - F.min("latitude")).alias("lat_span"),
+        (F.max("longitude") - F.min("longitude")).alias("lon_span"),
+        F.stddev_samp("latitude").alias("lat_stddev"),
+        F.stddev_samp("longitude").alias("lon_stddev"),
+    )
+    return per_city

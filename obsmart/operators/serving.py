@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsmart import presets
 from obsmart.functions import fixed_decimal, iso_utc
@@ -31,11 +32,21 @@ def _positions(df: DataFrame, order: list[Column], name: str = "position") -> Da
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def decimals_to_double(df: DataFrame) -> DataFrame:
+    """Cast every decimal column to double, as the dashboard serves numbers as floats."""
+    return df.select(
+        *[
+            F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, T.DecimalType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def metrics_report(metrics: DataFrame) -> DataFrame:
     """Mart rows by city name then country (NULLs last), every number a float."""
     stats = ["avg_temp_c", "max_temp_c", "min_temp_c", "avg_humidity_pct", "avg_wind_speed"]
     order = [F.col("city_name").asc_nulls_last(), F.col("country").asc_nulls_last()]
-    out = metrics.select(
+    out = decimals_to_double(metrics).select(
         "city_name",
         "country",
         F.col("total_readings").cast("long").alias("total_readings"),
@@ -142,6 +153,23 @@ def city_history_by_name(fact: DataFrame, dimension: DataFrame, limit: int = pre
     return top.select("name_key", F.col("position").cast("int"), *cols)
 
 
+def city_history(
+    fact: DataFrame, dimension: DataFrame, city_name: str, limit: int = presets.HISTORY_LIMIT
+) -> DataFrame:
+    """Newest ``limit`` readings of the cities currently named ``city_name``, any case.
+
+    The name is bound as a literal, not interpolated into SQL text.
+    """
+    key = F.lower(F.lit(city_name))
+    names = dimension.where(F.lower("city_name") == key).select("city_id")
+    rows = fact.join(names, "city_id", "left_semi")
+    order = [F.col("reading_timestamp").desc(), F.col("city_id").asc()]
+    top = rows.select("city_id", "reading_timestamp", "temp_celsius", "humidity_pct", "weather_description")
+    return _positions(top.orderBy(*order).limit(limit), order).select(
+        F.col("position").cast("int"), "reading_timestamp", "temp_celsius", "humidity_pct", "weather_description", "city_id"
+    )
+
+
 def history_lists(history: DataFrame) -> DataFrame:
     """One row per ``name_key`` with its history as an ordered list of structs."""
     item = F.struct(

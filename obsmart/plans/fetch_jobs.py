@@ -39,6 +39,10 @@ def scrubbed_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.scrubbed_fetch_errors(_log(spark, data_dir))
 
 
+def fetch_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.fetch_status_daily(_log(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # fetch-log jobs return; tests compare the jobs with it.
 
@@ -103,3 +107,10 @@ SELECT fetch_id, run_id, requested_name, status, http_status, finished_at,
        regexp_replace(error, '(appid=)[^&\\s"'')]*', '\\1***', 'g') AS error_masked
 FROM (SELECT DISTINCT * FROM fetch_log) WHERE status <> 'ok'
 """
+
+FETCH_STATUS_DAILY_SQL = """
+SELECT (finished_at AT TIME ZONE 'UTC')::DATE AS fetch_date, status, count(*) AS fetches,
+       count(DISTINCT run_id) AS runs, avg(attempts) AS avg_attempts
+FROM (SELECT DISTINCT * FROM fetch_log)
+GROUP BY ALL
+"""

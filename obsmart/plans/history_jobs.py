@@ -164,6 +164,10 @@ def approx_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.approx_temp_quantiles(_readings(spark, data_dir))
 
 
+def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.coordinate_drift(_readings(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # reading jobs return; tests compare the jobs with it.
 
@@ -338,3 +342,12 @@ FROM ({CURRENT_CITY_ATTRIBUTES_SQL})
 WHERE city_name IS NOT NULL AND country IS NOT NULL
 GROUP BY city_name, country HAVING count(*) >= 2
 """
+
+COORDINATE_DRIFT_SQL = """
+SELECT city_id, count(*) AS readings, count(DISTINCT (latitude, longitude)) AS positions,
+       max(latitude) - min(latitude) AS lat_span, max(longitude) - min(longitude) AS lon_span,
+       stddev_samp(latitude) AS lat_stddev, stddev_samp(longitude) AS lon_stddev
+FROM reading_history
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY city_id
+"""

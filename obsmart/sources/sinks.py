@@ -11,9 +11,14 @@ from obsmart import presets
 from obsmart.sources.clean import MissingSourceError, read_clean
 
 
-def write_clean(clean: DataFrame, path: str) -> str:
-    """Replace the clean dataset at ``path``; tasks write their files in parallel."""
-    clean.write.mode("overwrite").parquet(path)
+def write_clean(clean: DataFrame, path: str, single_file: bool = False) -> str:
+    """Replace the clean dataset at ``path``.
+
+    Tasks write their files in parallel; ``single_file`` gathers the rows into
+    one file for small outputs that downstream tools want whole, at the cost of
+    a serial write.
+    """
+    (clean.coalesce(1) if single_file else clean).write.mode("overwrite").parquet(path)
     return path
 
 

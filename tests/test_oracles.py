@@ -54,6 +54,8 @@ CASES = [
     (FJ.fetch_run_durations, FJ.RUN_DURATIONS_SQL),
     (FJ.tracked_fetch_coverage, FJ.TRACKED_COVERAGE_SQL),
     (FJ.scrubbed_fetch_errors, FJ.SCRUBBED_ERRORS_SQL),
+    (HJ.coordinate_drift, HJ.COORDINATE_DRIFT_SQL),
+    (FJ.fetch_status_daily, FJ.FETCH_STATUS_DAILY_SQL),
 ]
 
 

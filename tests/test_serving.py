@@ -80,3 +80,16 @@ def test_fixed_decimal_labels(spark):
     df = spark.createDataFrame([(1.45,), (-0.04,), (None,), (1234567.25,), (2.0,)], "v double")
     got = [r[0] for r in df.select(fixed_decimal("v", 1)).collect()]
     assert got == ["1.5", "0.0", "-", "1234567.3", "2.0"]
+
+
+def test_single_name_history_ignores_case(spark, wh):
+    rows = S.city_history(*wh, city_name="lONDON").collect()
+    assert [(r.position, r.temp_celsius) for r in rows] == [(1, 21.0), (2, 18.0)]
+    assert S.city_history(*wh, city_name="Paris").count() == 0
+
+
+def test_decimals_become_doubles(spark):
+    df = spark.createDataFrame([(1, "1.25")], "n int, d string").selectExpr("n", "cast(d as decimal(10,2)) as d")
+    out = S.decimals_to_double(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "double"]
+    assert out.first().d == 1.25
