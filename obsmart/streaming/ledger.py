@@ -11,7 +11,7 @@
    batch follows its own size and lateness, not the size of the history.
 4. Survivors are validated; the running error rate over all committed batches
    plus this one may stop the query before anything is written.
-5. Keys, clean rows and rejects are written into ``batch_id=`` partitions with
+5. Clean rows and rejects (or just keys) are written into ``batch_id=`` partitions with
    dynamic partition overwrite, so a retried batch replaces its own partial
    output; the commit marker is written last.
 
@@ -35,7 +35,12 @@ from obsmart.operators.quality import ErrorRateExceededError, Rule, validate_row
 
 
 class FirstArrivalLedger:
-    """Stores under ``root``: ``keys``, ``clean``, ``quarantine`` and ``batches``."""
+    """Stores under ``root``: ``clean`` and ``quarantine`` (or ``keys`` alone) and ``batches``.
+
+    With ``keep_rows`` the clean and quarantine sets hold every stored key;
+    without it only the keys and their validity are kept, for jobs that need
+    totals rather than rows.
+    """
 
     def __init__(
         self,
@@ -98,16 +103,27 @@ class FirstArrivalLedger:
         log = self.committed(spark)
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def _key_stores(self) -> list[str]:
+        """Where stored keys live: the clean and quarantine sets, or the key-only store."""
+        return [self.clean_path, self.quarantine_path] if self.keep_rows else [self.keys_path]
+
     def _earlier_keys(self, spark: SparkSession, batch_id: int, dates: list) -> DataFrame | None:
-        keys = self._visible(spark, self.keys_path)
-        if keys is None:
-            return None
-        keys = keys.where(F.col("batch_id") < batch_id)
         known = [d for d in dates if d is not None]
         touched = F.col("reading_date").isin(known) if known else F.lit(False)
         if any(d is None for d in dates):
             touched = touched | F.col("reading_date").isNull()
-        return keys.where(touched).select("reading_date", *presets.NATURAL_KEY)
+        parts = []
+        for path in self._key_stores():
+            rows = self._visible(spark, path)
+            if rows is not None:
+                rows = rows.where((F.col("batch_id") < batch_id) & touched)
+                parts.append(rows.select("reading_date", *presets.NATURAL_KEY))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def running_totals(self, spark: SparkSession) -> DataFrame:
         """Totals over committed batches: raw, deduplicated, invalid and the error rate."""
@@ -175,13 +191,15 @@ class FirstArrivalLedger:
                         f"running error rate {invalid / dedup:.4f} is above {self.threshold:.4f} at batch {batch_id}",
                         {"dedup_count": dedup, "invalid_count": invalid},
                     )
-            self._write(fresh.select("reading_date", "batch_id", *presets.NATURAL_KEY, "is_valid"), self.keys_path, ["reading_date", "batch_id"])
+            by_date = ["reading_date", "batch_id"]
             if self.keep_rows:
-                clean = fresh.where("is_valid").select(*presets.CLEAN_COLUMNS, "reading_date", "batch_id")
-                self._write(clean, self.clean_path, ["reading_date", "batch_id"])
+                clean = fresh.where("is_valid").select(*presets.CLEAN_COLUMNS, *by_date)
+                self._write(clean, self.clean_path, by_date)
                 rejects = fresh.where(~F.col("is_valid")).withColumn("validation_errors", join_codes("validation_errors"))
-                rejects = rejects.select(*self.order, *presets.QUARANTINE_COLUMNS, "batch_id")
-                self._write(rejects, self.quarantine_path, ["batch_id"])
+                rejects = rejects.select(*self.order, *presets.QUARANTINE_COLUMNS, *by_date)
+                self._write(rejects, self.quarantine_path, by_date)
+            else:
+                self._write(fresh.select(*by_date, *presets.NATURAL_KEY, "is_valid"), self.keys_path, by_date)
             if on_winners is not None:
                 on_winners(fresh, batch_id)
             entry = {
@@ -217,4 +235,4 @@ class FirstArrivalLedger:
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
         rows = self._visible(spark, self.quarantine_path)
-        return None if rows is None else rows.drop("batch_id")
+        return None if rows is None else rows.drop("batch_id", "reading_date")
