@@ -9,7 +9,7 @@ Spark's ``from_json`` with the fixed raw schema, never an inferred one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart import presets
@@ -91,3 +91,39 @@ def replayed_files(landing: DataFrame) -> DataFrame:
     return joined.where(F.col("file_id") > F.col("original_file_id")).select(
         "file_id", "landing_path", "original_file_id", "original_path"
     )
+
+
+def _same_path(path: Column) -> Column:
+    """A path with an empty URI authority (``file:///x``) written as ``file:/x``."""
+    return F.regexp_replace(path, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+
+
+def inventory_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` with its size and document yield, empty files included.
+
+    File scans skip zero-length files, so the file list comes from Spark's own
+    file index (``inputFiles``, the listing every scan of the folder is planned
+    from); sizes and document counts come from scans and are left-joined to it,
+    so files that yield nothing still appear with 0. Hidden files (``_`` or
+    ``.``) are not listed, as readers skip them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    listing = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
+        _same_path(F.col("path")).alias("path")
+    )
+    sizes = files.select(_same_path(F.col("path")).alias("path"), "length", "modificationTime")
+    counts = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
+        .select(
+            _same_path(F.col("_metadata.file_path")).alias("path"),
+            F.size(json_documents(F.col("value"))).alias("n"),
+        )
+    )
+    joined = listing.join(sizes, "path", "left").join(counts, "path", "left")
+    return joined.select(
+        "path",
+        F.coalesce(F.col("length"), F.lit(0)).cast("long").alias("bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("document_count"),
+    )

@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from obsmart.functions import parse_payload, split_documents
 from obsmart.plans import landing_jobs, payload_jobs
 from obsmart.presets import RAW_SCHEMA
-from obsmart.sources.raw import documents
+from obsmart.sources.raw import documents, inventory_landing_zone
 from tests.conftest import data_dir
 
 
@@ -123,3 +125,43 @@ def test_landing_path_example(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2026/03/02/new_york_20260302_040506.json", "2026/03/02/oslo__20260302_000000.json", None]
+
+
+def test_inventory_of_a_landing_folder(spark, scratch):
+    os.makedirs(f"{scratch}/2026/03/01")
+    # Made-up landed files: one document, JSON Lines, an empty file and a truncated one.
+    bodies = {
+        "a.json": json.dumps({"id": 1, "name": "A"}, indent=2),
+        "b.json": '{"id": 2}\n{"id": 3}\n',
+        "c.json": "",
+        "d.json": '{"id": 4, "na',
+    }
+    for name, body in bodies.items():
+        with open(f"{scratch}/2026/03/01/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    rows = {r.path.rsplit("/", 1)[-1]: r.document_count for r in inventory_landing_zone(spark, scratch).collect()}
+    assert rows == {"a.json": 1, "b.json": 2, "c.json": 0, "d.json": 1}
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    docs=st.lists(
+        st.dictionaries(st.sampled_from(["id", "name", "dt"]), st.one_of(st.integers(), st.text(max_size=8), st.none())),
+        min_size=1,
+        max_size=5,
+    ),
+    form=st.sampled_from(["lines", "array", "indented"]),
+)
+def test_split_documents_counts_every_document(docs, form):
+    if form == "lines":
+        body = "\n".join(json.dumps(d) for d in docs) + "\n"
+        expected = len(docs)
+    elif form == "array":
+        body = json.dumps(docs, indent=2)
+        expected = len(docs)
+    else:
+        body = json.dumps(docs[0], indent=2)
+        expected = 1
+    parts = split_documents(body)
+    assert len(parts) == expected
+    assert [json.loads(p) for p in parts] == (docs if form != "indented" else docs[:1])
