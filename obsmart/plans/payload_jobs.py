@@ -7,7 +7,6 @@ jobs write under the session's work folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from obsmart import presets
 from obsmart.operators import payloads as P

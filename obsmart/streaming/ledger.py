@@ -177,7 +177,6 @@ class FirstArrivalLedger:
         fresh = fresh.withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             counts = fresh.agg(
-                F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("copies"),
                 F.count(F.lit(1)).alias("dedup_count"),
                 F.count_if(~F.col("is_valid")).alias("invalid_count"),
             ).first()
