@@ -97,7 +97,9 @@ class FirstArrivalLedger:
         rows, ids = self._read(spark, path), self._committed_ids(spark)
         if rows is None or ids is None:
             return None
-        return rows.join(F.broadcast(ids), "batch_id", "left_semi")
+        # One id per committed batch: adaptive execution broadcasts it while it
+        # is small and falls back to a shuffle join as the log grows.
+        return rows.join(ids, "batch_id", "left_semi")
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         log = self.committed(spark)
