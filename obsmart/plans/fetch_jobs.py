@@ -43,7 +43,7 @@ def fetch_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.fetch_status_daily(_log(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # fetch-log jobs return; tests compare the jobs with it.
 
 RUN_VERDICTS_SQL = """

@@ -168,7 +168,7 @@ def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.coordinate_drift(_readings(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # reading jobs return; tests compare the jobs with it.
 
 CURRENT_CITY_ATTRIBUTES_SQL = """

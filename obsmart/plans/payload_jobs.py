@@ -117,7 +117,7 @@ def payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # payload jobs return; tests compare the jobs with it.
 
 FLATTENED_PAYLOADS_SQL = """

@@ -36,7 +36,7 @@ def search_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.search_miss_report(read_table(spark, data_dir, SEARCHES))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # search jobs return; tests compare the jobs with it.
 
 _TRIMMED = "trim(query_text, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"

@@ -1,7 +1,7 @@
 """Where jobs keep their outputs and checkpoints.
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``
-(every executor and the driver can reach it, and it survives executor loss).
+(every executor and Spark's driver can reach it, and it survives executor loss).
 Only a local-mode session with no such setting gets a fresh temporary folder.
 """
 

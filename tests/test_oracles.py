@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the shared tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB on the shared tables."""
 
 from __future__ import annotations
 
@@ -61,6 +61,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, scale):
+def test_job_matches_expected_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), sql, folder)
