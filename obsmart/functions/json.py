@@ -37,6 +37,42 @@ def parse_payload(text: Column | str, schema: T.StructType = presets.RAW_SCHEMA)
     return F.from_json(t, schema, {"mode": "PERMISSIVE"})
 
 
+def _with_variant_text(dtype: T.DataType) -> T.DataType:
+    """The same type with every string leaf read as VARIANT, keeping its JSON type."""
+    if isinstance(dtype, T.StringType):
+        return T.VariantType()
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variant_text(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_with_variant_text(dtype.elementType))
+    return dtype
+
+
+def _text_only(value: Column, dtype: T.DataType) -> Column:
+    """Rebuild ``value`` (read with :func:`_with_variant_text`) keeping only JSON strings as text."""
+    if isinstance(dtype, T.StringType):
+        return F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
+    if isinstance(dtype, T.StructType):
+        fields = [_text_only(value.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda x: _text_only(x, dtype.elementType))
+    return value
+
+
+def parse_document(text: Column | str, schema: T.StructType = presets.RAW_SCHEMA) -> Column:
+    """Parse one JSON document with a fixed schema, every wrongly typed value NULL.
+
+    Numbers written as text, text or objects where numbers belong, and numbers
+    where text belongs all give NULL, while the rest of the document is kept.
+    Spark's JSON reader already nulls the first kinds; text fields are read as
+    VARIANT so that a JSON number there is recognised and nulled too.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    parsed = F.from_json(t, _with_variant_text(schema), {"mode": "PERMISSIVE"})
+    return _text_only(parsed, schema)
+
+
 def _make_splitter():
     """Build the body splitter as a closure over the standard library only.
 

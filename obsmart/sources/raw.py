@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart import presets
-from obsmart.functions import is_hidden_file, json_documents, parse_payload, utc_date
+from obsmart.functions import is_hidden_file, json_documents, utc_date
+from obsmart.functions.json import parse_document
 
 
 def split_bodies(files: DataFrame, body: str = "body") -> DataFrame:
@@ -25,11 +26,12 @@ def documents(files: DataFrame, key: str = "file_id", body: str = "body") -> Dat
     """One row per document: ``key``, ``doc_index`` (0-based) and the raw fields.
 
     An unparsable document gives one row with every raw field NULL; a value of
-    the wrong JSON type is NULL and the rest of its document is kept.
+    the wrong JSON type (text for a number, a number for text) is NULL and the
+    rest of its document is kept.
     """
     split = split_bodies(files.select(key, body), body)
     exploded = split.select(key, F.posexplode("_docs").alias("doc_index", "_text"))
-    parsed = exploded.select(key, F.col("doc_index").cast("int"), parse_payload("_text").alias("_p"))
+    parsed = exploded.select(key, F.col("doc_index").cast("int"), parse_document("_text").alias("_p"))
     return parsed.select(key, "doc_index", *[F.col(f"_p.{n}").alias(n) for n in presets.RAW_FIELDS])
 
 

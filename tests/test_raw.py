@@ -34,10 +34,45 @@ def test_wrong_types_are_null_and_the_rest_is_kept(spark):
     bodies = [
         (1, '{"id": "12", "name": "A", "main": {"temp": "n/a", "humidity": 50}}'),
         (2, '{"id": 5, "dt": 17.5, "name": "B\\u00e9", "weather": []}'),
+        (3, '{"id": 6, "name": 42, "sys": {"country": 7}, "weather": [{"main": "Rain", "description": 1}]}'),
     ]
     rows = {r.file_id: r for r in documents(spark.createDataFrame(bodies, "file_id bigint, body string")).collect()}
     assert rows[1].id is None and rows[1].name == "A" and rows[1].main.temp is None and rows[1].main.humidity == 50
     assert rows[2].id == 5 and rows[2].dt is None and rows[2].name == "Bé" and rows[2].weather == []
+    assert rows[3].id == 6 and rows[3].name is None and rows[3].sys.country is None
+    assert [(w.main, w.description) for w in rows[3].weather] == [("Rain", None)]
+
+
+def _typed(value, kind):
+    """A JSON value as the fixed schema reads it: NULL unless its JSON type fits."""
+    if kind == "int":
+        return value if isinstance(value, int) and not isinstance(value, bool) and -(2**63) <= value < 2**63 else None
+    if kind == "float":
+        return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+    return value if isinstance(value, str) else None
+
+
+def _python_reading(doc):
+    value = json.loads(doc) if doc is not None else None
+    if not isinstance(value, dict):
+        return (None,) * 8
+
+    def part(name):
+        v = value.get(name)
+        return v if isinstance(v, dict) else {}
+
+    weather = value.get("weather")
+    first = weather[0] if isinstance(weather, list) and weather and isinstance(weather[0], dict) else {}
+    return (
+        _typed(value.get("id"), "int"),
+        _typed(value.get("name"), "str"),
+        _typed(value.get("dt"), "int"),
+        _typed(part("coord").get("lat"), "float"),
+        _typed(part("sys").get("country"), "str"),
+        _typed(part("main").get("temp"), "float"),
+        _typed(part("main").get("humidity"), "int"),
+        _typed(first.get("main"), "str"),
+    )
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -50,14 +85,17 @@ def test_read_raw_files_matches_a_python_reading(spark, scale):
         if name.startswith(("_", ".")):
             continue
         for i, doc in enumerate(split_documents(f["body"])):
-            parsed = None
-            if doc is not None:
-                value = json.loads(doc)
-                parsed = value if isinstance(value, dict) else None
-            ident = parsed.get("id") if parsed else None
-            expected[(f["file_id"], i)] = ident if isinstance(ident, int) and not isinstance(ident, bool) else None
-    got = {(r.file_id, r.doc_index): r.id for r in landing_jobs.read_raw_files(spark, folder).collect()}
-    assert got == expected
+            expected[(f["file_id"], i)] = _python_reading(doc)
+    got = {}
+    for r in landing_jobs.read_raw_files(spark, folder).collect():
+        first = r.weather[0] if r.weather else None
+        got[(r.file_id, r.doc_index)] = (
+            r.id, r.name, r.dt, r.coord.lat if r.coord else None, r.sys.country if r.sys else None,
+            r.main.temp if r.main else None, r.main.humidity if r.main else None, first.main if first else None,
+        )
+    assert got.keys() == expected.keys()
+    bad = [k for k in expected if got[k] != expected[k]]
+    assert not bad, (len(bad), bad[:2], [got[k] for k in bad[:2]], [expected[k] for k in bad[:2]])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
