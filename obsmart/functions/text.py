@@ -97,6 +97,7 @@ def fixed_decimal(value: Column | str, digits: int, missing: str = "-") -> Colum
 
 
 def dash_if_null(value: Column | str, missing: str = "-") -> Column:
+    """The value as text, or ``missing`` when it is NULL."""
     return F.coalesce(_col(value).cast("string"), F.lit(missing))
 
 

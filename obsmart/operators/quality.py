@@ -25,6 +25,7 @@ class Rule:
 
 
 def not_null_rule(code: str, column: str) -> Rule:
+    """Fails when ``column`` is NULL."""
     return Rule(code, F.col(column).isNull())
 
 
@@ -49,6 +50,7 @@ def weather_rules() -> list[Rule]:
 
 
 def rule_codes(rules: Sequence[Rule] | None = None) -> list[str]:
+    """The codes of ``rules`` (the weather preset by default), in order."""
     return [r.code for r in (rules if rules is not None else weather_rules())]
 
 

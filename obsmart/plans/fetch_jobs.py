@@ -16,30 +16,37 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_success_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection run: attempted, succeeded and failed fetches, failing only when none succeeded."""
     return L.fetch_success_gate(_log(spark, data_dir))
 
 
 def fetch_failures_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested name and failure status: failures, runs, retries and span."""
     return L.fetch_failures_by_name(_log(spark, data_dir))
 
 
 def fetch_outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider outages: maximal stretches of consecutive runs with no successful fetch."""
     return L.fetch_outage_runs(_log(spark, data_dir))
 
 
 def fetch_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: duration, slowest fetch and whether the run overran the interval."""
     return L.fetch_run_durations(_log(spark, data_dir))
 
 
 def tracked_fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked name: fetches, successes and the last success."""
     return L.tracked_fetch_coverage(read_table(spark, data_dir, TRACKED), _log(spark, data_dir))
 
 
 def scrubbed_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed fetch records with access keys masked in their error text."""
     return L.scrubbed_fetch_errors(_log(spark, data_dir))
 
 
 def fetch_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and status: fetches, runs and mean attempts."""
     return L.fetch_status_daily(_log(spark, data_dir))
 
 

@@ -31,6 +31,7 @@ def _fact_and_dim(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def latest_city_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's name, country and coordinates, taken together from its newest reading."""
     return St.latest_per_key(_readings(spark, data_dir))
 
 
@@ -49,6 +50,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its city's current name and country; one row per reading."""
     fact, dim = _fact_and_dim(spark, data_dir)
     return St.star_join(fact, dim).select(
         "city_id",
@@ -66,60 +68,74 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceptance check: the dimension built from the readings holds each city id once."""
     return St.check_key_unique(St.latest_per_key(_readings(spark, data_dir)))
 
 
 def check_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceptance check: clean, fact and joined row counts agree."""
     readings = _readings(spark, data_dir)
     return St.check_row_conservation(readings, readings.select(*presets.FACT_COLUMNS), St.latest_per_key(readings))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load report: rows of the dimension and of the fact."""
     readings = _readings(spark, data_dir)
     return St.table_row_counts([("dim_cities", St.latest_per_key(readings)), ("fact_weather_readings", readings)])
 
 
 def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load check: the first ten readings with their city, by time then name."""
     return S.star_sample(*_fact_and_dim(spark, data_dir))
 
 
 def city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-city metrics mart by current name and country."""
     return St.city_metrics(_readings(spark, data_dir))
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics mart as served: ordered by name then country, numbers as floats."""
     return S.metrics_report(St.city_metrics(_readings(spark, data_dir)))
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display texts for the metrics table."""
     return S.report_labels(St.city_metrics(_readings(spark, data_dir)))
 
 
 def recent_readings(spark: SparkSession, data_dir: str, limit: int = presets.RECENT_READINGS_LIMIT[0]) -> DataFrame:
+    """Newest readings over all cities with current names (default 25)."""
     return S.recent_readings(*_fact_and_dim(spark, data_dir), limit=limit)
 
 
 def recent_readings_per_city(spark: SparkSession, data_dir: str, limit: int = presets.RECENT_READINGS_LIMIT[0]) -> DataFrame:
+    """Each city's newest readings (default 25 per city)."""
     return S.recent_readings_per_city(*_fact_and_dim(spark, data_dir), limit=limit)
 
 
 def city_history_by_name(spark: SparkSession, data_dir: str, limit: int = presets.HISTORY_LIMIT) -> DataFrame:
+    """Newest readings per current city name, case ignored (default 10 per name)."""
     return S.city_history_by_name(*_fact_and_dim(spark, data_dir), limit=limit)
 
 
 def timeseries_rows(spark: SparkSession, data_dir: str, limit: int = presets.TIMESERIES_LIMIT[0]) -> DataFrame:
+    """The oldest readings over all cities behind the trend chart (default 2000)."""
     return S.timeseries_rows(*_fact_and_dim(spark, data_dir), limit=limit)
 
 
 def serve_timeseries(spark: SparkSession, data_dir: str, limit: int = presets.TIMESERIES_LIMIT[0]) -> DataFrame:
+    """The oldest readings nested as one ordered point list per city."""
     return S.serve_timeseries(*_fact_and_dim(spark, data_dir), limit=limit)
 
 
 def trend_grid(spark: SparkSession, data_dir: str, limit: int = presets.TIMESERIES_LIMIT[0]) -> DataFrame:
+    """Every city of the oldest readings on their shared time axis, NULL where it has none."""
     return S.trend_grid(*_fact_and_dim(spark, data_dir), limit=limit)
 
 
 def time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reading times in order, with the cities read at each."""
     return S.time_axis(_readings(spark, data_dir))
 
 
@@ -133,38 +149,47 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the stored readings: each column's name and type with the row count."""
     return _profile(read_clean(spark, table_path(data_dir, HISTORY)))
 
 
 def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and UTC day: reading count and measure statistics."""
     return H.daily_city_summary(_readings(spark, data_dir))
 
 
 def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and weather condition: readings and share of the city's readings."""
     return H.condition_frequency(_readings(spark, data_dir))
 
 
 def stale_cities(spark: SparkSession, data_dir: str, max_lag_hours: float = 24) -> DataFrame:
+    """Cities whose newest reading lags the newest overall by more than a day."""
     return H.stale_cities(_readings(spark, data_dir), max_lag_hours)
 
 
 def city_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name a renamed city has carried, with its span and whether it is current."""
     return H.city_name_changes(_readings(spark, data_dir))
 
 
 def shared_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and country pairs held by several city ids, which the mart merges."""
     return H.shared_city_names(St.latest_per_key(_readings(spark, data_dir)))
 
 
 def approx_daily_distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: readings and an approximate count of reporting cities."""
     return H.approx_daily_distinct_cities(_readings(spark, data_dir))
 
 
 def approx_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: approximate median and 90th percentile temperature."""
     return H.approx_temp_quantiles(_readings(spark, data_dir))
 
 
 def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: how far its reported coordinates move across readings."""
     return H.coordinate_drift(_readings(spark, data_dir))
 
 

@@ -19,14 +19,17 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed file bodies as raw payload rows, one per JSON document."""
     return R.read_raw_files(_landing(spark, data_dir))
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with its document yield, skipped and empty files included."""
     return R.file_inventory(_landing(spark, data_dir))
 
 
 def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files whose content repeats an earlier file."""
     return R.replayed_files(_landing(spark, data_dir))
 
 

@@ -88,30 +88,37 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC fetch date: payloads landed, readings that survived deduplication, invalid ones and the error rate."""
     return P.daily_quality_trend(_payloads(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads fetched more than an hour after their observation time, with the lateness in seconds."""
     return P.late_arrivals(_payloads(spark, data_dir))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys fetched more than once with differing content, where the survivor choice matters."""
     return P.conflicting_duplicates(_flatten(_payloads(spark, data_dir)))
 
 
 def dedupe_loss_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city id: payloads fetched, distinct reading times, and how many deduplication dropped."""
     return P.dedupe_loss_by_city(_payloads(spark, data_dir))
 
 
 def landing_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the raw landing zone per UTC fetch-date partition, with late payloads and fetch span."""
     return P.landing_partition_counts(_payloads(spark, data_dir))
 
 
 def landing_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing file path each payload gets from its city name and UTC fetch time."""
     return P.landing_paths(_payloads(spark, data_dir))
 
 
 def payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payload serialised to JSON text that parses back to the same values."""
     return P.payload_documents(_payloads(spark, data_dir))
 
 

@@ -20,19 +20,23 @@ def history_index(readings: DataFrame, limit: int = presets.HISTORY_LIMIT) -> Da
 
 
 def normalize_search_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search: typed length, acceptance, trimmed key and rejection reason."""
     return Q.normalize_search_key(read_table(spark, data_dir, SEARCHES))
 
 
 def shape_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live provider answer as a city block and a current-conditions block."""
     return Q.shape_current(read_table(spark, data_dir, SEARCHES))
 
 
 def search_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted searches with live conditions and the newest stored readings of that name."""
     searches = read_table(spark, data_dir, SEARCHES)
     return Q.enrich_with_history(searches, history_index(read_table(spark, data_dir, HISTORY)))
 
 
 def search_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches the provider could not answer, by lower-cased key and status."""
     return Q.search_miss_report(read_table(spark, data_dir, SEARCHES))
 
 

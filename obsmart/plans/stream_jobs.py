@@ -34,24 +34,28 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed files into the clean store, first document per key winning across batches."""
     root = new_run_dir(spark, "stream_landing_files")
     ledger = ingest_landing_stream(stream_table(spark, data_dir, "landing_files"), root)
     return ledger.clean(spark)
 
 
 def stream_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running quality totals over the payload stream; the final state equals the batch audit."""
     root = new_run_dir(spark, "stream_quality_audit")
     ledger = audit_payload_stream(stream_table(spark, data_dir, "weather_payloads"), root)
     return ledger.running_totals(spark)
 
 
 def stream_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city metrics mart kept current as payloads stream in."""
     root = new_run_dir(spark, "stream_city_metrics")
     state = city_metrics_stream(stream_table(spark, data_dir, "weather_payloads"), root)
     return state.mart(spark)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch health per run, updated as fetch records stream in."""
     root = new_run_dir(spark, "stream_fetch_health")
     return fetch_health_stream(stream_table(spark, data_dir, "fetch_log"), root).latest(spark)
 

@@ -39,6 +39,7 @@ class Snapshots:
         self.root = root.rstrip("/")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch's complete result, then its commit marker."""
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{self.root}/snapshots/batch_id={batch_id}")
         spark.range(1).select(F.lit(batch_id).cast("long").alias("committed")).coalesce(1).write.mode(
@@ -46,6 +47,7 @@ class Snapshots:
         ).parquet(f"{self.root}/commits/batch_id={batch_id}")
 
     def latest(self, spark: SparkSession) -> DataFrame:
+        """The result of the newest committed batch."""
         newest = spark.read.parquet(f"{self.root}/commits").agg(F.max("batch_id")).first()[0]
         return spark.read.parquet(f"{self.root}/snapshots/batch_id={newest}")
 

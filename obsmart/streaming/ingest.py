@@ -116,6 +116,7 @@ class CityMetricsState:
         return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
 
     def update(self, fresh: DataFrame, batch_id: int) -> None:
+        """Merge this batch's valid new readings into the previous committed version."""
         spark = fresh.sparkSession
         kept = fresh.where("is_valid")
         newest = kept.groupBy("city_id").agg(

@@ -102,6 +102,7 @@ class FirstArrivalLedger:
         return rows.join(ids, "batch_id", "left_semi")
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether ``batch_id`` was fully written before (its commit marker exists)."""
         log = self.committed(spark)
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
@@ -235,5 +236,6 @@ class FirstArrivalLedger:
         return None if rows is None else rows.select(*presets.CLEAN_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
+        """Rejected first arrivals of committed batches, with their codes; each key once."""
         rows = self._visible(spark, self.quarantine_path)
         return None if rows is None else rows.drop("batch_id", "reading_date")
