@@ -132,3 +132,35 @@ def coordinate_drift(readings: DataFrame) -> DataFrame:
         F.stddev_samp("longitude").alias("lon_stddev"),
     )
     return per_city
+
+
+def hourly_temperature_profile(readings: DataFrame) -> DataFrame:
+    """Per city and UTC hour of day (0 to 23): readings and temperature statistics.
+
+    The diurnal cycle behind a city's day chart; one aggregation, combined in
+    each task before the shuffle.
+    """
+    from obsmart.functions import utc_wall_clock
+
+    hour = F.hour(utc_wall_clock("reading_timestamp")).alias("hour_utc")
+    return readings.groupBy("city_id", hour).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("temp_celsius").alias("avg_temp_c"),
+        F.min("temp_celsius").alias("min_temp_c"),
+        F.max("temp_celsius").alias("max_temp_c"),
+    )
+
+
+def late_loads_by_city(readings: DataFrame, min_delay_hours: float = 24) -> DataFrame:
+    """Per city: readings stored more than ``min_delay_hours`` after they were taken.
+
+    The delay is ``processed_at - reading_timestamp``; cities with no late load
+    are left out. Sizes how far back an incremental load must reach.
+    """
+    delay = seconds_between("processed_at", "reading_timestamp") / F.lit(3600.0)
+    late = readings.select("city_id", delay.alias("_h")).where(F.col("_h") > F.lit(float(min_delay_hours)))
+    return late.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("late_readings"),
+        F.max("_h").alias("max_delay_hours"),
+        F.avg("_h").alias("avg_delay_hours"),
+    )

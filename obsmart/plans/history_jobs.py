@@ -188,6 +188,16 @@ def approx_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.approx_temp_quantiles(_readings(spark, data_dir))
 
 
+def hourly_temperature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and UTC hour of day: readings and temperature statistics."""
+    return H.hourly_temperature_profile(_readings(spark, data_dir))
+
+
+def late_loads_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: readings loaded more than a day after they were taken."""
+    return H.late_loads_by_city(_readings(spark, data_dir))
+
+
 def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: how far its reported coordinates move across readings."""
     return H.coordinate_drift(_readings(spark, data_dir))
@@ -376,3 +386,16 @@ FROM reading_history
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY city_id
 """
+
+HOURLY_TEMPERATURE_PROFILE_SQL = """
+SELECT city_id, hour(reading_timestamp AT TIME ZONE 'UTC')::INT AS hour_utc, count(*) AS readings,
+       avg(temp_celsius) AS avg_temp_c, min(temp_celsius) AS min_temp_c, max(temp_celsius) AS max_temp_c
+FROM reading_history GROUP BY ALL
+"""
+
+LATE_LOADS_BY_CITY_SQL = """
+WITH d AS (
+  SELECT city_id, (epoch_us(processed_at) - epoch_us(reading_timestamp)) / 3600000000.0 AS h FROM reading_history)
+SELECT city_id, count(*) AS late_readings, max(h) AS max_delay_hours, avg(h) AS avg_delay_hours
+FROM d WHERE h > 24 GROUP BY city_id
+"""

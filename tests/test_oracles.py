@@ -55,6 +55,8 @@ CASES = [
     (FJ.tracked_fetch_coverage, FJ.TRACKED_COVERAGE_SQL),
     (FJ.scrubbed_fetch_errors, FJ.SCRUBBED_ERRORS_SQL),
     (HJ.coordinate_drift, HJ.COORDINATE_DRIFT_SQL),
+    (HJ.hourly_temperature_profile, HJ.HOURLY_TEMPERATURE_PROFILE_SQL),
+    (HJ.late_loads_by_city, HJ.LATE_LOADS_BY_CITY_SQL),
     (FJ.fetch_status_daily, FJ.FETCH_STATUS_DAILY_SQL),
 ]
 
