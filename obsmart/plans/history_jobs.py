@@ -12,7 +12,7 @@ from obsmart import presets
 from obsmart.operators import history as H
 from obsmart.operators import serving as S
 from obsmart.operators import star as St
-from obsmart.plans.pipeline import load_star
+from obsmart.plans.batch import load_star
 from obsmart.session import new_run_dir
 from obsmart.sources.clean import profile_source as _profile
 from obsmart.sources.clean import read_clean

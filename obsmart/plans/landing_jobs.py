@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart import presets
-from obsmart.plans.pipeline import run_transform, validated_landing_files
+from obsmart.plans.batch import run_transform, validated_landing_files
 from obsmart.session import new_run_dir
 from obsmart.sources import raw as R
 from obsmart.sources.clean import read_clean

@@ -13,7 +13,7 @@ from obsmart.operators import payloads as P
 from obsmart.operators.prepare import dedupe_readings as _dedupe
 from obsmart.operators.prepare import flatten_readings as _flatten
 from obsmart.operators.quality import gate_verdict, quality_audit as _audit, reason_counts, route_quarantine, stamp_processed_at
-from obsmart.plans.pipeline import refresh, run_transform, validated_payloads
+from obsmart.plans.batch import refresh, run_transform, validated_payloads
 from obsmart.session import job_dir, new_run_dir
 from obsmart.sources.clean import read_clean
 from obsmart.sources.sinks import append_quarantine

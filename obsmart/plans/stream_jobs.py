@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart import presets
-from obsmart.plans.pipeline import load_star
+from obsmart.plans.batch import load_star
 from obsmart.plans.search_jobs import history_index
 from obsmart.session import new_run_dir
 from obsmart.sources.tables import read_table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obsmart.operators.numbering import number_rows
 from obsmart.operators.star import build_dimension, build_fact, check_row_conservation, city_metrics, star_join
-from obsmart.plans.pipeline import load_star, load_star_from_path
+from obsmart.plans.batch import load_star, load_star_from_path
 from obsmart.sources.clean import MissingSourceError
 from tests.payloads import READING_SCHEMA, three_row_warehouse, utc
 

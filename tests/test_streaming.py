@@ -14,7 +14,7 @@ from obsmart.operators.prepare import flatten_readings
 from obsmart.operators.quality import quality_audit
 from obsmart.operators.star import city_metrics
 from obsmart.plans import search_jobs
-from obsmart.plans.pipeline import validated_payloads, validated_landing_files
+from obsmart.plans.batch import validated_payloads, validated_landing_files
 from obsmart.operators.quality import route_valid, stamp_processed_at
 from obsmart.streaming.health import fetch_health_stream, search_enrich_stream
 from obsmart.streaming.ingest import audit_payload_stream, city_metrics_stream, ingest_landing_stream, ingest_payload_stream

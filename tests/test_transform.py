@@ -15,7 +15,7 @@ from obsmart.operators.quality import (
     quality_audit,
     validate_rows,
 )
-from obsmart.plans.pipeline import run_transform, validated_payloads
+from obsmart.plans.batch import run_transform, validated_payloads
 from obsmart.sources.raw import read_landing_zone
 from tests.payloads import FIXTURES, filler, payload, payload_frame, write_json_files
 
