@@ -62,10 +62,10 @@ def fetch_health_stream(stream: DataFrame, root: str, processing_time: str | Non
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     if processing_time:
-        writer.trigger(processingTime=processing_time).start()
+        snaps.query = writer.trigger(processingTime=processing_time).start()
         return snaps
-    q = writer.trigger(availableNow=True).start()
-    q.awaitTermination()
+    snaps.query = writer.trigger(availableNow=True).start()
+    snaps.query.awaitTermination()
     return snaps
 
 
@@ -76,7 +76,8 @@ def search_enrich_stream(
 
     ``history`` should be a stored table (one row per name key); the stream
     joins it on every micro-batch. Results go to a Parquet file sink, whose
-    own log makes each batch land exactly once. Returns the output folder.
+    own log makes each batch land exactly once. Returns the output folder; a
+    query started with ``processing_time`` is found in ``spark.streams.active``.
     """
     answers = enrich_with_history(searches.where(search_key_accepted("query_text")), history)
     out = f"{root}/answers"

@@ -24,7 +24,8 @@ def run_stream(
 
     By default the query processes what is available and stops; with
     ``processing_time`` (such as ``"300 seconds"``) it keeps running and the
-    caller owns the returned query.
+    caller owns the returned query. The ingest functions below keep it as the
+    ``query`` attribute of what they return.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -77,7 +78,7 @@ def ingest_payload_stream(
 ) -> FirstArrivalLedger:
     """Payload stream to the clean readings store under ``root``; first arrival wins."""
     ledger = FirstArrivalLedger(root, order=("ingest_seq",), threshold=threshold)
-    run_stream(stream, payload_batches(ledger), f"{root}/checkpoint", processing_time)
+    ledger.query = run_stream(stream, payload_batches(ledger), f"{root}/checkpoint", processing_time)
     return ledger
 
 
@@ -89,14 +90,14 @@ def ingest_landing_stream(
 ) -> FirstArrivalLedger:
     """Landed-file stream to the clean readings store; lowest file, then position, wins."""
     ledger = FirstArrivalLedger(root, order=("file_id", "doc_index"), threshold=threshold)
-    run_stream(stream, landing_batches(ledger), f"{root}/checkpoint", processing_time)
+    ledger.query = run_stream(stream, landing_batches(ledger), f"{root}/checkpoint", processing_time)
     return ledger
 
 
 def audit_payload_stream(stream: DataFrame, root: str, processing_time: str | None = None) -> FirstArrivalLedger:
     """Running quality totals over a payload stream; only keys are stored."""
     ledger = FirstArrivalLedger(root, order=("ingest_seq",), threshold=None, keep_rows=False)
-    run_stream(stream, payload_batches(ledger), f"{root}/checkpoint", processing_time)
+    ledger.query = run_stream(stream, payload_batches(ledger), f"{root}/checkpoint", processing_time)
     return ledger
 
 
@@ -139,5 +140,5 @@ def city_metrics_stream(stream: DataFrame, root: str, processing_time: str | Non
     """Keep the city metrics mart current as payloads stream in."""
     ledger = FirstArrivalLedger(root, order=("ingest_seq",), threshold=None, keep_rows=False)
     state = CityMetricsState(ledger)
-    run_stream(stream, payload_batches(ledger, on_winners=state.update), f"{root}/checkpoint", processing_time)
+    state.query = run_stream(stream, payload_batches(ledger, on_winners=state.update), f"{root}/checkpoint", processing_time)
     return state

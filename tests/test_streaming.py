@@ -171,3 +171,22 @@ def test_streamed_search_answers_equal_the_batch_answers(spark, scratch):
     got = spark.read.parquet(out)
     want = search_jobs.search_enrich(spark, folder)
     _same(got.select(*want.columns), want)
+
+
+def test_a_running_stream_picks_up_new_files(spark, payload_parts, scratch):
+    table, folder = payload_parts
+    live = f"{scratch}/landing"
+    os.makedirs(live)
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part_"))
+    os.link(f"{folder}/{parts[0]}", f"{live}/{parts[0]}")
+    ledger = ingest_payload_stream(stream_parquet(spark, live, table.schema, 1), f"{scratch}/store", processing_time="1 second")
+    try:
+        ledger.query.processAllAvailable()
+        first = ledger.clean(spark).count()
+        for p in parts[1:]:
+            os.link(f"{folder}/{p}", f"{live}/{p}")
+        ledger.query.processAllAvailable()
+    finally:
+        ledger.query.stop()
+    assert 0 < first < ledger.clean(spark).count()
+    _same(ledger.clean(spark).select(*READING_COLS), _expected_clean(table))
