@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 TABLES = ["weather_payloads", "landing_files", "reading_history", "fetch_log", "search_requests", "tracked_cities"]
 
 
+def _files(path: str) -> str:
+    return f"{path}/*.parquet" if os.path.isdir(path) else path
+
+
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        path = f"{folder}/{t}.parquet"
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{_files(path)}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
