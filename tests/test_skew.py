@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsmart.plans import history_jobs as HJ
+from obsmart.plans import payload_jobs as PJ
 from tests.compare import assert_same_rows
 
 HOT_CITY = 7
@@ -58,3 +59,32 @@ JOBS = [
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_hot_city_results_are_exact(spark, skewed, job, sql):
     assert_same_rows(job(spark, skewed), sql, skewed)
+
+
+@pytest.fixture(scope="module")
+def hot_key_payloads(spark, tmp_path_factory):
+    """The payload table with a third of its rows rewritten onto one key (NULL id, one time)."""
+    from tests.conftest import data_dir
+
+    folder = str(tmp_path_factory.mktemp("hot_key"))
+    payloads = spark.read.parquet(f"{data_dir('sf0.01')}/weather_payloads.parquet")
+    hot = F.col("ingest_seq") % 3 == 0
+    rewritten = payloads.withColumn("id", F.when(hot, F.lit(None).cast("long")).otherwise(F.col("id"))).withColumn(
+        "dt", F.when(hot, F.lit(1772323200).cast("long")).otherwise(F.col("dt"))
+    )
+    rewritten.repartition(5).write.parquet(f"{folder}/weather_payloads.parquet")
+    return folder
+
+
+PAYLOAD_JOBS = [
+    (PJ.dedupe_readings, PJ.DEDUPED_READINGS_SQL),
+    (PJ.quality_audit, PJ.QUALITY_AUDIT_SQL),
+    (PJ.quarantine_reason_counts, PJ.REASON_COUNTS_SQL),
+    (PJ.daily_quality_trend, PJ.DAILY_QUALITY_TREND_SQL),
+    (PJ.dedupe_loss_by_city, PJ.DEDUPE_LOSS_BY_CITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PAYLOAD_JOBS, ids=[j.__name__ for j, _ in PAYLOAD_JOBS])
+def test_hot_key_payload_results_are_exact(spark, hot_key_payloads, job, sql):
+    assert_same_rows(job(spark, hot_key_payloads), sql, hot_key_payloads)
