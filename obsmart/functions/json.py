@@ -37,71 +37,76 @@ def parse_payload(text: Column | str, schema: T.StructType = presets.RAW_SCHEMA)
     return F.from_json(t, schema, {"mode": "PERMISSIVE"})
 
 
-def _with_variant_text(dtype: T.DataType) -> T.DataType:
-    """The same type with every string leaf read as VARIANT, keeping its JSON type."""
-    if isinstance(dtype, T.StringType):
-        return T.VariantType()
-    if isinstance(dtype, T.StructType):
-        return T.StructType([T.StructField(f.name, _with_variant_text(f.dataType)) for f in dtype.fields])
-    if isinstance(dtype, T.ArrayType):
-        return T.ArrayType(_with_variant_text(dtype.elementType))
-    return dtype
-
+def text_fields(dtype: T.DataType):
+    """Where a schema expects text: ``True`` for a string, a dict per struct, a list per array.
 
-def _text_only(value: Column, dtype: T.DataType) -> Column:
-    """Rebuild ``value`` (read with :func:`_with_variant_text`) keeping only JSON strings as text."""
+    Only branches that hold text are kept; the splitter uses this to null JSON
+    values of another type in those places.
+    """
     if isinstance(dtype, T.StringType):
-        return F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
+        return True
     if isinstance(dtype, T.StructType):
-        fields = [_text_only(value.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        spec = {f.name: text_fields(f.dataType) for f in dtype.fields}
+        spec = {k: v for k, v in spec.items() if v is not None}
+        return spec or None
     if isinstance(dtype, T.ArrayType):
-        return F.transform(value, lambda x: _text_only(x, dtype.elementType))
-    return value
+        inner = text_fields(dtype.elementType)
+        return None if inner is None else [inner]
+    return None
 
 
-def parse_document(text: Column | str, schema: T.StructType = presets.RAW_SCHEMA) -> Column:
-    """Parse one JSON document with a fixed schema, every wrongly typed value NULL.
-
-    Numbers written as text, text or objects where numbers belong, and numbers
-    where text belongs all give NULL, while the rest of the document is kept.
-    Spark's JSON reader already nulls the first kinds; text fields are read as
-    VARIANT so that a JSON number there is recognised and nulled too.
-    """
-    t = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(t, _with_variant_text(schema), {"mode": "PERMISSIVE"})
-    return _text_only(parsed, schema)
-
-
-def _make_splitter():
+def _make_splitter(text_spec=None):
     """Build the body splitter as a closure over the standard library only.
 
     Closures are shipped to executors by value, so Python workers need neither
-    this package installed nor anything beyond ``json``.
+    this package installed nor anything beyond ``json``. ``text_spec`` (from
+    :func:`text_fields`) names where text is expected; a JSON number, boolean,
+    object or array found there is replaced by null, so that a value of the
+    wrong JSON type is NULL after the typed parse, as it already is for numbers.
+    Only documents that change are serialised again.
     """
     import json as _json
 
-    def strict(text: str) -> bool:
+    def fix(value, spec) -> bool:
+        changed = False
+        if isinstance(spec, dict) and isinstance(value, dict):
+            for key, sub in spec.items():
+                if key not in value or value[key] is None:
+                    continue
+                if sub is True:
+                    if not isinstance(value[key], str):
+                        value[key] = None
+                        changed = True
+                else:
+                    changed = fix(value[key], sub) or changed
+        elif isinstance(spec, list) and isinstance(value, list):
+            for item in value:
+                changed = fix(item, spec[0]) or changed
+        return changed
+
+    def load(text: str):
         try:
-            _json.loads(text)
+            return True, _json.loads(text)
         except ValueError:
-            return False
-        return True
+            return False, None
+
+    def document(text: str, value) -> str:
+        if text_spec is not None and fix(value, text_spec):
+            return _json.dumps(value, ensure_ascii=True)
+        return text
 
     def split(body: str | None) -> list[str | None]:
         if body is None or body.strip() == "":
             return []
-        try:
-            value = _json.loads(body)
-        except ValueError:
-            pass
-        else:
+        ok, value = load(body)
+        if ok:
             if isinstance(value, list):
-                return [_json.dumps(element, ensure_ascii=True) for element in value]
-            return [body]
+                return [document(_json.dumps(e, ensure_ascii=True), e) for e in value]
+            return [document(body, value)]
         lines = [line for line in body.split("\n") if line.strip() != ""]
-        if lines and strict(lines[0]):
-            return [line if strict(line) else None for line in lines]
+        parsed = [load(line) for line in lines]
+        if parsed and parsed[0][0]:
+            return [document(line, v) if good else None for line, (good, v) in zip(lines, parsed)]
         return [None]
 
     split.__doc__ = """Split one landed file body into JSON document texts.
@@ -115,11 +120,11 @@ def _make_splitter():
     return split
 
 
-split_documents = _make_splitter()
+split_documents = _make_splitter(text_fields(presets.RAW_SCHEMA))
 
 
 def _make_documents_udf():
-    split = _make_splitter()
+    split = _make_splitter(text_fields(presets.RAW_SCHEMA))
 
     def documents(bodies: pd.Series) -> pd.Series:
         return bodies.map(split)

@@ -13,13 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart import presets
-from obsmart.functions import is_hidden_file, json_documents, utc_date
-from obsmart.functions.json import parse_document
+from obsmart.functions import is_hidden_file, json_documents, parse_payload, utc_date
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the scan gives fewer partitions.
+
+    A table stored as one file with one row group is read by one task; the
+    per-body work that follows is worth a round-robin shuffle to use every core.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def split_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_docs``: the document texts of each body, NULL for an unparsable one."""
-    return files.withColumn("_docs", json_documents(F.col(body)))
+    return spread(files).withColumn("_docs", json_documents(F.col(body)))
 
 
 def documents(files: DataFrame, key: str = "file_id", body: str = "body") -> DataFrame:
@@ -31,7 +42,7 @@ def documents(files: DataFrame, key: str = "file_id", body: str = "body") -> Dat
     """
     split = split_bodies(files.select(key, body), body)
     exploded = split.select(key, F.posexplode("_docs").alias("doc_index", "_text"))
-    parsed = exploded.select(key, F.col("doc_index").cast("int"), parse_document("_text").alias("_p"))
+    parsed = exploded.select(key, F.col("doc_index").cast("int"), parse_payload("_text").alias("_p"))
     return parsed.select(key, "doc_index", *[F.col(f"_p.{n}").alias(n) for n in presets.RAW_FIELDS])
 
 

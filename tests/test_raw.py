@@ -202,4 +202,6 @@ def test_split_documents_counts_every_document(docs, form):
         expected = 1
     parts = split_documents(body)
     assert len(parts) == expected
-    assert [json.loads(p) for p in parts] == (docs if form != "indented" else docs[:1])
+    # Text fields holding another JSON type are nulled; other fields are left to the typed parse.
+    want = [{k: (None if k == "name" and not isinstance(v, str) else v) for k, v in d.items()} for d in docs]
+    assert [json.loads(p) for p in parts] == (want if form != "indented" else want[:1])
