@@ -31,15 +31,17 @@ def number_rows(
     """Add ``name``: positions 1..N in ``order``, with no gaps or repeats.
 
     ``order`` must be unique over the rows for the numbering to be the same
-    whatever the partitioning. ``partitions`` defaults to
-    ``spark.sql.shuffle.partitions``.
+    whatever the partitioning. Without ``partitions`` the range shuffle uses
+    ``spark.sql.shuffle.partitions`` and adaptive execution may coalesce small
+    neighbouring ranges; coalesced partitions stay contiguous and in order, and
+    are sorted within, so positions are unaffected.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(max(1, partitions), *cols) if partitions else df.repartitionByRange(*cols)
     staged = (
-        df.repartitionByRange(max(1, n), *cols)
+        ranged
         .sortWithinPartitions(*cols)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -62,3 +62,14 @@ def test_load_publishes_partitioned_fact_and_views(spark, scratch):
     keys = [r.reading_key for r in star.fact.orderBy("reading_timestamp", "city_id").collect()]
     assert keys == [1, 2, 3]
     assert spark.sql("select count(*) from vw_city_weather_metrics").first()[0] == 2
+
+
+def test_keys_hold_when_adaptive_execution_coalesces_ranges(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.range(0, 3000).select((F.col("id") * 104729 % 3000).alias("k"))
+        got = number_rows(df.repartition(7), ["k"], "pos")
+        assert got.where(F.col("pos") != F.col("k") + 1).count() == 0
+        assert got.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
