@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart import presets
-from obsmart.functions import mask_query_parameter, seconds_between
+from obsmart.functions import mask_query_parameter, seconds_between, utc_date
 from obsmart.operators.numbering import number_rows
 
 OK = "ok"
@@ -144,8 +144,6 @@ def scrubbed_fetch_errors(log: DataFrame, parameter: str = "appid") -> DataFrame
 
 def fetch_status_daily(log: DataFrame) -> DataFrame:
     """Per UTC day of ``finished_at`` and status: fetches, runs and mean attempts."""
-    from obsmart.functions import utc_date
-
     fetches = distinct_fetches(log)
     return fetches.groupBy(utc_date("finished_at").alias("fetch_date"), "status").agg(
         F.count(F.lit(1)).alias("fetches"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsmart.functions import utc_date
+from obsmart.functions import utc_date, utc_wall_clock
 from obsmart.functions.time import seconds_between
 from obsmart.operators.star import latest_per_key
 
@@ -140,8 +140,6 @@ def hourly_temperature_profile(readings: DataFrame) -> DataFrame:
     The diurnal cycle behind a city's day chart; one aggregation, combined in
     each task before the shuffle.
     """
-    from obsmart.functions import utc_wall_clock
-
     hour = F.hour(utc_wall_clock("reading_timestamp")).alias("hour_utc")
     return readings.groupBy("city_id", hour).agg(
         F.count(F.lit(1)).alias("readings"),

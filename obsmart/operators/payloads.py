@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmart import presets
-from obsmart.functions import epoch_to_timestamp, utc_date, utc_wall_clock, whole_seconds_between
+from obsmart.functions import (
+    epoch_to_timestamp,
+    landing_path,
+    payload_json,
+    utc_date,
+    utc_wall_clock,
+    whole_seconds_between,
+)
 from obsmart.operators.prepare import dedupe_readings, flatten_readings
 from obsmart.operators.quality import validate_rows
 
@@ -99,13 +106,9 @@ def daily_quality_trend(payloads: DataFrame) -> DataFrame:
 
 def payload_documents(payloads: DataFrame) -> DataFrame:
     """Each payload serialised to JSON text that parses back to the same values."""
-    from obsmart.functions import payload_json
-
     return payloads.select("ingest_seq", payload_json().alias("payload"))
 
 
 def landing_paths(payloads: DataFrame) -> DataFrame:
     """The landing file path of each payload from its name and fetch time."""
-    from obsmart.functions import landing_path
-
     return payloads.select("ingest_seq", landing_path("name", "fetched_at").alias("landing_path"))

@@ -8,7 +8,7 @@ few rows it keeps to the city attributes afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -279,8 +279,6 @@ def trend_grid(fact: DataFrame, dimension: DataFrame, limit: int = presets.TIMES
 def freshness_of(fact: DataFrame | None) -> DataFrame:
     """Warehouse status: existence and the newest reading and load times as ISO text."""
     if fact is None:
-        from pyspark.sql import SparkSession
-
         spark = SparkSession.getActiveSession()
         return spark.range(1).select(
             F.lit(False).alias("warehouse_exists"),

@@ -7,6 +7,7 @@ Only a local-mode session with no such setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -58,8 +59,6 @@ def work_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, scope: str) -> str:
     """A stable folder for ``job`` over one input, shared by its repeated runs."""
-    import hashlib
-
     return f"{work_root(spark)}/{job}/{hashlib.sha256(scope.encode()).hexdigest()[:16]}"
 
 
