@@ -93,3 +93,10 @@ def test_decimals_become_doubles(spark):
     out = S.decimals_to_double(df)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "double"]
     assert out.first().d == 1.25
+
+
+def test_freshness_without_a_warehouse(spark, scratch):
+    from obsmart.plans.history_jobs import freshness
+
+    row = freshness(spark, scratch).first()
+    assert (row.warehouse_exists, row.latest_reading_ts, row.latest_processed_at) == (False, None, None)
