@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart import presets
-from obsmart.plans.batch import load_star
 from obsmart.plans.search_jobs import history_index
 from obsmart.session import new_run_dir
 from obsmart.sources.tables import read_table
@@ -27,10 +26,8 @@ from obsmart.streaming.sources import stream_table
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream payloads into the clean store, then rebuild the star schema from it."""
     root = new_run_dir(spark, "incremental_ingest")
-    ledger = ingest_payload_stream(stream_table(spark, data_dir, "weather_payloads"), root)
-    clean = ledger.clean(spark)
-    load_star(clean, f"{root}/warehouse", report=False)
-    return clean
+    ledger = ingest_payload_stream(stream_table(spark, data_dir, "weather_payloads"), root, rebuild_every=1)
+    return ledger.clean(spark)
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from obsmart import presets
 from obsmart.operators.prepare import flatten_readings
 from obsmart.operators.star import city_partials, merge_partials, metrics_from_partials
+from obsmart.plans.batch import load_star
 from obsmart.sources.raw import read_raw_files
 from obsmart.streaming.ledger import FirstArrivalLedger
 
@@ -46,39 +47,61 @@ def _persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
     return run
 
 
-def payload_batches(ledger: FirstArrivalLedger, on_winners=None) -> Callable[[DataFrame, int], None]:
-    """The micro-batch handler for raw payload rows."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        readings = flatten_readings(batch, keep=ledger.order).persist()
-        try:
-            ledger.process(readings, batch_id, on_winners=on_winners)
-        finally:
-            readings.unpersist()
+def star_rebuilder(ledger: FirstArrivalLedger, root: str, every: int = 1):
+    """After every ``every``-th committed batch, rebuild dimension and fact from the store.
 
-    return _persisted(handle)
+    A full rebuild reads all stored readings, so ``every`` trades warehouse
+    freshness against that cost. Replayed batches (already committed) do not
+    rebuild again.
+    """
 
+    def rebuild(spark: SparkSession, entry: dict | None, batch_id: int) -> None:
+        if entry is not None and (batch_id + 1) % max(1, every) == 0:
+            clean = ledger.clean(spark)
+            if clean is not None:
+                load_star(clean, root, report=False)
 
-def landing_batches(ledger: FirstArrivalLedger, on_winners=None) -> Callable[[DataFrame, int], None]:
-    """The micro-batch handler for landed file rows (``file_id``, ``landing_path``, ``body``)."""
+    return rebuild
+
+
+def _batches(ledger: FirstArrivalLedger, to_readings, on_winners=None, after_commit=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        readings = flatten_readings(read_raw_files(batch), keep=ledger.order).persist()
+        readings = to_readings(batch).persist()
         try:
-            ledger.process(readings, batch_id, on_winners=on_winners)
+            entry = ledger.process(readings, batch_id, on_winners=on_winners)
         finally:
             readings.unpersist()
+        if after_commit is not None:
+            after_commit(batch.sparkSession, entry, batch_id)
 
     return _persisted(handle)
 
 
+def payload_batches(ledger: FirstArrivalLedger, on_winners=None, after_commit=None) -> Callable[[DataFrame, int], None]:
+    """The micro-batch handler for raw payload rows."""
+    return _batches(ledger, lambda b: flatten_readings(b, keep=ledger.order), on_winners, after_commit)
+
+
+def landing_batches(ledger: FirstArrivalLedger, on_winners=None, after_commit=None) -> Callable[[DataFrame, int], None]:
+    """The micro-batch handler for landed file rows (``file_id``, ``landing_path``, ``body``)."""
+    return _batches(ledger, lambda b: flatten_readings(read_raw_files(b), keep=ledger.order), on_winners, after_commit)
+
+
 def ingest_payload_stream(
     stream: DataFrame,
     root: str,
     threshold: float | None = presets.DEFAULT_ERROR_RATE_THRESHOLD,
     processing_time: str | None = None,
+    rebuild_every: int | None = None,
 ) -> FirstArrivalLedger:
-    """Payload stream to the clean readings store under ``root``; first arrival wins."""
+    """Payload stream to the clean readings store under ``root``; first arrival wins.
+
+    With ``rebuild_every``, the star schema under ``<root>/warehouse`` is rebuilt
+    from the store after every that many committed batches.
+    """
     ledger = FirstArrivalLedger(root, order=("ingest_seq",), threshold=threshold)
-    ledger.query = run_stream(stream, payload_batches(ledger), f"{root}/checkpoint", processing_time)
+    after = star_rebuilder(ledger, f"{root}/warehouse", rebuild_every) if rebuild_every else None
+    ledger.query = run_stream(stream, payload_batches(ledger, after_commit=after), f"{root}/checkpoint", processing_time)
     return ledger
 
 
@@ -87,10 +110,12 @@ def ingest_landing_stream(
     root: str,
     threshold: float | None = None,
     processing_time: str | None = None,
+    rebuild_every: int | None = None,
 ) -> FirstArrivalLedger:
     """Landed-file stream to the clean readings store; lowest file, then position, wins."""
     ledger = FirstArrivalLedger(root, order=("file_id", "doc_index"), threshold=threshold)
-    ledger.query = run_stream(stream, landing_batches(ledger), f"{root}/checkpoint", processing_time)
+    after = star_rebuilder(ledger, f"{root}/warehouse", rebuild_every) if rebuild_every else None
+    ledger.query = run_stream(stream, landing_batches(ledger, after_commit=after), f"{root}/checkpoint", processing_time)
     return ledger
 
 

@@ -190,3 +190,14 @@ def test_a_running_stream_picks_up_new_files(spark, payload_parts, scratch):
         ledger.query.stop()
     assert 0 < first < ledger.clean(spark).count()
     _same(ledger.clean(spark).select(*READING_COLS), _expected_clean(table))
+
+
+def test_star_schema_is_rebuilt_as_batches_commit(spark, payload_parts, scratch):
+    table, folder = payload_parts
+    ledger = ingest_payload_stream(stream_parquet(spark, folder, table.schema, 2), f"{scratch}/store", rebuild_every=1)
+    fact = spark.read.parquet(f"{scratch}/store/warehouse/fact_weather_readings")
+    dim = spark.read.parquet(f"{scratch}/store/warehouse/dim_cities")
+    clean = ledger.clean(spark)
+    assert fact.count() == clean.count()
+    assert dim.count() == clean.select("city_id").distinct().count()
+    assert fact.agg(F.min("reading_key"), F.max("reading_key")).first() == (1, clean.count())
