@@ -100,3 +100,19 @@ def test_freshness_without_a_warehouse(spark, scratch):
 
     row = freshness(spark, scratch).first()
     assert (row.warehouse_exists, row.latest_reading_ts, row.latest_processed_at) == (False, None, None)
+
+
+def test_two_ids_sharing_a_name_merge_in_the_mart_but_not_in_series(spark):
+    from tests.payloads import READING_SCHEMA, utc
+
+    at = utc(2026, 1, 2)
+    rows = [
+        (201, "Springfield", "US", 1.0, 2.0, utc(2026, 1, 1, 10), 10.0, 9.0, 50, 1000, 1.0, "Clear", "clear sky", at),
+        (202, "Springfield", "US", 3.0, 4.0, utc(2026, 1, 1, 11), 20.0, 19.0, 60, 1000, 2.0, "Clear", "clear sky", at),
+    ]
+    fact = spark.createDataFrame(rows, READING_SCHEMA)
+    dim = current_attributes(fact)
+    mart = city_metrics(fact, dim).collect()
+    assert [(r.city_name, r.total_readings, r.avg_temp_c) for r in mart] == [("Springfield", 2, 15.0)]
+    series = S.serve_timeseries(fact, dim).collect()
+    assert sorted(r.city_id for r in series) == [201, 202]

@@ -119,3 +119,16 @@ def test_epochs_stay_distinct_across_a_dst_change(spark):
 def test_out_of_range_epochs_are_null(spark):
     df = payload_frame(spark, [payload(dt_=10**15), payload(id=8, dt_=-(10**13))])
     assert all(r.reading_timestamp is None for r in flatten_readings(df).collect())
+
+
+def test_truncated_file_is_quarantined_with_both_null_codes(spark, scratch):
+    files = {f"filler_{i:02d}": filler(i) for i in range(9)}
+    write_json_files(f"{scratch}/raw", files)
+    # A made-up landed file cut off in the middle of its payload.
+    with open(f"{scratch}/raw/truncated.json", "w", encoding="utf-8") as fh:
+        fh.write('{\n  "id": 77,\n  "name": "Cut",\n  "dt": 17557')
+    run = run_transform(_landing_validated(spark, f"{scratch}/raw"), f"{scratch}/clean", f"{scratch}/q")
+    assert (run.raw_count, run.valid_count, run.invalid_count) == (10, 9, 1)
+    rejects = spark.read.parquet(f"{scratch}/q").collect()
+    assert [r.validation_errors for r in rejects] == ["NULL_CITY_ID, NULL_READING_TIMESTAMP"]
+    assert rejects[0].city_name is None
