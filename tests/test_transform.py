@@ -132,3 +132,22 @@ def test_truncated_file_is_quarantined_with_both_null_codes(spark, scratch):
     rejects = spark.read.parquet(f"{scratch}/q").collect()
     assert [r.validation_errors for r in rejects] == ["NULL_CITY_ID, NULL_READING_TIMESTAMP"]
     assert rejects[0].city_name is None
+
+
+def test_rejects_with_null_keys_are_stored_once(spark, scratch):
+    payloads = [filler(i) for i in range(9)] + [FIXTURES["invalid_city_id"][0], FIXTURES["invalid_timestamp"][0]]
+    payloads += [filler(i + 20) for i in range(9)]
+    for _ in range(3):
+        run_transform(validated_payloads(payload_frame(spark, payloads)), f"{scratch}/clean", f"{scratch}/q")
+    stored = spark.read.parquet(f"{scratch}/q")
+    assert stored.count() == 2
+    assert sorted(r.validation_errors for r in stored.collect()) == ["NULL_CITY_ID", "NULL_READING_TIMESTAMP"]
+
+
+def test_single_file_clean_write(spark, scratch):
+    from obsmart.sources.sinks import write_clean
+
+    df = payload_frame(spark, [filler(i) for i in range(20)]).repartition(4)
+    write_clean(df, f"{scratch}/one", single_file=True)
+    assert len([f for f in os.listdir(f"{scratch}/one") if f.endswith(".parquet")]) == 1
+    assert spark.read.parquet(f"{scratch}/one").count() == 20
