@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ def utc_date(ts: Column | str) -> Column:
 def utc_wall_clock(ts: Column | str) -> Column:
     """The instant as a TIMESTAMP_NTZ holding its UTC wall-clock time.
 
-    Formatting or taking fields of the result uses no time zone, so text and
-    date parts derived from it are UTC in every session.
+    Taking date and time fields of the result (``year``, ``hour`` ...) uses no
+    time zone; for text use :func:`format_utc`.
     """
     t = _col(ts)
     micros_of_day = F.pmod(F.unix_micros(t), F.lit(_MICROS_PER_DAY))
@@ -46,9 +48,43 @@ def utc_wall_clock(ts: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", micros_of_day, midnight)
 
 
+_FIELDS = re.compile(r"yyyy|MM|dd|HH|mm|ss")
+
+
 def format_utc(ts: Column | str, pattern: str) -> Column:
-    """``date_format`` of the instant's UTC wall clock."""
-    return F.date_format(utc_wall_clock(ts), pattern)
+    """Text of the instant's UTC date and time by ``pattern``, in every session time zone.
+
+    ``pattern`` holds the fields ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and
+    ``ss``; everything else is literal. The fields are taken from the UTC date
+    and the second of the UTC day by arithmetic, because ``date_format`` passes
+    through the session zone and shifts times that fall in a daylight-saving gap
+    there.
+    """
+    t = _col(ts)
+    day = utc_date(t)
+    second_of_day = F.pmod(F.unix_seconds(t), F.lit(_SECONDS_PER_DAY))
+
+    def pad(value: Column, width: int) -> Column:
+        return F.lpad(value.cast("string"), width, "0")
+
+    fields = {
+        "yyyy": pad(F.year(day), 4),
+        "MM": pad(F.month(day), 2),
+        "dd": pad(F.dayofmonth(day), 2),
+        "HH": pad(F.floor(second_of_day / 3600), 2),
+        "mm": pad(F.floor(F.pmod(second_of_day, F.lit(3600)) / 60), 2),
+        "ss": pad(F.pmod(second_of_day, F.lit(60)), 2),
+    }
+    parts: list[Column] = []
+    at = 0
+    for m in _FIELDS.finditer(pattern):
+        if m.start() > at:
+            parts.append(F.lit(pattern[at : m.start()]))
+        parts.append(fields[m.group(0)])
+        at = m.end()
+    if at < len(pattern):
+        parts.append(F.lit(pattern[at:]))
+    return F.when(t.isNotNull(), F.concat(*parts))
 
 
 def iso_utc(ts: Column | str, offset: str = "") -> Column:
@@ -60,7 +96,7 @@ def iso_utc(ts: Column | str, offset: str = "") -> Column:
     t = _col(ts)
     fraction = F.pmod(F.unix_micros(t), F.lit(1_000_000))
     text = F.concat(
-        format_utc(t, "yyyy-MM-dd'T'HH:mm:ss"),
+        format_utc(t, "yyyy-MM-ddTHH:mm:ss"),
         F.when(fraction != 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))).otherwise(
             F.lit("")
         ),

@@ -75,3 +75,20 @@ def test_masking_removes_every_key(spark):
     assert rows[0].m == "url: https://x.invalid/w?q=A&appid=***&units=metric"
     assert rows[1].m == "Max retries with url: /w?q=B&appid=*** (Caused by X)"
     assert "abc123" not in "".join(r.m or "" for r in rows) and rows[3].m is None
+
+
+def test_utc_text_and_hour_inside_a_local_dst_gap(spark):
+    from obsmart.functions import format_utc, utc_wall_clock
+
+    # 02:00:26 on 2026-03-08 does not exist as local time in Los Angeles.
+    at = dt.datetime(2026, 3, 8, 2, 0, 26, tzinfo=dt.timezone.utc)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.createDataFrame([(at,)], "t timestamp").select(
+            format_utc("t", "yyyy/MM/dd HH:mm:ss").alias("text"),
+            F.hour(utc_wall_clock("t")).alias("hour"),
+            F.dayofmonth(utc_wall_clock("t")).alias("day"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.text, row.hour, row.day) == ("2026/03/08 02:00:26", 2, 8)

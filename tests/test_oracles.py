@@ -66,3 +66,26 @@ CASES = [
 def test_job_matches_expected_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+ZONE_CASES = [
+    (PJ.daily_quality_trend, PJ.DAILY_QUALITY_TREND_SQL),
+    (PJ.landing_partition_counts, PJ.LANDING_PARTITION_COUNTS_SQL),
+    (PJ.landing_path, PJ.LANDING_PATH_SQL),
+    (HJ.daily_city_summary, HJ.DAILY_CITY_SUMMARY_SQL),
+    (HJ.hourly_temperature_profile, HJ.HOURLY_TEMPERATURE_PROFILE_SQL),
+    (HJ.freshness, HJ.FRESHNESS_SQL),
+    (FJ.fetch_status_daily, FJ.FETCH_STATUS_DAILY_SQL),
+]
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+@pytest.mark.parametrize("job,sql", ZONE_CASES, ids=[c[0].__name__ for c in ZONE_CASES])
+def test_utc_derived_values_ignore_the_session_zone(spark, job, sql, zone):
+    folder = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = job(spark, folder)
+        assert_same_rows(df, sql, folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
