@@ -111,10 +111,15 @@ def test_search_enrich_matches_brute_force(spark, scale):
         assert [(t.timestamp(), v) for t, v in got[k][1]] == [(t.timestamp(), v) for t, v in expected[k][1]]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
 @pytest.mark.parametrize("scale", SCALES)
-def test_shape_current_iso_time(spark, scale):
+def test_shape_current_iso_time(spark, scale, zone):
     folder = data_dir(scale)
-    rows = search_jobs.shape_current(spark, folder).collect()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = search_jobs.shape_current(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     live = {s["request_id"]: s["live"] for s in _table(folder, "search_requests") if s["live"] is not None}
     assert {r.request_id for r in rows} == live.keys()
     import datetime as dt
