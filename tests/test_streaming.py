@@ -201,3 +201,19 @@ def test_star_schema_is_rebuilt_as_batches_commit(spark, payload_parts, scratch)
     assert fact.count() == clean.count()
     assert dim.count() == clean.select("city_id").distinct().count()
     assert fact.agg(F.min("reading_key"), F.max("reading_key")).first() == (1, clean.count())
+
+
+def test_fetch_health_resumes_from_its_checkpoint(spark, scratch):
+    log = spark.read.parquet(f"{data_dir('odd')}/fetch_log.parquet")
+    staged = f"{scratch}/staged"
+    _split(spark, log, staged, ["finished_at", "fetch_id"], 3)
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    parts = sorted(p for p in os.listdir(staged) if p.startswith("part_"))
+    for p in parts[:2]:
+        os.link(f"{staged}/{p}", f"{live}/{p}")
+    fetch_health_stream(stream_parquet(spark, live, log.schema, 1), f"{scratch}/h")
+    os.link(f"{staged}/{parts[2]}", f"{live}/{parts[2]}")
+    os.link(f"{staged}/{parts[0]}", f"{live}/again_{parts[0]}")
+    snaps = fetch_health_stream(stream_parquet(spark, live, log.schema, 1), f"{scratch}/h")
+    _same(snaps.latest(spark), fetch_success_gate(log))
