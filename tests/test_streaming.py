@@ -217,3 +217,20 @@ def test_fetch_health_resumes_from_its_checkpoint(spark, scratch):
     os.link(f"{staged}/{parts[0]}", f"{live}/again_{parts[0]}")
     snaps = fetch_health_stream(stream_parquet(spark, live, log.schema, 1), f"{scratch}/h")
     _same(snaps.latest(spark), fetch_success_gate(log))
+
+
+def test_city_metrics_resume_from_the_last_committed_state(spark, payload_parts, scratch):
+    table, folder = payload_parts
+    live = f"{scratch}/landing"
+    os.makedirs(live)
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part_"))
+    for p in parts[:2]:
+        os.link(f"{folder}/{p}", f"{live}/{p}")
+    city_metrics_stream(stream_parquet(spark, live, table.schema, 1), f"{scratch}/m")
+    for p in parts[2:]:
+        os.link(f"{folder}/{p}", f"{live}/{p}")
+    state = city_metrics_stream(stream_parquet(spark, live, table.schema, 1), f"{scratch}/m")
+    got = {(r.city_name, r.country): (r.total_readings, r.max_temp_c) for r in state.mart(spark).collect()}
+    clean = route_valid(stamp_processed_at(validated_payloads(table)))
+    want = {(r.city_name, r.country): (r.total_readings, r.max_temp_c) for r in city_metrics(clean).collect()}
+    assert got == want
