@@ -234,3 +234,22 @@ def test_city_metrics_resume_from_the_last_committed_state(spark, payload_parts,
     clean = route_valid(stamp_processed_at(validated_payloads(table)))
     want = {(r.city_name, r.country): (r.total_readings, r.max_temp_c) for r in city_metrics(clean).collect()}
     assert got == want
+
+
+def test_search_answers_resume_without_duplicates(spark, scratch):
+    folder = data_dir("odd")
+    searches = spark.read.parquet(f"{folder}/search_requests.parquet")
+    index = search_jobs.history_index(spark.read.parquet(f"{folder}/reading_history.parquet"))
+    index.write.parquet(f"{scratch}/index")
+    staged = f"{scratch}/staged"
+    _split(spark, searches, staged, ["request_id"], 3)
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    parts = sorted(p for p in os.listdir(staged) if p.startswith("part_"))
+    os.link(f"{staged}/{parts[0]}", f"{live}/{parts[0]}")
+    search_enrich_stream(stream_parquet(spark, live, searches.schema, 1), spark.read.parquet(f"{scratch}/index"), f"{scratch}/s")
+    for p in parts[1:]:
+        os.link(f"{staged}/{p}", f"{live}/{p}")
+    out = search_enrich_stream(stream_parquet(spark, live, searches.schema, 1), spark.read.parquet(f"{scratch}/index"), f"{scratch}/s")
+    want = search_jobs.search_enrich(spark, folder)
+    _same(spark.read.parquet(out).select(*want.columns), want)
