@@ -253,3 +253,13 @@ def test_search_answers_resume_without_duplicates(spark, scratch):
     out = search_enrich_stream(stream_parquet(spark, live, searches.schema, 1), spark.read.parquet(f"{scratch}/index"), f"{scratch}/s")
     want = search_jobs.search_enrich(spark, folder)
     _same(spark.read.parquet(out).select(*want.columns), want)
+
+
+def test_replayed_landed_files_change_nothing(spark, scratch):
+    landing = spark.read.parquet(f"{data_dir('sf0.01')}/landing_files.parquet")
+    replays = landing.where(F.col("file_id") % 4 == 0).withColumn("file_id", F.col("file_id") + 1_000_000)
+    staged = f"{scratch}/staged"
+    _split(spark, landing.unionByName(replays), staged, ["file_id"], 3)
+    ledger = ingest_landing_stream(stream_parquet(spark, staged, landing.schema, 1), f"{scratch}/s")
+    want = route_valid(stamp_processed_at(validated_landing_files(landing))).select(*READING_COLS)
+    _same(ledger.clean(spark).select(*READING_COLS), want)
