@@ -32,8 +32,13 @@ def flatten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One reading per natural key, the lowest ``ingest_seq`` kept, with its copy count."""
-    return _dedupe(_flatten(_payloads(spark, data_dir)))
+    """One reading per natural key, the lowest ``ingest_seq`` kept, with its copy count.
+
+    Columns lead with the survivor's sequence, the copy count and the key.
+    """
+    kept = _dedupe(_flatten(_payloads(spark, data_dir)))
+    rest = [c for c in presets.READING_COLUMNS if c not in presets.NATURAL_KEY]
+    return kept.select("ingest_seq", "copies", *presets.NATURAL_KEY, *rest)
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +149,7 @@ r AS (
   SELECT *, row_number() OVER (PARTITION BY city_id, reading_timestamp ORDER BY ingest_seq) AS rn,
          count(*) OVER (PARTITION BY city_id, reading_timestamp) AS copies
   FROM f)
-SELECT ingest_seq, copies, city_id, city_name, country, latitude, longitude, reading_timestamp,
+SELECT ingest_seq, copies, city_id, reading_timestamp, city_name, country, latitude, longitude,
        temp_celsius, feels_like_celsius, humidity_pct, pressure_hpa, wind_speed_m_s,
        weather_condition, weather_description
 FROM r WHERE rn = 1
