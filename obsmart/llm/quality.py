@@ -24,7 +24,7 @@ SAMPLE_DOCUMENTS = 6000
 #: Number of hashed features.
 FEATURES = 1 << 14
 #: A shorter text is scored as if neutral words filled it up, so one odd word decides nothing.
-LEAST_WORDS = 10
+LEAST_WORDS = 20
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
@@ -38,11 +38,15 @@ HEURISTICS = (
     ("capital_letters", 0.15, 0.40),
     ("words_without_letters", 0.03, 0.15),
     ("words_ending_in_doubled_marks", 0.02, 0.15),
-    ("repeated_lines", 0.05, 0.30),
+    ("repeated_lines", 0.35, 0.75),
     ("words_like_the_one_before", 0.05, 0.30),
 )
 
 
+#: Bad votes are meant to be sure ones: a heuristic casts them on at most this share of good texts.
+FALSE_ALARMS = 0.001
+
+
 def _per_text(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Number of set ``flags`` between consecutive offsets."""
     total = np.append(0, np.cumsum(flags, dtype=np.int64))
@@ -98,6 +102,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
         prior = (by_class.sum(axis=1) + 1) / (counts.sum() + 2)
         cast = np.stack([(by_class @ (votes == v)) for v in range(3)], axis=2)
         rates = (cast + 0.5) / (cast.sum(axis=2, keepdims=True) + 1.5)
+        rates[1, :, 1] = np.minimum(rates[1, :, 1], FALSE_ALARMS)
         good = posterior(votes, prior, rates)
     return prior, rates
 
