@@ -9,7 +9,7 @@ documents on which the heuristics are silent or at odds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from obsmart.llm import words as W
 from obsmart.session import checkpoint_root
 
 #: Documents that the linear scorer is trained on, about.
-SAMPLE_DOCUMENTS = 6000
+SAMPLE_DOCUMENTS = 4000
 #: Number of hashed features.
 FEATURES = 1 << 14
 #: A shorter text is scored as if neutral words filled it up, so one odd word decides nothing.
@@ -123,13 +123,29 @@ def _features(words: W.Words) -> np.ndarray:
     return (W.mix(code) % np.uint64(FEATURES)).astype(np.int64)
 
 
-def train_scorer(texts: pa.Array, good: np.ndarray, rounds: int = 300, rate: float = 1.0) -> np.ndarray:
-    """Weights of a logistic model on the shares of hashed features; the last one is the bias."""
-    words = W.split_words(texts)
-    text, _ = W.place_in_text(words)
-    pairs, times = np.unique(text * FEATURES + _features(words), return_counts=True)
-    row, column = pairs // FEATURES, pairs % FEATURES
-    share = times / np.maximum(words.counts[row], LEAST_WORDS)
+def train_scorer(
+    texts: Iterable[pa.RecordBatch], prior: np.ndarray, rates: np.ndarray, rounds: int = 300, rate: float = 1.0
+) -> np.ndarray:
+    """Weights of a logistic model on the shares of hashed features; the last one is the bias.
+
+    The label of a text is the probability that one with its votes is good. Wordless texts
+    take no part.
+    """
+    rows, columns, shares, labels = [], [], [], [np.zeros(0)]
+    for batch in W.text_chunks(texts, "text"):
+        words = W.split_words(batch.column("text"))
+        text, _ = W.place_in_text(words)
+        pairs, times = np.unique(text * FEATURES + _features(words), return_counts=True)
+        row = pairs // FEATURES
+        rows.append(row + sum(map(len, labels)))
+        columns.append(pairs % FEATURES)
+        shares.append(times / np.maximum(words.counts[row], LEAST_WORDS))
+        judged = posterior(heuristic_votes(batch.column("text")), prior, rates)
+        labels.append(np.where(words.counts > 0, judged, np.nan))
+    good = np.concatenate(labels)
+    some = ~np.isnan(good)
+    row = (np.cumsum(some) - 1)[np.concatenate([*rows, np.zeros(0, int)])]
+    good, column, share = good[some], np.concatenate([*columns, np.zeros(0, int)]), np.concatenate([*shares, np.zeros(0)])
     weights, seen = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
     for _ in range(rounds if len(good) else 0):
         sums = np.bincount(row, share * weights[column], minlength=len(good)) + weights[-1]
@@ -165,9 +181,8 @@ def score_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
     prior, rates = estimate_accuracies(patterns, counted["n"].to_numpy(np.float64))
     part = min(1.0, sample / max(1, int(counted["n"].sum())))
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(part * (1 << 30)))
-    texts = docs.where(drawn).select("text").toArrow().column("text").combine_chunks()
-    texts = texts.filter(pa.array(W.split_words(texts).counts > 0))
-    weights = train_scorer(texts, posterior(heuristic_votes(texts), prior, rates))
+    texts = docs.where(drawn).select("text").toArrow().to_batches()
+    weights = train_scorer(texts, prior, rates)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.text_chunks(batches, "text"):
