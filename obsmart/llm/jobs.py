@@ -5,12 +5,26 @@ Each job takes the session and a folder with ``<table>.parquet`` and returns a D
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsmart.llm import decontamination, mixing, quality, simhash, substrings
+from obsmart.llm import class_model, decontamination, mixing, neighbours, quality, simhash, substrings, warc
+from obsmart.session import new_run_dir
 from obsmart.sources.tables import read_table
 
 
+def _fold(parts: int) -> Column:
+    """The part of ``parts`` that a document falls into, by a checksum of its id."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(parts))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to WARC archives and read back, equal payloads of 1000 bytes and more stored once."""
+    path = f"{new_run_dir(spark, 'warc')}/pages"
+    warc.write_warc(read_table(spark, data_dir, "pages"), path)
+    return warc.archived_pages(warc.read_warc(spark, path)).drop("payload")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many words lie in 20 consecutive ones that start earlier in the corpus, and a digest of the rest."""
     found = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -38,3 +52,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document a quality score learnt from heuristics, and whether to keep it."""
     return quality.score_quality(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document by a class-based model trained on six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model, counts = class_model.train(docs.where(_fold(7) != 2))
+    scored = class_model.score(docs, model, counts)
+    return scored.select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
