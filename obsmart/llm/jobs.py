@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsmart.llm import class_model, decontamination, mixing, neighbours, quality, simhash, substrings, warc
+from obsmart.llm import class_model, decontamination, mixing, neighbours, quality, simhash, substrings, toxicity, warc
 from obsmart.session import new_run_dir
 from obsmart.sources.tables import read_table
 
@@ -25,6 +25,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archived_pages(warc.read_warc(spark, path)).drop("payload")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document by a network trained on labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many words lie in 20 consecutive ones that start earlier in the corpus, and a digest of the rest."""
     found = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
