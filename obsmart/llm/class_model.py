@@ -163,13 +163,30 @@ class ClassModel:
     texts: int
 
 
+def _least_count(counts: DataFrame) -> int:
+    """The count from which on at most ``SENT_WORDS`` words are as frequent.
+
+    A sorted limit would send that many words from every task to Spark's driver; this takes
+    one row for each range of counts.
+    """
+    ranges = counts.groupBy(F.floor(8 * F.log2("n")).alias("range")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least"))
+    words, least = 0, (1 << 62)
+    for row in ranges.orderBy(F.desc("range")).collect():
+        words += row["words"]
+        if words > SENT_WORDS:
+            break
+        least = row["least"]
+    return least
+
+
 def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """Fit the model to all ``text`` of ``docs``; also returns the counts (``word``, ``n``) of the corpus."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"))
     counts = texts.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word")
     counts = counts.agg(F.sum("n").alias("n"), F.min("ending").alias("ending")).checkpoint()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
+    frequent = counts.where(F.col("n") >= _least_count(counts)).toPandas()
+    frequent = frequent.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     frequent["symbol"] = np.where(frequent.index < OWN_SYMBOLS, frequent.index, -1)
     own = frequent[:OWN_SYMBOLS].groupby("ending")["n"].agg(["size", "sum"]).reindex(range(ENDINGS), fill_value=0)
     frequent = frequent.sort_values("word")
