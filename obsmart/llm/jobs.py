@@ -22,14 +22,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages written to WARC archives and read back, equal payloads of 1000 bytes and more stored once."""
     path = f"{new_run_dir(spark, 'warc')}/pages"
     warc.write_warc(read_table(spark, data_dir, "pages"), path)
-    return warc.archived_pages(warc.read_warc(spark, path)).drop("payload")
+    return warc.read_warc(spark, path, warc.page_facts).drop("file", "start")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document by a network trained on labels of four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, labels.where(_fold(5) != 0))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

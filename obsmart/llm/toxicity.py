@@ -248,20 +248,25 @@ def train(batches: Iterable[pa.RecordBatch], rounds: int = 3, steps: int = 80, b
     return network
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> DataFrame:
     """Score every text of ``docs``: ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-    ``docs`` has ``doc_id`` and ``text``, ``labelled`` has ``doc_id``, ``text`` and ``toxic``;
-    further columns are ignored. The network is trained on about ``sample`` toxic and
-    twice as many clean texts, drawn by a hash of id and text; rows with a null text or label are left out.
-    Every text is scored as a whole. Null and wordless texts score 0, rows without id and
-    repeated rows are scored like any other, and without labels of both kinds all are clean.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; further
+    columns are ignored. The network is trained on the texts of about ``sample`` toxic and
+    twice as many clean documents, drawn by a hash of their id; of several labels the toxic
+    one counts, and null texts and labels teach nothing. Every text is scored as a whole.
+    Null and wordless texts score 0, rows without id and repeated rows are scored like any
+    other, and without labels of both kinds all texts are clean.
     """
-    known = labelled.select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("int")).where("text IS NOT NULL AND toxic IN (0, 1)")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     limit = F.when(F.col("toxic") == 1, F.lit(sample / counts.get(1, 1))).otherwise(F.lit(2 * sample / counts.get(0, 1)))
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < limit * float(1 << 30)
-    rows = known.where(drawn).orderBy(F.xxhash64("doc_id", "text")).select("text", "toxic").toArrow().to_batches()
+    # about three times sample rows, so they can go to the texts
+    drawn = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < limit * float(1 << 30)))
+    chosen = texts.where("text IS NOT NULL").join(drawn, "doc_id").orderBy("doc_id")
+    rows = chosen.select("text", "toxic").toArrow().to_batches()
     network = docs.sparkSession.sparkContext.broadcast(train(rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,5 +276,4 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE_TE
                 [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], names=["doc_id", "score", "predicted"]
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(run, "doc_id long, score double, predicted int")

@@ -10,7 +10,7 @@ each round, and only candidates that are reached are records.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import numpy as np
@@ -26,6 +26,8 @@ BREAK = "\r\n\r\n"
 #: Shorter payloads are stored again rather than referred to.
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 5000
+#: Rows of ids and digests that may be sent to every task.
+SENT_ROWS = 50_000
 
 _URN = "<urn:page:"
 
@@ -36,6 +38,12 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), clean, F.lit("\r\n")), F.lit(""))
 
 
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for a broadcast if counted to be few; joins then leave the pages where they are."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
 def write_warc(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES) -> None:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) to a new folder ``path``.
 
@@ -44,12 +52,13 @@ def write_warc(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES)
     A null ``html`` is an empty payload and a null ``url`` leaves its line out. A row without
     id is never referred to. Further columns are ignored. An empty table gives no records.
     """
+    checkpoint_root(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload")).withColumn("bytes", F.octet_length("payload").cast("long"))
     known = pages.where(F.col("bytes") >= revisit_bytes).groupBy("digest")
     known = known.agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    pages = pages.join(known, "digest", "left")
+    pages = pages.join(_sent_if_few(known), "digest", "left")
     again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(BREAK)
@@ -88,20 +97,6 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places)], names=[*batch.schema.names, "place"])
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """What follows each magic line: ``file``, ``start`` of that line in the file, and ``text``."""
-    lines = spark.read.option("lineSep", MAGIC).text(path)
-    pieces = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
-    pieces = pieces.mapInArrow(_places, "value string, file string, split long, place long")
-    # a split ends where the first piece of the next one starts
-    sizes = pieces.groupBy("file", "split").agg(F.max(F.col("place") + F.octet_length("value") + len(MAGIC)).alias("size"))
-    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("base", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    # the piece before the first magic line of a file is no candidate
-    found = pieces.join(sizes, ["file", "split"]).withColumn("start", F.col("base") + F.col("place") - len(MAGIC))
-    return found.where("start >= 0").select("file", "start", F.col("value").alias("text"))
-
-
 def reachable(links: DataFrame) -> DataFrame:
     """``file`` and ``start`` of the candidates on the chain from the start of each file.
 
@@ -121,50 +116,91 @@ def reachable(links: DataFrame) -> DataFrame:
     return reached
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all archives under ``path``: ``file``, ``start``, ``header`` and ``block``.
+def _content_length(header: Column) -> Column:
+    return F.regexp_extract(header, r"(?i)(?:^|\n)Content-Length: *(\d{1,15})", 1).try_cast("long")
+
+
+def _split_record(text: Column) -> tuple[Column, Column, Column]:
+    """Header and block of a record's text behind the magic line, and whether it is complete."""
+    header = F.substring_index(text, BREAK, 1)
+    begin = F.length(header) + 1 + len(BREAK)
+    block = F.substring(text, begin, F.length(text) - begin + 1 - len(BREAK))
+    whole = F.octet_length(text) == F.octet_length(header) + 2 * len(BREAK) + _content_length(header)
+    return header, block, F.coalesce(whole & text.endswith(BREAK), F.lit(False))
+
+
+def header_and_block(header: Column, block: Column) -> list[Column]:
+    """The plain view of a record."""
+    return [header.alias("header"), block.alias("block")]
+
+
+def read_warc(
+    spark: SparkSession, path: str, view: Callable[[Column, Column], list[Column]] = header_and_block
+) -> DataFrame:
+    """Records of all archives under ``path``: ``file``, ``start`` and what ``view`` takes of each.
+
+    ``view`` makes columns of a record's header and block. They are computed where the record
+    is read, so a view that leaves the block out moves little between tasks.
 
     Lines inside a block that look like the start of a record stay part of it. What lies
     behind a damaged record of a file can't be verified and is left out, as is a record cut
     off by the end of its file. A folder without records gives no rows.
     """
-    pieces = _candidates(spark, path)
-    header = F.substring_index("text", BREAK, 1)
-    length = F.regexp_extract(header, r"(?i)(?:^|\n)Content-Length: *(\d{1,15})", 1)
-    ahead = len(MAGIC) + F.octet_length(header) + 2 * len(BREAK)
-    links = pieces.select("file", "start", (F.col("start") + ahead + length.try_cast("long")).alias("next"))
-    real = reachable(links).withColumn("own", F.col("start"))
-    starts = links.join(real, ["file", "start"], "left")
+    checkpoint_root(spark)
+    lines = spark.read.option("lineSep", MAGIC).text(path)
+    pieces = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
+    pieces = pieces.mapInArrow(_places, "value string, file string, split long, place long")
+    key = ["file", "split", "place"]
+    header, block, whole = _split_record(F.col("value"))
+    candidates = pieces.select(
+        *key,
+        F.octet_length("value").alias("size"),
+        (F.octet_length(header) + 2 * len(BREAK) + _content_length(header)).alias("due"),
+        whole.alias("whole"),
+        F.when(whole, F.struct(*view(header, block))).alias("view"),
+    ).checkpoint()
+
+    # a split ends where the first piece of the next one starts
+    sizes = candidates.groupBy("file", "split").agg(F.max(F.col("place") + F.col("size") + len(MAGIC)).alias("length"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("file", "split", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("base"))
+    start = F.col("base") + F.col("place") - len(MAGIC)
+    # the piece before the first magic line of a file is no candidate
+    located = candidates.join(sizes, ["file", "split"]).withColumn("start", start).where("start >= 0")
+    links = located.select("file", "start", (F.col("start") + len(MAGIC) + F.col("due")).alias("next"))
+    located = located.join(reachable(links).withColumn("own", F.col("start")), ["file", "start"], "left")
+    records = located.where("own IS NOT NULL AND whole").select("file", "start", "view.*")
+
+    # a record that holds magic lines was read in pieces
     so_far = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    owners = starts.withColumn("own", F.last("own", ignorenulls=True).over(so_far)).where("own IS NOT NULL")
-    parts = pieces.join(owners.select("file", "start", "own"), ["file", "start"])
-    whole = parts.groupBy("file", F.col("own")).agg(F.array_sort(F.collect_list(F.struct("start", "text"))).alias("parts"))
-    text = F.array_join(F.col("parts.text"), MAGIC)
-    records = whole.select("file", F.col("own").alias("start"), text.alias("text"))
-    records = records.withColumn("header", F.substring_index("text", BREAK, 1))
-    size = F.length("text") - F.length("header") - 2 * len(BREAK)
-    records = records.withColumn("block", F.substring("text", F.length("header") + 1 + len(BREAK), size))
-    full = F.octet_length("block") == F.regexp_extract("header", r"(?i)(?:^|\n)Content-Length: *(\d+)", 1).try_cast("long")
-    return records.where(full & F.col("text").endswith(BREAK)).select("file", "start", "header", "block")
-
-
-def archived_pages(records: DataFrame) -> DataFrame:
-    """Pages of :func:`write_warc` from records: ``page_id``, ``payload_bytes``, ``payload_digest``,
-    ``record_type``, ``refers_to``, ``url`` and ``payload`` (null for revisits).
+    owner = F.last(F.when(F.col("own").isNotNull(), F.struct("own", "whole")), ignorenulls=True).over(so_far)
+    parts = located.select(*key, "start", "own", "whole").withColumn("owner", owner).where("NOT owner.whole")
+    parts = _sent_if_few(parts.select(*key, "start", F.col("owner.own").alias("own")))
+    joined = pieces.join(parts, key).groupBy("file", "own").agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
+    joined = joined.select("file", F.col("own").alias("start"), F.array_join(F.col("parts.value"), MAGIC).alias("value"))
+    return records.union(joined.where(whole).select("file", "start", *view(header, block)))
+
+
+def page_facts(header: Column, block: Column) -> list[Column]:
+    """View of a record of :func:`write_warc`: ``page_id``, ``payload_bytes``, ``payload_digest``,
+    ``record_type``, ``refers_to`` and ``url``.
 
     The digest of a response is taken from the payload as read, that of a revisit from its header.
     """
-    field = lambda name, value: F.regexp_extract("header", rf"(?:^|\n){name}: {value}\r?(?:\n|$)", 1)
-    http = F.substring_index("block", BREAK, 1)
-    kind = field("WARC-Type", r"(\w+)")
-    payload = F.when(kind == "response", F.substring("block", F.length(http) + 1 + len(BREAK), F.length("block")))
-    size = F.regexp_extract(http, r"\nContent-Length: (\d+)", 1).try_cast("long")
-    return records.select(
+    field = lambda name, value: F.regexp_extract(header, rf"(?:^|\n){name}: {value}\r?(?:\n|$)", 1)
+    response = field("WARC-Type", r"(\w+)") == "response"
+    payload = F.when(response, page_payload(header, block)[0])
+    size = F.regexp_extract(F.substring_index(block, BREAK, 1), r"\nContent-Length: (\d+)", 1).try_cast("long")
+    return [
         field("WARC-Record-ID", rf"{_URN}(-?\d*)>").try_cast("long").alias("page_id"),
         F.coalesce(F.octet_length(payload).cast("long"), size).alias("payload_bytes"),
         F.coalesce(F.sha1(payload), field("WARC-Payload-Digest", "sha1:([0-9a-f]+)")).alias("payload_digest"),
-        kind.alias("record_type"),
+        field("WARC-Type", r"(\w+)").alias("record_type"),
         field("WARC-Refers-To", rf"{_URN}(-?\d*)>").try_cast("long").alias("refers_to"),
         F.nullif(field("WARC-Target-URI", r"([^\r\n]*)"), F.lit("")).alias("url"),
-        payload.alias("payload"),
-    )
+    ]
+
+
+def page_payload(header: Column, block: Column) -> list[Column]:
+    """View of what follows a record's HTTP header; nothing for revisits."""
+    return [F.substring(block, F.length(F.substring_index(block, BREAK, 1)) + 1 + len(BREAK), F.length(block)).alias("payload")]
