@@ -24,6 +24,8 @@ STRIDE = 16
 #: Toxic texts that the network is trained on, about, and half as many as clean ones.
 SAMPLE_TEXTS = 1000
 BUCKETS = 1 << 14
+#: Embeddings of words and trigrams of fewer texts aren't learnt.
+LEAST_TEXTS = 5
 WIDTH = 8
 HIDDEN = 8
 SEED = 3
@@ -162,17 +164,21 @@ class Network:
         return worst
 
 
-def _odds(features: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Per bucket the log odds of toxic among the texts that have it, drawn to zero where they are few."""
+def _odds(features: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per bucket the log odds of toxic among the texts that have it, and whether they are many; zero if not.
+
+    A word of one text only would tell that text's label, and teach the network to trust it.
+    """
     pairs = np.unique(texts * BUCKETS + features)
     text, feature = pairs // BUCKETS, pairs % BUCKETS
     bad = np.bincount(feature[toxic[text] > 0], minlength=BUCKETS) / max(1, toxic.sum())
     good = np.bincount(feature[toxic[text] == 0], minlength=BUCKETS) / max(1, (1 - toxic).sum())
     prior = 4 / max(1, len(toxic))
-    return np.log((bad + prior) / (good + prior)).astype(np.float32)
+    often = np.bincount(feature, minlength=BUCKETS) >= LEAST_TEXTS
+    return np.where(often, np.log((bad + prior) / (good + prior)), 0).astype(np.float32), often
 
 
-def _learn(network: Network, parts: list, labels: list, chosen: list, moments: dict, draw, batch: int, rate: float, step: int) -> None:
+def _learn(network: Network, learnt: dict, parts: list, labels: list, chosen: list, moments: dict, draw, batch: int, rate: float, step: int) -> None:
     """One pass over the ``chosen`` windows of each part, with Adam's steps."""
     for k in draw.permutation(len(parts)):
         x, order = parts[k], draw.permutation(chosen[k])
@@ -189,6 +195,8 @@ def _learn(network: Network, parts: list, labels: list, chosen: list, moments: d
             slopes["word"], slopes["char"] = np.zeros_like(network.p["word"]), np.zeros_like(network.p["char"])
             np.add.at(slopes["word"], used.words, d_vectors)
             np.add.at(slopes["char"], used.trigrams, np.repeat(d_vectors / size[:, None], size, axis=0))
+            for name, often in learnt.items():
+                slopes[name][~often] = 0
             step += 1
             for name, slope in slopes.items():
                 mean, square = moments[name]
@@ -223,8 +231,10 @@ def train(batches: Iterable[pa.RecordBatch], rounds: int = 3, steps: int = 80, b
         at += len(y)
     toxic = np.concatenate(labels)
     text, word, of, trigram = (np.concatenate(x) for x in zip(*pairs))
-    network.p["word"][:, 0] += _odds(word, text, toxic)
-    network.p["char"][:, 0] += _odds(trigram, of, toxic)
+    learnt = {}
+    for name, feature, owner in (("word", word, text), ("char", trigram, of)):
+        odds, learnt[name] = _odds(feature, owner, toxic)
+        network.p[name][:, 0] += odds
     draw = np.random.default_rng(SEED)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
     step = 0
@@ -243,7 +253,7 @@ def train(batches: Iterable[pa.RecordBatch], rounds: int = 3, steps: int = 80, b
             chosen.append(np.union1d(worst, other).astype(np.int64))
         until = step + steps
         while step < until:
-            _learn(network, parts, labels, chosen, moments, draw, batch, rate, step)
+            _learn(network, learnt, parts, labels, chosen, moments, draw, batch, rate, step)
             step += sum(max(1, len(c) // batch) for c in chosen if len(c))
     return network
 
