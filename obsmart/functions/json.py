@@ -87,7 +87,7 @@ def _make_splitter(text_spec=None):
     def load(text: str):
         try:
             return True, _json.loads(text)
-        except ValueError:
+        except (ValueError, RecursionError):
             return False, None
 
     def document(text: str, value) -> str:
@@ -96,6 +96,12 @@ def _make_splitter(text_spec=None):
         return text
 
     def split(body: str | None) -> list[str | None]:
+        try:
+            return parts(body)
+        except RecursionError:  # nested deeper than any payload
+            return [None]
+
+    def parts(body: str | None) -> list[str | None]:
         if body is None or body.strip() == "":
             return []
         ok, value = load(body)
@@ -115,7 +121,7 @@ def _make_splitter(text_spec=None):
     when that value is an array. Otherwise, when its first non-blank line
     parses, every non-blank line is a document. Otherwise the body is one
     unparsable document. Unparsable documents are returned as ``None`` so they
-    still count; an empty or blank body yields no documents.
+    still count, as does one nested too deeply to read; an empty or blank body yields no documents.
     """
     return split
 

@@ -291,8 +291,3 @@ def freshness_of(fact: DataFrame | None) -> DataFrame:
         iso_utc("r").alias("latest_reading_ts"),
         iso_utc("p").alias("latest_processed_at"),
     )
-
-
-def city_attributes(readings: DataFrame) -> DataFrame:
-    """Current name and country per city, for queries run without a stored dimension."""
-    return current_attributes(readings)

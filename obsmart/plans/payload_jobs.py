@@ -63,16 +63,19 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append this run's new rejects to the quarantine of this input, and read it back.
+    """This run's rejects, whose new ones are also appended to the quarantine of this input.
 
     The quarantine folder is stable per input, so running again stores no key
-    twice; a run with no new rejects writes nothing.
+    twice; a run without rejects gives no rows.
     """
     store = job_dir(spark, "quarantine_rejects", table_path(data_dir, PAYLOADS)) + "/quarantine"
     stamped = stamp_processed_at(validated_payloads(_payloads(spark, data_dir)))
     rejects = route_quarantine(stamped, ["ingest_seq"] + presets.QUARANTINE_COLUMNS)
+    own = new_run_dir(spark, "quarantine_rejects") + "/rejects"
+    rejects.write.parquet(own)
+    rejects = spark.read.parquet(own)
     append_quarantine(rejects, store)
-    return read_clean(spark, store).select("ingest_seq", *presets.QUARANTINE_COLUMNS)
+    return rejects
 
 
 def transform_validate(spark: SparkSession, data_dir: str) -> DataFrame:

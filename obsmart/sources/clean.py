@@ -54,8 +54,3 @@ def profile_source(df: DataFrame) -> DataFrame:
     return columns.select(
         "position", "column_name", F.lower("data_type").alias("data_type"), total.scalar().cast("long").alias("row_count")
     )
-
-
-def profile_samples(df: DataFrame, rows: int = 5) -> DataFrame:
-    """A few rows of the source to print beside its profile; which rows is not fixed."""
-    return df.limit(rows)

@@ -9,6 +9,7 @@ them, because a recomputed task would fetch again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -113,7 +114,8 @@ def land_raw(results: DataFrame, root: str) -> DataFrame:
     wall = utc_wall_clock("fetched_at")
     landed = results.where(F.col("status") == STATUS_OK).select(
         F.year(wall).alias("year"), F.month(wall).alias("month"), F.dayofmonth(wall).alias("day"),
-        F.col("payload").alias("value"),
+        # one line per payload: JSON text holds line breaks only between its values
+        F.regexp_replace("payload", r"[\r\n]+", " ").alias("value"),
     )
     landed.write.mode("append").partitionBy("year", "month", "day").text(root)
     return landed
@@ -128,12 +130,13 @@ def extract_and_land(
 ) -> DataFrame:
     """Fetch every key, store the results, fail if none succeeded, then land payloads.
 
-    Writes ``<root>/fetch_results`` (one row per key) and appends payloads under
-    ``<root>/raw``. Returns the stored fetch results.
+    Writes the results (one row per key) to a folder of this run in
+    ``<root>/fetch_results`` and appends its payloads under ``<root>/raw``; earlier runs
+    neither count nor are landed again. Returns the stored results of this run.
     """
     spark = keys.sparkSession
-    results_path = f"{root}/fetch_results"
-    keyed_fetch(keys, transport, key, partitions).write.mode("append").parquet(results_path)
+    results_path = f"{root}/fetch_results/run={uuid.uuid4().hex}"
+    keyed_fetch(keys, transport, key, partitions).write.parquet(results_path)
     stored = spark.read.parquet(results_path)
     counts = fetch_success_counts(stored).first()
     if counts["succeeded"] == 0:

@@ -16,21 +16,9 @@ from obsmart import presets
 from obsmart.functions import is_hidden_file, json_documents, parse_payload, utc_date
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's parallelism when the scan gives fewer partitions.
-
-    A table stored as one file with one row group is read by one task; the
-    per-body work that follows is worth a round-robin shuffle to use every core.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def split_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_docs``: the document texts of each body, NULL for an unparsable one."""
-    return spread(files).withColumn("_docs", json_documents(F.col(body)))
+    return files.withColumn("_docs", json_documents(F.col(body)))
 
 
 def documents(files: DataFrame, key: str = "file_id", body: str = "body") -> DataFrame:
@@ -80,12 +68,6 @@ def file_inventory(landing: DataFrame, path: str = "landing_path") -> DataFrame:
     )
 
 
-def file_samples(landing: DataFrame, per_file: int = 5) -> DataFrame:
-    """Up to ``per_file`` sample documents of each file, as text, for debugging."""
-    split = split_bodies(landing.select("file_id", "body"))
-    return split.select("file_id", F.slice("_docs", 1, per_file).alias("samples"))
-
-
 def replayed_files(landing: DataFrame) -> DataFrame:
     """Files whose body repeats that of a file with a lower ``file_id``.
 
@@ -95,9 +77,10 @@ def replayed_files(landing: DataFrame) -> DataFrame:
     files = landing.where(F.length("body") > 0).select(
         "file_id", "landing_path", F.sha2("body", 256).alias("_digest"), F.length("body").alias("_len")
     )
-    originals = files.groupBy("_digest", "_len").agg(
-        F.min(F.struct("file_id", "landing_path")).alias("_o")
-    ).select(
+    repeated = files.groupBy("_digest", "_len").agg(
+        F.min(F.struct("file_id", "landing_path")).alias("_o"), F.count(F.lit(1)).alias("_n")
+    )
+    originals = repeated.where("_n > 1").select(
         "_digest", "_len", F.col("_o.file_id").alias("original_file_id"), F.col("_o.landing_path").alias("original_path")
     )
     joined = files.join(originals, ["_digest", "_len"], "inner")

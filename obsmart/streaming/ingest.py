@@ -47,19 +47,32 @@ def _persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
     return run
 
 
+def rebuild_star(spark: SparkSession, ledger: FirstArrivalLedger, root: str) -> None:
+    """Rebuild dimension and fact from the store, unless they hold its last committed batch.
+
+    The batch is noted only after the rebuild, so one cut short is made up for next time.
+    """
+    log = ledger.committed(spark)
+    last = None if log is None else log.agg(F.max("batch_id")).first()[0]
+    noted = ledger._read(spark, f"{root}/rebuilt")
+    if last is None or (noted is not None and noted.first()["batch_id"] == last):
+        return
+    clean = ledger.clean(spark)
+    if clean is not None:
+        load_star(clean, root, report=False)
+    spark.createDataFrame([(last,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(f"{root}/rebuilt")
+
+
 def star_rebuilder(ledger: FirstArrivalLedger, root: str, every: int = 1):
     """After every ``every``-th committed batch, rebuild dimension and fact from the store.
 
     A full rebuild reads all stored readings, so ``every`` trades warehouse
-    freshness against that cost. Replayed batches (already committed) do not
-    rebuild again.
+    freshness against that cost.
     """
 
     def rebuild(spark: SparkSession, entry: dict | None, batch_id: int) -> None:
-        if entry is not None and (batch_id + 1) % max(1, every) == 0:
-            clean = ledger.clean(spark)
-            if clean is not None:
-                load_star(clean, root, report=False)
+        if (batch_id + 1) % max(1, every) == 0:
+            rebuild_star(spark, ledger, root)
 
     return rebuild
 
@@ -101,6 +114,8 @@ def ingest_payload_stream(
     """
     ledger = FirstArrivalLedger(root, order=("ingest_seq",), threshold=threshold)
     after = star_rebuilder(ledger, f"{root}/warehouse", rebuild_every) if rebuild_every else None
+    if rebuild_every:  # an earlier run may have stopped between a commit and its rebuild
+        rebuild_star(stream.sparkSession, ledger, f"{root}/warehouse")
     ledger.query = run_stream(stream, payload_batches(ledger, after_commit=after), f"{root}/checkpoint", processing_time)
     return ledger
 

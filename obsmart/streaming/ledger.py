@@ -75,7 +75,10 @@ class FirstArrivalLedger:
     def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
             return spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as err:
+            # any other error must not pass for an empty store, or stored keys would look new
+            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def committed(self, spark: SparkSession) -> DataFrame | None:

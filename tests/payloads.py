@@ -14,22 +14,22 @@ PAYLOAD_SCHEMA = T.StructType(
     + list(presets.RAW_SCHEMA.fields)
 )
 
-FETCHED = dt.datetime(2025, 8, 21, 12, 0, tzinfo=dt.timezone.utc)
+FETCHED = dt.datetime(2026, 9, 22, 6, 30, tzinfo=dt.timezone.utc)
 
 
 def payload(
-    id=2643743,
-    dt_=1755772800,
-    lat=51.5085,
-    lon=-0.1257,
-    temp=18.5,
-    humidity=72,
-    name="London",
-    country="GB",
-    feels_like=17.9,
-    pressure=1012,
-    speed=4.1,
-    weather=(("Clouds", "broken clouds"),),
+    id=501,
+    dt_=1_790_000_000,
+    lat=60.39,
+    lon=5.32,
+    temp=7.25,
+    humidity=81,
+    name="Bergen",
+    country="NO",
+    feels_like=4.5,
+    pressure=1003,
+    speed=6.75,
+    weather=(("Drizzle", "fine drizzle off the sea"),),
 ):
     return {
         "id": id,
@@ -38,28 +38,32 @@ def payload(
         "coord": {"lon": lon, "lat": lat},
         "sys": {"country": country},
         "main": {"temp": temp, "feels_like": feels_like, "pressure": pressure, "humidity": humidity},
-        "wind": {"speed": speed, "deg": 240},
+        "wind": {"speed": speed, "deg": 285},
         "weather": None if weather is None else [{"main": m, "description": d} for m, d in weather],
     }
 
 
-# The nine representative payloads of the transform scenario with their outcome.
-FIXTURES = {
-    "valid_london": (payload(), None),
-    "dup_reading": (payload(), None),
-    "boundary_valid": (payload(id=9000007, dt_=1755773100, lat=90.0, lon=180.0, temp=60.0, humidity=100), None),
-    "invalid_city_id": (payload(id=None, dt_=1755772801, lat=48.8566, lon=2.3522, temp=16.0, humidity=65), "NULL_CITY_ID"),
-    "invalid_timestamp": (payload(id=9000002, dt_=None, lat=40.7128, lon=-74.006, temp=22.0, humidity=58), "NULL_READING_TIMESTAMP"),
-    "invalid_temp": (payload(id=9000003, dt_=1755772860, lat=25.2048, lon=55.2708, temp=75.0, humidity=40), "TEMP_OUT_OF_BOUNDS"),
-    "invalid_humidity": (payload(id=9000004, dt_=1755772920, lat=1.3521, lon=103.8198, temp=30.0, humidity=120), "HUMIDITY_OUT_OF_BOUNDS"),
-    "invalid_lat": (payload(id=9000005, dt_=1755772980, lat=91.0, lon=0.0, temp=-45.0, humidity=20), "LATITUDE_OUT_OF_BOUNDS"),
-    "invalid_lon": (payload(id=9000006, dt_=1755773040, lat=0.0, lon=-200.0, temp=27.5, humidity=78), "LONGITUDE_OUT_OF_BOUNDS"),
+# Per rule the changes that break it alone, just outside each of its bounds.
+FAULTS = {
+    "NULL_CITY_ID": ({"id": None},),
+    "NULL_READING_TIMESTAMP": ({"dt_": None},),
+    "TEMP_OUT_OF_BOUNDS": ({"temp": -90.5}, {"temp": 60.5}),
+    "HUMIDITY_OUT_OF_BOUNDS": ({"humidity": -1}, {"humidity": 101}),
+    "LATITUDE_OUT_OF_BOUNDS": ({"lat": -90.25}, {"lat": 90.25}),
+    "LONGITUDE_OUT_OF_BOUNDS": ({"lon": -180.25}, {"lon": 180.25}),
 }
+BOUNDS = ({"temp": -90.0, "humidity": 0, "lat": -90.0, "lon": -180.0}, {"temp": 60.0, "humidity": 100, "lat": 90.0, "lon": 180.0})
+
+
+def faulty(code: str, which: int = 0):
+    """A payload that breaks the rule of ``code`` and no other, with a key of its own."""
+    number = 10 * list(FAULTS).index(code) + which
+    return payload(**({"id": 700 + number, "dt_": 1_790_100_000 + number} | FAULTS[code][which]))
 
 
 def filler(i: int):
     """A valid payload of its own city and time."""
-    return payload(id=10000 + i, dt_=1755774000 + 60 * i, name=f"Filler {i}")
+    return payload(id=2000 + i, dt_=1_790_200_000 + 90 * i, name=f"Village {i}", temp=0.5 * (i % 40))
 
 
 def payload_rows(payloads, start_seq: int = 0):
@@ -93,12 +97,11 @@ def utc(*args):
     return dt.datetime(*args, tzinfo=dt.timezone.utc)
 
 
-def three_row_warehouse(spark):
-    """The three-reading warehouse of the serving cases."""
-    at = utc(2026, 8, 21, 13, 0, 0)
-    rows = [
-        (101, "London", "GB", 51.5, -0.12, utc(2026, 8, 20, 10), 18.0, 17.0, 65, 1013, 3.5, "Clear", "clear sky", at),
-        (101, "London", "GB", 51.51, -0.11, utc(2026, 8, 21, 12), 21.0, 20.0, 60, 1012, 4.0, "Clear", "clear sky", at),
-        (102, "Tokyo", "JP", 35.68, 139.69, utc(2026, 8, 21, 9), 30.0, 32.0, 70, 1008, 2.5, "Clouds", "few clouds", at),
-    ]
+def small_warehouse(spark):
+    """Five readings of three cities, all at different times."""
+    stored = utc(2027, 2, 3, 1)
+    cities = {7: ("Bergen", "NO", 60.39, 5.32), 3: ("Quito", "EC", -0.22, -78.51), 12: ("Perth", "AU", -31.95, 115.86)}
+    readings = [(7, utc(2027, 2, 1, 6), 3.5), (3, utc(2027, 2, 1, 9), 14.0), (7, utc(2027, 2, 1, 12), 5.0)]
+    readings += [(7, utc(2027, 2, 2, 6), -1.0), (12, utc(2027, 2, 3, 0), 28.0)]
+    rows = [(c, *cities[c], at, t, t - 1, 55, 1001, 2.25, "Mist", "thin mist", stored) for c, at, t in readings]
     return spark.createDataFrame(rows, READING_SCHEMA)

@@ -53,3 +53,14 @@ def test_transport_exceptions_are_recorded(spark):
 
     rows = keyed_fetch(_keys(spark, ["X"]), broken).collect()
     assert rows[0].status == "connection_error" and "TimeoutError" in rows[0].error
+
+
+def test_each_run_counts_and_lands_only_its_own_fetches(spark, scratch):
+    def indented(row):
+        return {"status": "ok", "http_status": 200, "payload": json.dumps({"name": row["query_name"]}, indent=2)}
+
+    extract_and_land(_keys(spark, ["A", "B"]), indented, scratch)
+    with pytest.raises(NoFetchSucceededError):
+        extract_and_land(_keys(spark, ["A", "B"]), make_transport({"A", "B"}), scratch)
+    assert extract_and_land(_keys(spark, ["C"]), indented, scratch).count() == 1
+    assert sorted(d.name for d in read_landing_zone(spark, f"{scratch}/raw").collect()) == ["A", "B", "C"]

@@ -205,3 +205,11 @@ def test_split_documents_counts_every_document(docs, form):
     # Text fields holding another JSON type are nulled; other fields are left to the typed parse.
     want = [{k: (None if k == "name" and not isinstance(v, str) else v) for k, v in d.items()} for d in docs]
     assert [json.loads(p) for p in parts] == (want if form != "indented" else want[:1])
+
+
+def test_a_body_nested_too_deeply_is_one_unparsable_document(spark):
+    # Made-up bodies: one of nothing but brackets between two good ones.
+    bodies = [(1, '{"id": 1}'), (2, "[" * 100_000), (3, '{"id": 3}')]
+    rows = documents(spark.createDataFrame(bodies, "file_id bigint, body string")).collect()
+    assert sorted((r.file_id, r.id) for r in rows if r.file_id != 2) == [(1, 1), (3, 3)]
+    assert [r.id for r in rows if r.file_id == 2] == [None]

@@ -1,4 +1,4 @@
-"""Dashboard queries on the three-reading warehouse, and their limits."""
+"""Dashboard queries on the small warehouse, and their limits."""
 
 from __future__ import annotations
 
@@ -9,26 +9,26 @@ from obsmart.operators.star import city_metrics, current_attributes
 from obsmart.operators.search import enrich_with_history
 from obsmart.functions import fixed_decimal
 from obsmart.plans.search_jobs import history_index
-from tests.payloads import three_row_warehouse
+from tests.payloads import small_warehouse
 
 
 @pytest.fixture()
 def wh(spark):
-    fact = three_row_warehouse(spark)
+    fact = small_warehouse(spark)
     return fact, current_attributes(fact)
 
 
 def test_metrics_in_name_order(wh):
     rows = S.metrics_report(city_metrics(*wh)).collect()
-    assert [(r.position, r.city_name, r.total_readings) for r in rows] == [(1, "London", 2), (2, "Tokyo", 1)]
-    assert rows[0].avg_temp_c == pytest.approx(19.5)
+    assert [(r.position, r.city_name, r.total_readings) for r in rows] == [(1, "Bergen", 3), (2, "Perth", 1), (3, "Quito", 1)]
+    assert rows[0].avg_temp_c == pytest.approx(2.5)
 
 
 def test_recent_readings(wh):
     rows = S.recent_readings(*wh).collect()
-    assert [r.city_name for r in sorted(rows, key=lambda r: r.position)] == ["London", "Tokyo", "London"]
-    one = S.recent_readings(*wh, limit=1, city_id=102).collect()
-    assert [(r.city_name, r.position) for r in one] == [("Tokyo", 1)]
+    assert [r.city_name for r in sorted(rows, key=lambda r: r.position)] == ["Perth", "Bergen", "Bergen", "Quito", "Bergen"]
+    one = S.recent_readings(*wh, limit=1, city_id=3).collect()
+    assert [(r.city_name, r.position) for r in one] == [("Quito", 1)]
     for bad in (0, 501, -1):
         with pytest.raises(ValueError):
             S.recent_readings(*wh, limit=bad)
@@ -36,9 +36,9 @@ def test_recent_readings(wh):
 
 def test_series(wh):
     series = {r.city_name: r for r in S.serve_timeseries(*wh).collect()}
-    london = series["London"]
-    assert len(london.points) == 2 and london.points[1].temp_celsius == 21.0
-    assert [r.city_name for r in sorted(series.values(), key=lambda r: r.series_order)] == ["London", "Tokyo"]
+    bergen = series["Bergen"]
+    assert [p.temp_celsius for p in bergen.points] == [3.5, 5.0, -1.0]
+    assert [r.city_name for r in sorted(series.values(), key=lambda r: r.series_order)] == ["Bergen", "Quito", "Perth"]
     two = S.serve_timeseries(*wh, limit=2).collect()
     assert sum(len(r.points) for r in two) == 2
     with pytest.raises(ValueError):
@@ -47,24 +47,24 @@ def test_series(wh):
 
 def test_trend_grid_is_cities_times_axis(wh):
     grid = S.trend_grid(*wh).collect()
-    assert len(grid) == 2 * 3
-    assert sum(r.temp_celsius is not None for r in grid) == 3
+    assert len(grid) == 3 * 5
+    assert sum(r.temp_celsius is not None for r in grid) == 5
 
 
 def test_freshness(spark, wh):
     row = S.freshness_of(wh[0]).first()
     assert (row.warehouse_exists, row.latest_reading_ts, row.latest_processed_at) == (
         True,
-        "2026-08-21T12:00:00",
-        "2026-08-21T13:00:00",
+        "2027-02-03T00:00:00",
+        "2027-02-03T01:00:00",
     )
     missing = S.freshness_of(None).first()
     assert (missing.warehouse_exists, missing.latest_reading_ts) == (False, None)
 
 
-def test_search_for_padded_london(spark, wh):
+def test_search_for_a_padded_name(spark, wh):
     searches = spark.createDataFrame(
-        [(1, " London ", None, None), (2, "   ", None, None), (3, "x" * 101, None, None)],
+        [(1, " Bergen ", None, None), (2, "   ", None, None), (3, "x" * 101, None, None)],
         "request_id bigint, query_text string, live_status int, "
         "live struct<name:string,dt:bigint,coord:struct<lon:double,lat:double>,sys:struct<country:string>,"
         "main:struct<temp:double,feels_like:double,pressure:bigint,humidity:bigint>,wind:struct<speed:double>,"
@@ -72,8 +72,8 @@ def test_search_for_padded_london(spark, wh):
     )
     out = enrich_with_history(searches, history_index(wh[0])).collect()
     assert [r.request_id for r in out] == [1]
-    assert out[0].search_key == "London" and out[0].source == "openweather_live"
-    assert [h.temp_celsius for h in out[0].history] == [21.0, 18.0]
+    assert out[0].search_key == "Bergen" and out[0].source == "openweather_live"
+    assert [h.temp_celsius for h in out[0].history] == [-1.0, 5.0, 3.5]
 
 
 def test_fixed_decimal_labels(spark):
@@ -83,8 +83,8 @@ def test_fixed_decimal_labels(spark):
 
 
 def test_single_name_history_ignores_case(spark, wh):
-    rows = S.city_history(*wh, city_name="lONDON").collect()
-    assert [(r.position, r.temp_celsius) for r in rows] == [(1, 21.0), (2, 18.0)]
+    rows = S.city_history(*wh, city_name="bERGEN").collect()
+    assert [(r.position, r.temp_celsius) for r in rows] == [(1, -1.0), (2, 5.0), (3, 3.5)]
     assert S.city_history(*wh, city_name="Paris").count() == 0
 
 

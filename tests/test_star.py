@@ -12,7 +12,7 @@ from obsmart.operators.numbering import number_rows
 from obsmart.operators.star import build_dimension, build_fact, check_row_conservation, city_metrics, star_join
 from obsmart.plans.batch import load_star, load_star_from_path
 from obsmart.sources.clean import MissingSourceError
-from tests.payloads import READING_SCHEMA, three_row_warehouse, utc
+from tests.payloads import READING_SCHEMA, small_warehouse, utc
 
 
 def _reading(city_id, name, ts, temp=10.0):
@@ -20,18 +20,18 @@ def _reading(city_id, name, ts, temp=10.0):
 
 
 def test_latest_name_wins(spark):
-    rows = [_reading(101, "LondonOld", utc(2026, 1, 1)), _reading(101, "London", utc(2026, 1, 2)), _reading(102, "Tokyo", utc(2026, 1, 1))]
+    rows = [_reading(41, "Old Bergen", utc(2026, 1, 1)), _reading(41, "Bergen", utc(2026, 1, 2)), _reading(42, "Quito", utc(2026, 1, 1))]
     dim = build_dimension(spark.createDataFrame(rows, READING_SCHEMA)).orderBy("city_key").collect()
-    assert [(r.city_key, r.city_id, r.city_name) for r in dim] == [(1, 101, "London"), (2, 102, "Tokyo")]
+    assert [(r.city_key, r.city_id, r.city_name) for r in dim] == [(1, 41, "Bergen"), (2, 42, "Quito")]
 
 
 def test_no_fan_out(spark):
-    rows = [_reading(101, "London", utc(2026, 1, 1)), _reading(101, "London", utc(2026, 1, 2)), _reading(102, "Tokyo", utc(2026, 1, 1))]
+    rows = [_reading(41, "Bergen", utc(2026, 1, 1)), _reading(41, "Bergen", utc(2026, 1, 2)), _reading(42, "Quito", utc(2026, 1, 1))]
     clean = spark.createDataFrame(rows, READING_SCHEMA)
     fact, dim = build_fact(clean), build_dimension(clean)
     assert star_join(fact, dim).count() == 3
     totals = {r.city_name: r.total_readings for r in city_metrics(fact, dim).collect()}
-    assert totals == {"London": 2, "Tokyo": 1}
+    assert totals == {"Bergen": 2, "Quito": 1}
     assert check_row_conservation(clean, fact, dim).first().conserved
 
 
@@ -56,12 +56,12 @@ def test_load_guards(spark, scratch):
 
 
 def test_load_publishes_partitioned_fact_and_views(spark, scratch):
-    star = load_star(three_row_warehouse(spark), f"{scratch}/wh", report=False)
+    star = load_star(small_warehouse(spark), f"{scratch}/wh", report=False)
     folders = sorted(f for f in os.listdir(f"{scratch}/wh/fact_weather_readings") if f.startswith("reading_date="))
-    assert folders == ["reading_date=2026-08-20", "reading_date=2026-08-21"]
+    assert folders == [f"reading_date=2027-02-0{day}" for day in (1, 2, 3)]
     keys = [r.reading_key for r in star.fact.orderBy("reading_timestamp", "city_id").collect()]
-    assert keys == [1, 2, 3]
-    assert spark.sql("select count(*) from vw_city_weather_metrics").first()[0] == 2
+    assert keys == [1, 2, 3, 4, 5]
+    assert spark.sql("select count(*) from vw_city_weather_metrics").first()[0] == 3
 
 
 def test_keys_hold_when_adaptive_execution_coalesces_ranges(spark):

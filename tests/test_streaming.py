@@ -21,7 +21,7 @@ from obsmart.streaming.ingest import audit_payload_stream, city_metrics_stream,
 from obsmart.streaming.ledger import FirstArrivalLedger
 from obsmart.streaming.sources import stream_parquet
 from tests.conftest import data_dir
-from tests.payloads import FIXTURES, filler, payload_frame
+from tests.payloads import faulty, filler, payload_frame
 
 READING_COLS = [
     "city_id", "city_name", "country", "latitude", "longitude", "reading_timestamp", "temp_celsius",
@@ -106,7 +106,7 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     ledger.process(late_copy, 1)
     after = ledger.clean(spark)
     assert after.count() == 11
-    assert sorted(map(tuple, before)) == sorted(map(tuple, after.where("city_id <> 10011").collect()))
+    assert sorted(map(tuple, before)) == sorted(map(tuple, after.where("city_id <> 2011").collect()))
 
 
 def test_running_error_rate_stops_the_stream(spark, scratch):
@@ -114,7 +114,7 @@ def test_running_error_rate_stops_the_stream(spark, scratch):
 
     ledger = FirstArrivalLedger(f"{scratch}/store")
     ledger.process(flatten_readings(payload_frame(spark, [filler(i) for i in range(8)])), 0)
-    bad = [FIXTURES[k][0] for k in ("invalid_temp", "invalid_lat", "invalid_lon")]
+    bad = [faulty(k) for k in ("TEMP_OUT_OF_BOUNDS", "LATITUDE_OUT_OF_BOUNDS", "LONGITUDE_OUT_OF_BOUNDS")]
     with pytest.raises(ErrorRateExceededError):
         ledger.process(flatten_readings(payload_frame(spark, bad, start_seq=50)), 1)
     assert ledger.committed(spark).count() == 1 and ledger.clean(spark).count() == 8
@@ -263,3 +263,32 @@ def test_replayed_landed_files_change_nothing(spark, scratch):
     ledger = ingest_landing_stream(stream_parquet(spark, staged, landing.schema, 1), f"{scratch}/s")
     want = route_valid(stamp_processed_at(validated_landing_files(landing))).select(*READING_COLS)
     _same(ledger.clean(spark).select(*READING_COLS), want)
+
+
+def test_a_rebuild_cut_short_is_made_up_for_after_a_restart(spark, scratch, monkeypatch):
+    from obsmart.streaming import ingest
+
+    table = payload_frame(spark, [filler(i) for i in range(5)])
+    table.write.parquet(f"{scratch}/in")
+    run = lambda: ingest.ingest_payload_stream(stream_parquet(spark, f"{scratch}/in", table.schema), f"{scratch}/s", rebuild_every=1)
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest, "load_star", crash)
+        with pytest.raises(Exception, match="lost"):
+            run()
+    run()
+    assert spark.read.parquet(f"{scratch}/s/warehouse/fact_weather_readings").count() == 5
+
+
+def test_a_stream_without_valid_documents_gives_an_empty_table(spark, scratch):
+    from obsmart.plans.stream_jobs import stream_landing_files
+
+    # A made-up landed file without content worth keeping.
+    row = (1, "2026/09/22/a_20260922_063000.json", "{", "2026-09-22 06:30:00")
+    files = spark.createDataFrame([row], "file_id long, landing_path string, body string, at string")
+    files.select("file_id", "landing_path", F.to_timestamp("at").alias("fetched_at"), "body").write.parquet(f"{scratch}/landing_files.parquet")
+    result = stream_landing_files(spark, scratch)
+    assert result.count() == 0 and "processed_at" in result.columns

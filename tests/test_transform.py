@@ -17,7 +17,7 @@ from obsmart.operators.quality import (
 )
 from obsmart.plans.batch import run_transform, validated_payloads
 from obsmart.sources.raw import read_landing_zone
-from tests.payloads import FIXTURES, filler, payload, payload_frame, write_json_files
+from tests.payloads import BOUNDS, FAULTS, faulty, filler, payload, payload_frame, write_json_files
 
 
 def _landing_validated(spark, folder):
@@ -26,29 +26,29 @@ def _landing_validated(spark, folder):
     return validate_rows(dedupe_readings(flat, order=("file_path", "doc_index")))
 
 
-def test_thirty_three_files_give_26_clean_and_6_quarantined(spark, scratch):
-    files = {name: p for name, (p, _) in FIXTURES.items()}
-    files.update({f"filler_{i:02d}": filler(i) for i in range(24)})
-    write_json_files(f"{scratch}/raw/2025/08/21", files)
+def test_landed_files_are_parted_by_rule_with_copies_dropped(spark, scratch):
+    bad = [(code, i) for code, changes in FAULTS.items() for i in range(len(changes))]
+    files = {f"bad_{code}_{i}": faulty(code, i) for code, i in bad}
+    files |= {f"bound_{i}": payload(**({"id": 900 + i} | change)) for i, change in enumerate(BOUNDS)}
+    files |= {f"good_{i:02d}": filler(i) for i in range(44)} | {f"copy_{i}": filler(i) for i in range(3)}
+    write_json_files(f"{scratch}/raw/2026/09/22", files)
     run = run_transform(_landing_validated(spark, f"{scratch}/raw"), f"{scratch}/clean", f"{scratch}/quarantine")
-    assert (run.raw_count, run.dedup_count, run.valid_count, run.invalid_count) == (33, 32, 26, 6)
-    assert run.error_rate == pytest.approx(0.1875)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
-    codes = sorted(r.validation_errors for r in quarantine.collect())
-    expected = sorted(code for _, code in FIXTURES.values() if code)
-    assert codes == expected
-    assert spark.read.parquet(f"{scratch}/clean").count() == 26
+    assert (run.raw_count, run.dedup_count, run.valid_count, run.invalid_count) == (59, 56, 46, 10)
+    assert run.error_rate == pytest.approx(10 / 56)
+    codes = sorted(r.validation_errors for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    assert codes == sorted(code for code, _ in bad)
+    assert spark.read.parquet(f"{scratch}/clean").count() == 46
 
 
 def test_forty_percent_trips_the_breaker_and_writes_nothing(spark, scratch):
-    payloads = [filler(i) for i in range(3)] + [FIXTURES["invalid_temp"][0], FIXTURES["invalid_lat"][0]]
+    payloads = [filler(i) for i in range(3)] + [faulty("TEMP_OUT_OF_BOUNDS"), faulty("LATITUDE_OUT_OF_BOUNDS")]
     with pytest.raises(ErrorRateExceededError):
         run_transform(validated_payloads(payload_frame(spark, payloads)), f"{scratch}/clean", f"{scratch}/q")
     assert not os.path.exists(f"{scratch}/clean") and not os.path.exists(f"{scratch}/q")
 
 
 def test_exactly_twenty_percent_passes(spark, scratch):
-    payloads = [filler(i) for i in range(4)] + [FIXTURES["invalid_temp"][0]]
+    payloads = [filler(i) for i in range(4)] + [faulty("TEMP_OUT_OF_BOUNDS")]
     run = run_transform(validated_payloads(payload_frame(spark, payloads)), f"{scratch}/clean", f"{scratch}/q")
     assert run.error_rate == pytest.approx(0.2)
     assert run.quarantined == 1
@@ -69,7 +69,7 @@ def test_no_rejects_writes_no_quarantine(spark, scratch):
 
 
 def test_second_run_does_not_grow_quarantine(spark, scratch):
-    payloads = [filler(i) for i in range(9)] + [FIXTURES["invalid_humidity"][0]]
+    payloads = [filler(i) for i in range(9)] + [faulty("HUMIDITY_OUT_OF_BOUNDS")]
     for _ in range(2):
         run_transform(validated_payloads(payload_frame(spark, payloads)), f"{scratch}/clean", f"{scratch}/q")
     assert spark.read.parquet(f"{scratch}/q").count() == 1
@@ -135,7 +135,7 @@ def test_truncated_file_is_quarantined_with_both_null_codes(spark, scratch):
 
 
 def test_rejects_with_null_keys_are_stored_once(spark, scratch):
-    payloads = [filler(i) for i in range(9)] + [FIXTURES["invalid_city_id"][0], FIXTURES["invalid_timestamp"][0]]
+    payloads = [filler(i) for i in range(9)] + [faulty("NULL_CITY_ID"), faulty("NULL_READING_TIMESTAMP")]
     payloads += [filler(i + 20) for i in range(9)]
     for _ in range(3):
         run_transform(validated_payloads(payload_frame(spark, payloads)), f"{scratch}/clean", f"{scratch}/q")
@@ -151,3 +151,17 @@ def test_single_file_clean_write(spark, scratch):
     write_clean(df, f"{scratch}/one", single_file=True)
     assert len([f for f in os.listdir(f"{scratch}/one") if f.endswith(".parquet")]) == 1
     assert spark.read.parquet(f"{scratch}/one").count() == 20
+
+
+def test_rejects_are_those_of_the_run_and_stored_once(spark, scratch):
+    from obsmart.plans.payload_jobs import quarantine_rejects
+
+    spark.conf.set("obsmart.work.dir", f"{scratch}/work")
+    try:
+        for payloads, expected in (([filler(1)], 0), ([filler(1), faulty("NULL_CITY_ID")], 1), ([filler(1), faulty("TEMP_OUT_OF_BOUNDS")], 1)) * 2:
+            payload_frame(spark, payloads).write.mode("overwrite").parquet(f"{scratch}/weather_payloads.parquet")
+            assert quarantine_rejects(spark, scratch).count() == expected
+        (store,) = [d for d in os.scandir(f"{scratch}/work/quarantine_rejects") if os.path.isdir(f"{d.path}/quarantine")]
+        assert spark.read.parquet(f"{store.path}/quarantine").count() == 2
+    finally:
+        spark.conf.unset("obsmart.work.dir")
