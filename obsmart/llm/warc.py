@@ -28,6 +28,8 @@ REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 5000
 #: Rows of ids and digests that may be sent to every task.
 SENT_ROWS = 50_000
+#: Links that one task follows; they are small, and many tasks would write many small files each round.
+TASK_LINKS = 50_000
 
 _URN = "<urn:page:"
 
@@ -105,14 +107,16 @@ def reachable(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     links = links.select("file", "start", "next").where("next > start").checkpoint()
+    tasks = 1 + links.count() // TASK_LINKS
+    links = links.coalesce(tasks)
     reached, count = links.where("start = 0").select("file", "start").checkpoint(), -1
     jumps = links
     while (now := reached.count()) != count:
         count = now
         to = jumps.select("file", F.col("start").alias("next"), F.col("next").alias("after"))
         ahead = reached.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start"))
-        reached = reached.union(ahead.join(links, ["file", "start"], "left_semi")).distinct().checkpoint()
-        jumps = jumps.join(to, ["file", "next"]).select("file", "start", F.col("after").alias("next")).checkpoint()
+        reached = reached.union(ahead.join(links, ["file", "start"], "left_semi")).distinct().coalesce(tasks).checkpoint()
+        jumps = jumps.join(to, ["file", "next"]).select("file", "start", F.col("after").alias("next")).coalesce(tasks).checkpoint()
     return reached
 
 
