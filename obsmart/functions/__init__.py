@@ -1,14 +1,16 @@
 """Column expressions built from Spark's built-in functions."""
 
 from obsmart.functions.arrays import failed_codes, first_element_field, join_codes
-from obsmart.functions.json import json_documents, parse_payload, payload_json, payload_struct, split_documents
+from obsmart.functions.json import json_documents, landed_documents, parse_payload, payload_json, payload_struct, split_documents
 from obsmart.functions.text import (
     city_label,
     city_slug,
+    dash_if_null,
     fixed_decimal,
     is_hidden_file,
     landing_path,
     mask_query_parameter,
+    plain_decimal,
     search_key,
     search_key_accepted,
     search_rejection_reason,
@@ -28,6 +30,7 @@ from obsmart.functions.time import (
 __all__ = [
     "city_label",
     "city_slug",
+    "dash_if_null",
     "epoch_to_timestamp",
     "failed_codes",
     "first_element_field",
@@ -37,11 +40,13 @@ __all__ = [
     "iso_utc",
     "join_codes",
     "json_documents",
+    "landed_documents",
     "landing_path",
     "mask_query_parameter",
     "parse_payload",
     "payload_json",
     "payload_struct",
+    "plain_decimal",
     "search_key",
     "search_key_accepted",
     "search_rejection_reason",

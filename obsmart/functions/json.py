@@ -95,27 +95,37 @@ def _make_splitter(text_spec=None):
             return _json.dumps(value, ensure_ascii=True)
         return text
 
-    def split(body: str | None) -> list[str | None]:
+    def split(body: str | None) -> list[tuple[str, bool]]:
         try:
             return parts(body)
         except RecursionError:  # nested deeper than any payload
-            return [None]
+            return [broken(body)]
 
-    def parts(body: str | None) -> list[str | None]:
+    def broken(text: str) -> tuple[str, bool]:
+        return text.strip(" \t\r\n"), False
+
+    def parts(body: str | None) -> list[tuple[str, bool]]:
         if body is None or body.strip() == "":
             return []
         ok, value = load(body)
         if ok:
             if isinstance(value, list):
-                return [document(_json.dumps(e, ensure_ascii=True), e) for e in value]
-            return [document(body, value)]
+                return [(document(_json.dumps(e, ensure_ascii=True), e), True) for e in value]
+            return [(document(body, value), True)]
         lines = [line for line in body.split("\n") if line.strip() != ""]
         parsed = [load(line) for line in lines]
         if parsed and parsed[0][0]:
-            return [document(line, v) if good else None for line, (good, v) in zip(lines, parsed)]
-        return [None]
+            return [(document(line, v), True) if good else broken(line) for line, (good, v) in zip(lines, parsed)]
+        return [broken(body)]
+
+    return split
+
+
+_split = _make_splitter(text_fields(presets.RAW_SCHEMA))
+
 
-    split.__doc__ = """Split one landed file body into JSON document texts.
+def split_documents(body: str | None) -> list[str | None]:
+    """Split one landed file body into JSON document texts.
 
     A body that parses as one JSON value is one document, or one per element
     when that value is an array. Otherwise, when its first non-blank line
@@ -123,20 +133,27 @@ def _make_splitter(text_spec=None):
     unparsable document. Unparsable documents are returned as ``None`` so they
     still count, as does one nested too deeply to read; an empty or blank body yields no documents.
     """
-    return split
-
-
-split_documents = _make_splitter(text_fields(presets.RAW_SCHEMA))
+    return [text if valid else None for text, valid in _split(body)]
 
 
 def _make_documents_udf():
     split = _make_splitter(text_fields(presets.RAW_SCHEMA))
 
     def documents(bodies: pd.Series) -> pd.Series:
-        return bodies.map(split)
+        return bodies.map(lambda body: [{"text": text, "valid": valid} for text, valid in split(body)])
+
+    document = T.StructType([T.StructField("text", T.StringType()), T.StructField("valid", T.BooleanType())])
+    return F.pandas_udf(documents, T.ArrayType(document))
+
+
+landed_documents = _make_documents_udf()
+landed_documents.__doc__ = """The documents of each file body, in order, as ``text`` and whether it is ``valid`` JSON.
 
-    return F.pandas_udf(documents, T.ArrayType(T.StringType()))
+Splits as :func:`split_documents` does, in Arrow batches, but keeps the text of
+documents that do not parse, without the whitespace around it.
+"""
 
 
-json_documents = _make_documents_udf()
-json_documents.__doc__ = "Arrow-batched :func:`split_documents` over a column of file bodies."
+def json_documents(bodies: Column | str) -> Column:
+    """:func:`split_documents` over a column of file bodies."""
+    return F.transform(landed_documents(bodies), lambda d: F.when(d["valid"], d["text"]))

@@ -96,6 +96,16 @@ def fixed_decimal(value: Column | str, digits: int, missing: str = "-") -> Colum
     return F.coalesce(rounded.cast("string"), F.lit(missing))
 
 
+def plain_decimal(value: Column | str, missing: str = "-") -> Column:
+    """A number in its shortest decimal form, unrounded and without an exponent: 12.0 is ``12``.
+
+    Digits beyond the 18th decimal are cut; NULL, NaN and numbers of over 38 digits give ``missing``.
+    """
+    v = _col(value)
+    exact = F.regexp_replace(v.try_cast("decimal(38,18)").cast("string"), "\\.?0+$", "")
+    return F.coalesce(exact, v.try_cast("decimal(38,0)").cast("string"), F.lit(missing))
+
+
 def dash_if_null(value: Column | str, missing: str = "-") -> Column:
     """The value as text, or ``missing`` when it is NULL."""
     return F.coalesce(_col(value).cast("string"), F.lit(missing))

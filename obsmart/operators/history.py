@@ -119,19 +119,53 @@ def coordinate_drift(readings: DataFrame) -> DataFrame:
     """Per city: how far its reported coordinates move across readings.
 
     Readings with both coordinates count; spans are maximum minus minimum and
-    the standard deviations are over readings. A large span points at a station
-    move or a shared name, a small one at provider jitter.
+    the standard deviations are over readings. Longitudes that are closer
+    together across the 180th meridian are measured there. A large span points
+    at a station move or a shared name, a small one at provider jitter.
     """
     located = readings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    per_city = located.groupBy("city_id").agg(
+    east = F.when(F.col("longitude") < 0, F.col("longitude") + 360).otherwise(F.col("longitude"))
+    per_city = located.withColumn("_east", east).groupBy("city_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("latitude", "longitude").alias("positions"),
         (F.max("latitude") - F.min("latitude")).alias("lat_span"),
-        (F.max("longitude") - F.min("longitude")).alias("lon_span"),
+        (F.max("longitude") - F.min("longitude")).alias("_span"),
+        (F.max("_east") - F.min("_east")).alias("_east_span"),
         F.stddev_samp("latitude").alias("lat_stddev"),
-        F.stddev_samp("longitude").alias("lon_stddev"),
+        F.stddev_samp("longitude").alias("_stddev"),
+        F.stddev_samp("_east").alias("_east_stddev"),
     )
-    return per_city
+    across = (F.col("_span") > 180) & (F.col("_east_span") < F.col("_span"))
+    return per_city.select(
+        "city_id",
+        "readings",
+        "positions",
+        "lat_span",
+        F.when(across, F.col("_east_span")).otherwise(F.col("_span")).alias("lon_span"),
+        "lat_stddev",
+        F.when(across, F.col("_east_stddev")).otherwise(F.col("_stddev")).alias("lon_stddev"),
+    )
+
+
+def collection_gaps(readings: DataFrame, max_gap_hours: float = 24) -> DataFrame:
+    """Per city: consecutive readings more than ``max_gap_hours`` apart, with the hours between.
+
+    Time is cut into slots of that length. Two readings in one slot are never a
+    gap apart, so each slot is first reduced to its earliest and latest reading,
+    and only those meet their neighbours: a city costs one row per slot, however
+    many readings it has.
+    """
+    if not max_gap_hours > 0:
+        raise ValueError("max_gap_hours must be above 0")
+    micros = int(max_gap_hours * 3_600_000_000)
+    at = F.unix_micros("reading_timestamp")
+    slots = readings.groupBy("city_id", (at - F.pmod(at, F.lit(micros))).alias("_slot")).agg(
+        F.min("reading_timestamp").alias("gap_end"), F.max("reading_timestamp").alias("_last")
+    )
+    before = F.lag("_last").over(Window.partitionBy("city_id").orderBy("_slot"))
+    hours = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(3_600_000_000.0)
+    gaps = slots.withColumn("gap_start", before).withColumn("gap_hours", hours)
+    return gaps.where(F.col("gap_hours") > max_gap_hours).select("city_id", "gap_start", "gap_end", "gap_hours")
 
 
 def hourly_temperature_profile(readings: DataFrame) -> DataFrame:

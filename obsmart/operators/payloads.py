@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obsmart import presets
 from obsmart.functions import (
     epoch_to_timestamp,
+    join_codes,
     landing_path,
     payload_json,
     utc_date,
@@ -41,6 +42,29 @@ def conflicting_duplicates(readings: DataFrame) -> DataFrame:
     return per_key.where(F.col("versions") >= 2)
 
 
+def recoverable_rejects(payloads: DataFrame) -> DataFrame:
+    """Keys whose first copy breaks a rule while a later one does not: the first good copy, whole.
+
+    ``rejected_seq`` and ``validation_errors`` describe the bad first copy. One
+    aggregation keeps two copies per key and task before the shuffle.
+    """
+    copies = validate_rows(flatten_readings(payloads)).where(
+        F.col("city_id").isNotNull() & F.col("reading_timestamp").isNotNull()
+    )
+    per_key = copies.groupBy(*presets.NATURAL_KEY).agg(
+        F.min(F.struct("ingest_seq", "validation_errors")).alias("_first"),
+        F.min(F.when(F.col("is_valid"), F.struct("ingest_seq", *VERSION_COLUMNS))).alias("_good"),
+    )
+    recovered = per_key.where((F.size("_first.validation_errors") > 0) & F.col("_good").isNotNull())
+    reading = [c if c in presets.NATURAL_KEY else f"_good.{c}" for c in presets.READING_COLUMNS]
+    return recovered.select(
+        "_good.ingest_seq",
+        F.col("_first.ingest_seq").alias("rejected_seq"),
+        join_codes("_first.validation_errors").alias("validation_errors"),
+        *reading,
+    )
+
+
 def dedupe_loss_by_city(payloads: DataFrame) -> DataFrame:
     """Per city id (NULL one group): payloads, distinct reading times and the difference."""
     keyed = payloads.select(F.col("id").alias("city_id"), epoch_to_timestamp("dt").alias("reading_timestamp"))

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from obsmart import presets
 from obsmart.functions import (
+    dash_if_null,
     epoch_to_timestamp,
     first_element_field,
+    fixed_decimal,
+    format_utc,
     iso_utc,
+    plain_decimal,
     search_key,
     search_key_accepted,
     search_rejection_reason,
@@ -116,6 +120,42 @@ def enrich_with_history(searches: DataFrame, history: DataFrame, live: str = "li
     )
 
 
+def search_cards(searches: DataFrame, history: DataFrame, live: str = "live") -> DataFrame:
+    """Each live answer as the display texts of a result card, with the city's stored history.
+
+    ``history`` is as for :func:`enrich_with_history`. A missing value shows as
+    ``-``; the country is left out of the title when it is NULL or empty.
+    """
+    second = "yyyy-MM-dd HH:mm:ss"
+    answered = searches.where(F.col(live).isNotNull()).select("request_id", *live_columns(live))
+    country = F.when(F.col("country") != "", F.concat(F.lit(", "), "country"))
+    past = F.transform(
+        "history",
+        lambda r: F.struct(
+            dash_if_null(format_utc(r["reading_timestamp"], second)).alias("time"),
+            fixed_decimal(r["temp_celsius"], 1).alias("temp"),
+            dash_if_null(r["humidity_pct"]).alias("humidity"),
+            dash_if_null(r["weather_description"]).alias("description"),
+        ),
+    )
+    none = F.array().cast("array<struct<time:string,temp:string,humidity:string,description:string>>")
+    return answered.join(history, F.lower("city_name") == history["name_key"], "left").select(
+        "request_id",
+        F.concat(dash_if_null("city_name"), F.coalesce(country, F.lit(""))).alias("title"),
+        F.concat(
+            F.lit("("), fixed_decimal("latitude", 2), F.lit(", "), fixed_decimal("longitude", 2), F.lit(")")
+        ).alias("coordinates"),
+        plain_decimal("temp_celsius").alias("temp"),
+        fixed_decimal("feels_like_celsius", 1).alias("feels_like"),
+        dash_if_null("humidity_pct").alias("humidity"),
+        dash_if_null("pressure_hpa").alias("pressure"),
+        fixed_decimal("wind_speed_m_s", 1).alias("wind"),
+        F.coalesce("weather_description", "weather_condition", F.lit("-")).alias("conditions"),
+        dash_if_null(format_utc("observed_at", second)).alias("observed"),
+        F.coalesce(past, none).alias("history"),
+    )
+
+
 def search_miss_report(searches: DataFrame, text: str = "query_text") -> DataFrame:
     """Accepted searches the provider did not answer, by lower-cased key and status."""
     accepted = searches.where(search_key_accepted(text) & ~F.col("live_status").eqNullSafe(200))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsmart import presets
-from obsmart.functions import fixed_decimal, iso_utc
-from obsmart.functions.text import city_label
+from obsmart.functions import city_label, dash_if_null, fixed_decimal, format_utc, iso_utc
 from obsmart.operators.numbering import number_rows
 from obsmart.operators.star import current_attributes, star_join
+from obsmart.session import checkpoint_root
 
 
 def check_limit(limit: int, bounds: tuple[int, int, int], what: str = "limit") -> int:
@@ -73,6 +73,26 @@ def report_labels(metrics: DataFrame) -> DataFrame:
     )
 
 
+def reading_labels(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Display texts for every reading: UTC times, current city label, fixed decimals, conditions."""
+    def time(pattern: str) -> Column:
+        return dash_if_null(format_utc("reading_timestamp", pattern))
+
+    return star_join(fact, dimension).select(
+        "city_id",
+        "reading_timestamp",
+        time("yyyy-MM-dd HH:mm:ss").alias("time_label"),
+        time("yyyy-MM-dd HH:mm").alias("axis_label"),
+        city_label("city_name", "country").alias("city_label"),
+        fixed_decimal("temp_celsius", 1).alias("temp_label"),
+        fixed_decimal("feels_like_celsius", 1).alias("feels_like_label"),
+        dash_if_null("humidity_pct").alias("humidity_label"),
+        dash_if_null("pressure_hpa").alias("pressure_label"),
+        fixed_decimal("wind_speed_m_s", 1).alias("wind_label"),
+        F.coalesce("weather_description", "weather_condition", F.lit("-")).alias("condition_label"),
+    )
+
+
 _MEASURES = [
     "temp_celsius",
     "feels_like_celsius",
@@ -181,19 +201,23 @@ def history_lists(history: DataFrame) -> DataFrame:
     )
 
 
-def oldest_readings(fact: DataFrame, dimension: DataFrame, limit: int) -> DataFrame:
+def oldest_readings(fact: DataFrame, dimension: DataFrame, limit: int, newest: bool = False) -> DataFrame:
     """The first ``limit`` readings by time, then current name (NULLs last), then id.
 
-    The order needs the name, but only rows at or before the ``limit``-th
-    smallest time can qualify: that time comes from a top-k over the time column
-    alone, and just the rows up to it are joined to the dimension.
+    With ``newest`` the latest times come first. The order needs the name, but
+    only rows up to the ``limit``-th time can qualify: that time comes from a
+    top-k over the time column alone, and just those rows are joined to the
+    dimension.
     """
-    cutoff = fact.select("reading_timestamp").orderBy("reading_timestamp").limit(limit).agg(
-        F.max("reading_timestamp")
-    )
-    candidates = fact.where(F.col("reading_timestamp") <= cutoff.scalar())
+    time = F.col("reading_timestamp")
+    by_time = time.desc() if newest else time.asc()
+    top = fact.select(time).orderBy(by_time).limit(limit)
+    if newest:
+        candidates = fact.where(time >= top.agg(F.min(time)).scalar())
+    else:
+        candidates = fact.where(time <= top.agg(F.max(time)).scalar())
     named = star_join(candidates, dimension, attributes=("city_name", "country"))
-    order = [F.col("reading_timestamp").asc(), F.col("city_name").asc_nulls_last(), F.col("city_id").asc()]
+    order = [by_time, F.col("city_name").asc_nulls_last(), F.col("city_id").asc()]
     return _positions(named.orderBy(*order).limit(limit), order)
 
 
@@ -244,10 +268,12 @@ def nest_series(rows: DataFrame) -> DataFrame:
     )
 
 
-def serve_timeseries(fact: DataFrame, dimension: DataFrame, limit: int = presets.TIMESERIES_LIMIT[0]) -> DataFrame:
-    """Per-city temperature series over the oldest ``limit`` readings."""
+def serve_timeseries(
+    fact: DataFrame, dimension: DataFrame, limit: int = presets.TIMESERIES_LIMIT[0], newest: bool = False
+) -> DataFrame:
+    """Per-city temperature series over the oldest ``limit`` readings, or the newest."""
     check_limit(limit, presets.TIMESERIES_LIMIT)
-    return nest_series(oldest_readings(fact, dimension, limit))
+    return nest_series(oldest_readings(fact, dimension, limit, newest))
 
 
 def time_axis(fact: DataFrame) -> DataFrame:
@@ -268,6 +294,8 @@ def trend_grid(fact: DataFrame, dimension: DataFrame, limit: int = presets.TIMES
     """
     check_limit(limit, presets.TIMESERIES_LIMIT)
     rows = oldest_readings(fact, dimension, limit).select("city_id", "city_name", "reading_timestamp", "temp_celsius")
+    checkpoint_root(fact.sparkSession)
+    rows = rows.checkpoint()  # read three times below
     axis = rows.agg(F.array_sort(F.collect_set("reading_timestamp"))).scalar()
     parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cities = rows.select("city_id", "city_name").distinct().repartition(max(1, parts), "city_id")

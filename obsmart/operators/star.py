@@ -61,8 +61,9 @@ def star_join(fact: DataFrame, dimension: DataFrame, attributes: Sequence[str] =
     """Inner many-to-one join of readings to their city's current attributes.
 
     Spark picks the strategy: with adaptive execution a small dimension is
-    broadcast after its size is measured, otherwise both sides are shuffled and
-    a hot city is split by the skew-join handling.
+    broadcast after its size is measured, otherwise both sides are shuffled. A
+    hot city is then split only if the dimension is a stored table, not a fresh
+    aggregation (see :func:`obsmart.sources.sinks.stored`).
     """
     dim = dimension.select("city_id", *attributes)
     return fact.drop(*attributes).join(dim, "city_id", "inner")

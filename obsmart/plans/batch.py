@@ -27,9 +27,9 @@ from obsmart.operators.quality import (
 )
 from obsmart.operators.serving import star_sample
 from obsmart.operators.star import build_dimension, build_fact, city_metrics, table_row_counts, with_reading_date
-from obsmart.sources.clean import read_clean, require_rows
+from obsmart.sources.clean import MissingSourceError, read_clean, require_rows
 from obsmart.sources.raw import read_raw_files
-from obsmart.sources.sinks import append_quarantine, publish_table, write_clean
+from obsmart.sources.sinks import append_new, append_quarantine, publish_table, write_clean
 
 
 def validated_payloads(payloads: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
@@ -149,6 +149,37 @@ def load_star_from_path(spark: SparkSession, clean_path: str, root: str, partiti
     return load_star(read_clean(spark, clean_path), root, partitions)
 
 
+def extend(
+    history: DataFrame,
+    validated: DataFrame,
+    root: str,
+    threshold: float = presets.DEFAULT_ERROR_RATE_THRESHOLD,
+    processed_at: _dt.datetime | None = None,
+    lineage: Sequence[str] = (),
+) -> DataFrame:
+    """Add new readings to the clean dataset under ``root`` and rebuild the star schema from all.
+
+    ``history`` starts the dataset where there is none yet. A stored reading
+    always wins over a new one with its key, so loading the same input again
+    changes nothing. The gate is applied to the new input before any write.
+    """
+    spark = validated.sparkSession
+    clean = f"{root}/clean"
+    stamped = stamp_processed_at(validated, processed_at).persist()
+    try:
+        enforce_gate(quality_audit(stamped).first().asDict(), threshold)
+        try:
+            read_clean(spark, clean)
+        except MissingSourceError:
+            write_clean(history.select(*presets.CLEAN_COLUMNS), clean)
+        append_new(route_valid(stamped), clean, presets.NATURAL_KEY)
+        append_quarantine(route_quarantine(stamped, list(lineage) + presets.QUARANTINE_COLUMNS), f"{root}/quarantine")
+    finally:
+        stamped.unpersist()
+    load_star_from_path(spark, clean, f"{root}/warehouse")
+    return read_clean(spark, clean)
+
+
 def refresh(
     spark: SparkSession,
     payloads: DataFrame,

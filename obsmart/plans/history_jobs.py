@@ -16,6 +16,7 @@ from obsmart.plans.batch import load_star
 from obsmart.session import new_run_dir
 from obsmart.sources.clean import profile_source as _profile
 from obsmart.sources.clean import MissingSourceError, read_clean
+from obsmart.sources.sinks import stored
 from obsmart.sources.tables import read_table, table_path
 
 HISTORY = "reading_history"
@@ -30,28 +31,33 @@ def _fact_and_dim(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return readings, St.current_attributes(readings)
 
 
+def _fact_and_stored_dim(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """As above with the dimension stored, so that a join of all readings can split a hot city."""
+    fact, dim = _fact_and_dim(spark, data_dir)
+    return fact, stored(dim, new_run_dir(spark, job) + "/dim_cities")
+
+
 def latest_city_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's name, country and coordinates, taken together from its newest reading."""
     return St.latest_per_key(_readings(spark, data_dir))
 
 
-def build_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored city dimension and return it."""
-    path = new_run_dir(spark, "build_dimension") + "/dim_cities"
-    St.build_dimension(_readings(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def build_dimension(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the city dimension stored under ``root`` (a fresh folder by default) and return it."""
+    root = root or new_run_dir(spark, "build_dimension")
+    return stored(St.build_dimension(_readings(spark, data_dir)), f"{root}/dim_cities")
 
 
-def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star schema from the clean readings; returns the published fact."""
+def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the star schema under ``root`` (a fresh folder by default); returns the published fact."""
     clean = read_clean(spark, table_path(data_dir, HISTORY))
-    star = load_star(clean, new_run_dir(spark, "build_star_schema"))
+    star = load_star(clean, root or new_run_dir(spark, "build_star_schema"))
     return star.fact
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its city's current name and country; one row per reading."""
-    fact, dim = _fact_and_dim(spark, data_dir)
+    fact, dim = _fact_and_stored_dim(spark, data_dir, "star_join")
     return St.star_join(fact, dim).select(
         "city_id",
         "reading_timestamp",
@@ -73,9 +79,11 @@ def check_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acceptance check: clean, fact and joined row counts agree."""
+    """Acceptance check: row counts of the readings, of the fact stored from them, and of its join agree."""
     readings = _readings(spark, data_dir)
-    return St.check_row_conservation(readings, readings.select(*presets.FACT_COLUMNS), St.latest_per_key(readings))
+    root = new_run_dir(spark, "check_row_conservation")
+    fact = stored(St.build_fact(readings), f"{root}/fact_weather_readings")
+    return St.check_row_conservation(readings, fact, stored(St.build_dimension(readings), f"{root}/dim_cities"))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +112,11 @@ def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.report_labels(St.city_metrics(_readings(spark, data_dir)))
 
 
+def reading_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display texts for every reading."""
+    return S.reading_labels(*_fact_and_stored_dim(spark, data_dir, "reading_labels"))
+
+
 def recent_readings(spark: SparkSession, data_dir: str, limit: int = presets.RECENT_READINGS_LIMIT[0]) -> DataFrame:
     """Newest readings over all cities with current names (default 25)."""
     return S.recent_readings(*_fact_and_dim(spark, data_dir), limit=limit)
@@ -129,6 +142,11 @@ def serve_timeseries(spark: SparkSession, data_dir: str, limit: int = presets.TI
     return S.serve_timeseries(*_fact_and_dim(spark, data_dir), limit=limit)
 
 
+def latest_timeseries(spark: SparkSession, data_dir: str, limit: int = presets.TIMESERIES_LIMIT[0]) -> DataFrame:
+    """The newest readings nested as one ordered point list per city, so that the chart keeps advancing."""
+    return S.serve_timeseries(*_fact_and_dim(spark, data_dir), limit=limit, newest=True)
+
+
 def trend_grid(spark: SparkSession, data_dir: str, limit: int = presets.TIMESERIES_LIMIT[0]) -> DataFrame:
     """Every city of the oldest readings on their shared time axis, NULL where it has none."""
     return S.trend_grid(*_fact_and_dim(spark, data_dir), limit=limit)
@@ -198,6 +216,11 @@ def late_loads_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.late_loads_by_city(_readings(spark, data_dir))
 
 
+def collection_gaps(spark: SparkSession, data_dir: str, max_gap_hours: float = 24) -> DataFrame:
+    """Stretches of more than a day without a reading of a city, which a backfill would fetch."""
+    return H.collection_gaps(_readings(spark, data_dir), max_gap_hours)
+
+
 def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: how far its reported coordinates move across readings."""
     return H.coordinate_drift(_readings(spark, data_dir))
@@ -379,12 +402,54 @@ GROUP BY city_name, country HAVING count(*) >= 2
 """
 
 COORDINATE_DRIFT_SQL = """
-SELECT city_id, count(*) AS readings, count(DISTINCT (latitude, longitude)) AS positions,
-       max(latitude) - min(latitude) AS lat_span, max(longitude) - min(longitude) AS lon_span,
-       stddev_samp(latitude) AS lat_stddev, stddev_samp(longitude) AS lon_stddev
-FROM reading_history
-WHERE latitude IS NOT NULL AND longitude IS NOT NULL
-GROUP BY city_id
+WITH c AS (
+  SELECT city_id, count(*) AS readings, count(DISTINCT (latitude, longitude)) AS positions,
+         max(latitude) - min(latitude) AS lat_span, max(longitude) - min(longitude) AS span,
+         max(east) - min(east) AS east_span, stddev_samp(latitude) AS lat_stddev,
+         stddev_samp(longitude) AS dev, stddev_samp(east) AS east_dev
+  FROM (SELECT *, CASE WHEN longitude < 0 THEN longitude + 360 ELSE longitude END AS east FROM reading_history)
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY city_id)
+SELECT city_id, readings, positions, lat_span,
+       CASE WHEN span > 180 AND east_span < span THEN east_span ELSE span END AS lon_span, lat_stddev,
+       CASE WHEN span > 180 AND east_span < span THEN east_dev ELSE dev END AS lon_stddev
+FROM c
+"""
+
+COLLECTION_GAPS_SQL = """
+WITH g AS (
+  SELECT city_id, lag(reading_timestamp) OVER (PARTITION BY city_id ORDER BY reading_timestamp) AS gap_start,
+         reading_timestamp AS gap_end
+  FROM reading_history)
+SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
+FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 24 * 3600000000
+"""
+
+READING_LABELS_SQL = f"""
+SELECT r.city_id, r.reading_timestamp,
+       strftime(r.reading_timestamp AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS time_label,
+       strftime(r.reading_timestamp AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS axis_label,
+       coalesce(d.city_name, '-') || ' (' || coalesce(d.country, '-') || ')' AS city_label,
+       coalesce(r.temp_celsius::VARCHAR::DECIMAL(18,1)::VARCHAR, '-') AS temp_label,
+       coalesce(r.feels_like_celsius::VARCHAR::DECIMAL(18,1)::VARCHAR, '-') AS feels_like_label,
+       coalesce(r.humidity_pct::VARCHAR, '-') AS humidity_label,
+       coalesce(r.pressure_hpa::VARCHAR, '-') AS pressure_label,
+       coalesce(r.wind_speed_m_s::VARCHAR::DECIMAL(18,1)::VARCHAR, '-') AS wind_label,
+       coalesce(r.weather_description, r.weather_condition, '-') AS condition_label
+FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)
+"""
+
+LATEST_TIMESERIES_SQL = f"""
+WITH t AS (
+  SELECT r.*, d.city_name AS current_name
+  FROM reading_history r JOIN ({CURRENT_CITY_ATTRIBUTES_SQL}) d USING (city_id)
+  ORDER BY r.reading_timestamp DESC, d.city_name NULLS LAST, r.city_id
+  LIMIT 2000)
+SELECT row_number() OVER (ORDER BY min(reading_timestamp), current_name NULLS LAST, city_id)::INT AS series_order,
+       city_id, current_name AS city_name,
+       list({{'ts': reading_timestamp, 'temp_celsius': temp_celsius, 'feels_like_celsius': feels_like_celsius,
+             'humidity_pct': humidity_pct}} ORDER BY reading_timestamp) AS points
+FROM t GROUP BY city_id, current_name
 """
 
 HOURLY_TEMPERATURE_PROFILE_SQL = """

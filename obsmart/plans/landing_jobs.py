@@ -28,14 +28,31 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.file_inventory(_landing(spark, data_dir))
 
 
+def unparsable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every landed document that is not valid JSON."""
+    return R.unparsable_documents(_landing(spark, data_dir))
+
+
+def archive_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Pack landed files into the archive under ``root``; per fetch date, what it holds.
+
+    Only files not archived there yet are opened; ``root`` is a fresh folder by default.
+    """
+    root = root or new_run_dir(spark, "archive_landing")
+    return R.archive_report(R.archive_landing(_landing(spark, data_dir), f"{root}/archive"))
+
+
 def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files whose content repeats an earlier file."""
     return R.replayed_files(_landing(spark, data_dir))
 
 
-def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed files to clean readings and quarantine; returns the clean rows written."""
-    root = new_run_dir(spark, "ingest_landing_files")
+def ingest_landing_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Landed files to clean readings and quarantine; returns the clean rows written.
+
+    They replace those under ``root``, a fresh folder by default; rejects are added to the ones there.
+    """
+    root = root or new_run_dir(spark, "ingest_landing_files")
     run = run_transform(
         validated_landing_files(_landing(spark, data_dir)),
         f"{root}/clean",

@@ -13,10 +13,11 @@ from obsmart.operators import payloads as P
 from obsmart.operators.prepare import dedupe_readings as _dedupe
 from obsmart.operators.prepare import flatten_readings as _flatten
 from obsmart.operators.quality import gate_verdict, quality_audit as _audit, reason_counts, route_quarantine, stamp_processed_at
-from obsmart.plans.batch import refresh, run_transform, validated_payloads
+from obsmart.functions import utc_date
+from obsmart.plans.batch import extend, refresh, run_transform, validated_payloads
 from obsmart.session import job_dir, new_run_dir
 from obsmart.sources.clean import read_clean
-from obsmart.sources.sinks import append_quarantine
+from obsmart.sources.sinks import append_new, append_quarantine, stored
 from obsmart.sources.tables import read_table, table_path
 
 PAYLOADS = "weather_payloads"
@@ -78,9 +79,12 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
-def transform_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch transform stage; returns the clean readings it wrote."""
-    root = new_run_dir(spark, "transform_validate")
+def transform_validate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The batch transform stage; returns the clean readings it wrote.
+
+    They replace those under ``root``, a fresh folder by default; rejects are added to the ones there.
+    """
+    root = root or new_run_dir(spark, "transform_validate")
     run = run_transform(
         validated_payloads(_payloads(spark, data_dir)),
         f"{root}/clean",
@@ -90,9 +94,46 @@ def transform_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean(spark, run.clean_path).select(*presets.CLEAN_COLUMNS)
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh from payloads to the star schema; row counts per published table."""
-    return refresh(spark, _payloads(spark, data_dir), new_run_dir(spark, "refresh_warehouse"))
+def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Full refresh from payloads to the star schema under ``root``; row counts per published table."""
+    return refresh(spark, _payloads(spark, data_dir), root or new_run_dir(spark, "refresh_warehouse"))
+
+
+def extend_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add new payloads to the stored readings under ``root`` and rebuild the warehouse; returns all readings.
+
+    Without stored readings there, ``reading_history`` starts them.
+    """
+    history = read_table(spark, data_dir, "reading_history")
+    root = root or new_run_dir(spark, "extend_history")
+    return extend(history, validated_payloads(_payloads(spark, data_dir)), root, lineage=("ingest_seq",))
+
+
+def recover_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Readings rejected for a bad first copy and fetched correctly later.
+
+    They are added to the clean readings under ``root``, where :func:`transform_validate`
+    with the same ``root`` puts the others; the quarantine is left as it is.
+    """
+    recovered = stored(P.recoverable_rejects(_payloads(spark, data_dir)), new_run_dir(spark, "recover_rejects"))
+    root = root or new_run_dir(spark, "recover_rejects")
+    append_new(stamp_processed_at(recovered).select(*presets.CLEAN_COLUMNS), f"{root}/clean", presets.NATURAL_KEY)
+    return recovered
+
+
+def quarantine_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per rejected key: the daily run that first stored it, and its failed codes.
+
+    Each UTC fetch date is one run, and the first arrival of a key decides for
+    all runs. All runs are worked out in one pass, and the rejects not stored
+    yet are added to the store under ``root``.
+    """
+    root = root or new_run_dir(spark, "quarantine_history")
+    dated = _payloads(spark, data_dir).withColumn("first_run_date", utc_date("fetched_at"))
+    validated = stamp_processed_at(validated_payloads(dated, order=("first_run_date", "ingest_seq")))
+    rejects = route_quarantine(validated, ["ingest_seq", "first_run_date"] + presets.QUARANTINE_COLUMNS)
+    store = append_new(rejects, f"{root}/quarantine_by_date", presets.NATURAL_KEY)
+    return store.select("ingest_seq", "city_id", "reading_timestamp", "first_run_date", "validation_errors")
 
 
 def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +171,6 @@ def payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.payload_documents(_payloads(spark, data_dir))
 
 
-
-
 # Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # payload jobs return; tests compare the jobs with it.
 
@@ -270,3 +309,41 @@ SELECT ingest_seq,
        || strftime(fetched_at AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') || '.json' AS landing_path
 FROM weather_payloads
 """
+
+RECOVERED_REJECTS_SQL = f"""
+WITH f AS ({FLATTENED_PAYLOADS_SQL}),
+v AS (SELECT *, {FAILED_RULES_SQL} AS errors FROM f WHERE city_id IS NOT NULL AND reading_timestamp IS NOT NULL),
+bad AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city_id, reading_timestamp ORDER BY ingest_seq) AS rn FROM v)
+  WHERE rn = 1 AND len(errors) > 0),
+good AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city_id, reading_timestamp ORDER BY ingest_seq) AS rn
+                 FROM v WHERE len(errors) = 0)
+  WHERE rn = 1)
+SELECT good.ingest_seq, bad.ingest_seq AS rejected_seq, array_to_string(bad.errors, ', ') AS validation_errors,
+       good.* EXCLUDE (ingest_seq, errors, rn)
+FROM good JOIN bad USING (city_id, reading_timestamp)
+"""
+
+QUARANTINE_HISTORY_SQL = f"""
+WITH f AS ({FLATTENED_PAYLOADS_SQL}),
+d AS (SELECT f.*, (p.fetched_at AT TIME ZONE 'UTC')::DATE AS first_run_date
+      FROM f JOIN weather_payloads p USING (ingest_seq)),
+r AS (SELECT *, row_number() OVER (PARTITION BY city_id, reading_timestamp ORDER BY first_run_date, ingest_seq) AS rn FROM d),
+v AS (SELECT *, {FAILED_RULES_SQL} AS errors FROM r WHERE rn = 1)
+SELECT ingest_seq, city_id, reading_timestamp, first_run_date, array_to_string(errors, ', ') AS validation_errors
+FROM v WHERE len(errors) > 0
+"""
+
+EXTENDED_HISTORY_SQL = f"""
+SELECT * EXCLUDE (processed_at) FROM reading_history
+UNION ALL
+SELECT * EXCLUDE (ingest_seq, copies, validation_errors) FROM (
+  SELECT ingest_seq, copies, city_id, city_name, country, latitude, longitude, reading_timestamp, temp_celsius,
+         feels_like_celsius, humidity_pct, pressure_hpa, wind_speed_m_s, weather_condition, weather_description,
+         validation_errors
+  FROM ({VALIDATED_READINGS_SQL})) v
+WHERE len(validation_errors) = 0
+  AND NOT EXISTS (SELECT 1 FROM reading_history h
+                  WHERE h.city_id = v.city_id AND h.reading_timestamp = v.reading_timestamp)
+"""

@@ -8,6 +8,8 @@ from obsmart import presets
 from obsmart.operators import search as Q
 from obsmart.operators import serving as S
 from obsmart.operators import star as St
+from obsmart.session import new_run_dir
+from obsmart.sources.sinks import stored
 from obsmart.sources.tables import read_table
 
 SEARCHES = "search_requests"
@@ -19,6 +21,11 @@ def history_index(readings: DataFrame, limit: int = presets.HISTORY_LIMIT) -> Da
     return S.history_lists(S.city_history_by_name(readings, St.current_attributes(readings), limit))
 
 
+def stored_history_index(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """:func:`history_index` as a table under ``root``, so that joins can split a name searched very often."""
+    return stored(history_index(read_table(spark, data_dir, HISTORY)), f"{root}/history_index")
+
+
 def normalize_search_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search: typed length, acceptance, trimmed key and rejection reason."""
     return Q.normalize_search_key(read_table(spark, data_dir, SEARCHES))
@@ -32,7 +39,13 @@ def shape_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted searches with live conditions and the newest stored readings of that name."""
     searches = read_table(spark, data_dir, SEARCHES)
-    return Q.enrich_with_history(searches, history_index(read_table(spark, data_dir, HISTORY)))
+    return Q.enrich_with_history(searches, stored_history_index(spark, data_dir, new_run_dir(spark, "search_enrich")))
+
+
+def search_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answered search as the texts of its result card."""
+    searches = read_table(spark, data_dir, SEARCHES)
+    return Q.search_cards(searches, stored_history_index(spark, data_dir, new_run_dir(spark, "search_card")))
 
 
 def search_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from obsmart import presets
 from obsmart.operators.prepare import flatten_readings
-from obsmart.plans.search_jobs import history_index
+from obsmart.plans.search_jobs import stored_history_index
 from obsmart.session import new_run_dir
-from obsmart.sources.tables import read_table
 from obsmart.streaming.health import fetch_health_stream, search_enrich_stream
 from obsmart.streaming.ingest import (
     audit_payload_stream,
@@ -72,7 +71,6 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_search_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches streamed against a history index stored once before the stream starts."""
     root = new_run_dir(spark, "stream_search_enrich")
-    index_path = f"{root}/history_index"
-    history_index(read_table(spark, data_dir, "reading_history"), presets.HISTORY_LIMIT).write.parquet(index_path)
-    out = search_enrich_stream(stream_table(spark, data_dir, "search_requests"), spark.read.parquet(index_path), root)
+    index = stored_history_index(spark, data_dir, root)
+    out = search_enrich_stream(stream_table(spark, data_dir, "search_requests"), index, root)
     return spark.read.parquet(out)

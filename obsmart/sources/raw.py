@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart import presets
-from obsmart.functions import is_hidden_file, json_documents, parse_payload, utc_date
+from obsmart.functions import is_hidden_file, json_documents, landed_documents, parse_payload, utc_date
+from obsmart.sources.sinks import append_new
 
 
 def split_bodies(files: DataFrame, body: str = "body") -> DataFrame:
@@ -68,6 +69,53 @@ def file_inventory(landing: DataFrame, path: str = "landing_path") -> DataFrame:
     )
 
 
+def unparsable_documents(landing: DataFrame, path: str = "landing_path") -> DataFrame:
+    """The text of every landed document that is not valid JSON, and its position in the file.
+
+    ``doc_index`` counts all documents of the file from 0; hidden files are skipped.
+    """
+    files = landing.where(~is_hidden_file(path)).select("file_id", path, landed_documents("body").alias("_docs"))
+    docs = files.select("file_id", path, F.posexplode("_docs").alias("doc_index", "_d"))
+    return docs.where(~F.col("_d.valid")).select(
+        "file_id", F.col("doc_index").cast("int"), path, F.col("_d.text").alias("document_text")
+    )
+
+
+def archive_landing(landing: DataFrame, archive: str, path: str = "landing_path") -> DataFrame:
+    """Append the documents of files not archived yet to ``archive``; returns the whole archive.
+
+    One row per document: ``file_id``, ``landing_path``, ``doc_index``, ``text``
+    and whether it is ``valid`` JSON, stored by the file's UTC ``fetch_date``. A
+    file without documents has one row with a NULL ``doc_index``. A file's rows
+    are written by one task, so a run cut short leaves whole files behind and
+    the next one adds the rest.
+    """
+    def pack(files: DataFrame) -> DataFrame:
+        # few dates per task, so that the archive has few files; a busy date still spreads over tasks
+        dated = files.withColumn("fetch_date", utc_date("fetched_at")).repartitionByRange("fetch_date", "file_id")
+        split = dated.select("file_id", path, "fetch_date", landed_documents("body").alias("_docs"))
+        docs = split.select("file_id", path, "fetch_date", F.posexplode_outer("_docs").alias("doc_index", "_d"))
+        return docs.select("file_id", path, F.col("doc_index").cast("int"), "_d.text", "_d.valid", "fetch_date")
+
+    return append_new(landing.where(~is_hidden_file(path)), archive, ["file_id"], pack, ["fetch_date"])
+
+
+def archived_documents(archive: DataFrame) -> DataFrame:
+    """The raw payload rows of an archive, as :func:`read_raw_files` gives for its files."""
+    docs = archive.where(F.col("doc_index").isNotNull())
+    parsed = docs.select("file_id", "doc_index", parse_payload(F.when(F.col("valid"), F.col("text"))).alias("_p"))
+    return parsed.select("file_id", "doc_index", *[F.col(f"_p.{n}").alias(n) for n in presets.RAW_FIELDS])
+
+
+def archive_report(archive: DataFrame) -> DataFrame:
+    """Per fetch date of an archive: files, their documents, and those that are not valid JSON."""
+    return archive.groupBy("fetch_date").agg(
+        F.count_if(F.coalesce(F.col("doc_index"), F.lit(0)) == 0).alias("files"),
+        F.count("doc_index").alias("documents"),
+        F.count_if(~F.col("valid")).alias("unparsable"),
+    )
+
+
 def replayed_files(landing: DataFrame) -> DataFrame:
     """Files whose body repeats that of a file with a lower ``file_id``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,33 @@ def append_quarantine(
         fresh.unpersist()
 
 
+def append_new(
+    rows: DataFrame,
+    path: str,
+    keys: list[str],
+    shape: Callable[[DataFrame], DataFrame] = lambda df: df,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Append the rows whose key ``path`` does not hold yet; returns all it holds.
+
+    Only those rows go through ``shape``, which may add columns or explode them
+    but keeps the key. Running again with the same rows stores nothing twice.
+    """
+    fresh = shape(new_rejects(rows, path, keys))
+    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(fresh.schema).parquet(path)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back.
+
+    A join with a stored table can be split at a hot key; one with the result of
+    an aggregation cannot, because its partitioning is reused.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace a published table folder."""
     writer = df.write.mode("overwrite")

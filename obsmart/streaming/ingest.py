@@ -36,17 +36,6 @@ def run_stream(
     return query
 
 
-def _persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run
-
-
 def rebuild_star(spark: SparkSession, ledger: FirstArrivalLedger, root: str) -> None:
     """Rebuild dimension and fact from the store, unless they hold its last committed batch.
 
@@ -87,7 +76,7 @@ def _batches(ledger: FirstArrivalLedger, to_readings, on_winners=None, after_com
         if after_commit is not None:
             after_commit(batch.sparkSession, entry, batch_id)
 
-    return _persisted(handle)
+    return handle
 
 
 def payload_batches(ledger: FirstArrivalLedger, on_winners=None, after_commit=None) -> Callable[[DataFrame, int], None]:

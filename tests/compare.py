@@ -36,12 +36,12 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", round(v, 6))
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
         return ("d", tuple((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     return ("v", v)
 
 

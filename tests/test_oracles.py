@@ -54,6 +54,11 @@ CASES = [
     (FJ.fetch_run_durations, FJ.RUN_DURATIONS_SQL),
     (FJ.tracked_fetch_coverage, FJ.TRACKED_COVERAGE_SQL),
     (FJ.scrubbed_fetch_errors, FJ.SCRUBBED_ERRORS_SQL),
+    (PJ.recover_rejects, PJ.RECOVERED_REJECTS_SQL),
+    (PJ.quarantine_history, PJ.QUARANTINE_HISTORY_SQL),
+    (HJ.reading_labels, HJ.READING_LABELS_SQL),
+    (HJ.latest_timeseries, HJ.LATEST_TIMESERIES_SQL),
+    (HJ.collection_gaps, HJ.COLLECTION_GAPS_SQL),
     (HJ.coordinate_drift, HJ.COORDINATE_DRIFT_SQL),
     (HJ.hourly_temperature_profile, HJ.HOURLY_TEMPERATURE_PROFILE_SQL),
     (HJ.late_loads_by_city, HJ.LATE_LOADS_BY_CITY_SQL),

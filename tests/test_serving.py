@@ -6,12 +6,21 @@ import pytest
 
 from obsmart.operators import serving as S
 from obsmart.operators.star import city_metrics, current_attributes
-from obsmart.operators.search import enrich_with_history
-from obsmart.functions import fixed_decimal
+from obsmart.operators.history import collection_gaps, coordinate_drift
+from obsmart.operators.search import enrich_with_history, search_cards
+from obsmart.functions import fixed_decimal, plain_decimal
 from obsmart.plans.search_jobs import history_index
 from tests.payloads import small_warehouse
 
 
+SEARCH_SCHEMA = (
+    "request_id bigint, query_text string, live_status int, "
+    "live struct<name:string,dt:bigint,coord:struct<lon:double,lat:double>,sys:struct<country:string>,"
+    "main:struct<temp:double,feels_like:double,pressure:bigint,humidity:bigint>,wind:struct<speed:double>,"
+    "weather:array<struct<main:string,description:string>>>"
+)
+
+
 @pytest.fixture()
 def wh(spark):
     fact = small_warehouse(spark)
@@ -65,10 +74,7 @@ def test_freshness(spark, wh):
 def test_search_for_a_padded_name(spark, wh):
     searches = spark.createDataFrame(
         [(1, " Bergen ", None, None), (2, "   ", None, None), (3, "x" * 101, None, None)],
-        "request_id bigint, query_text string, live_status int, "
-        "live struct<name:string,dt:bigint,coord:struct<lon:double,lat:double>,sys:struct<country:string>,"
-        "main:struct<temp:double,feels_like:double,pressure:bigint,humidity:bigint>,wind:struct<speed:double>,"
-        "weather:array<struct<main:string,description:string>>>",
+        SEARCH_SCHEMA,
     )
     out = enrich_with_history(searches, history_index(wh[0])).collect()
     assert [r.request_id for r in out] == [1]
@@ -116,3 +122,40 @@ def test_two_ids_sharing_a_name_merge_in_the_mart_but_not_in_series(spark):
     assert [(r.city_name, r.total_readings, r.avg_temp_c) for r in mart] == [("Springfield", 2, 15.0)]
     series = S.serve_timeseries(fact, dim).collect()
     assert sorted(r.city_id for r in series) == [201, 202]
+
+
+def test_search_card_texts(spark, wh):
+    full = ("BERGEN", 0, (5.325, -0.001), ("NO",), (12.0, -0.04, 1003, 81), (2.25,), [("Rain", None)])
+    bare = (None, None, None, ("",), None, None, [])
+    searches = spark.createDataFrame([(1, "b", 200, full), (2, "x", 200, bare), (3, "y", 404, None)], SEARCH_SCHEMA)
+    rows = {r.request_id: r for r in search_cards(searches, history_index(wh[0])).collect()}
+    assert tuple(rows[1])[1:10] == (
+        "BERGEN, NO", "(0.00, 5.33)", "12", "0.0", "81", "1003", "2.3", "Rain", "1970-01-01 00:00:00"
+    )
+    assert tuple(rows[1].history[0]) == ("2027-02-02 06:00:00", "-1.0", "55", "thin mist")
+    assert tuple(rows[2])[1:] == ("-", "(-, -)", "-", "-", "-", "-", "-", "-", "-", [])
+    assert len(rows) == 2
+
+
+def test_plain_decimals(spark):
+    df = spark.createDataFrame([(12.0,), (-0.0,), (100.0,), (1.25e-7,), (3e25,), (float("nan"),), (None,)], "v double")
+    got = [r[0] for r in df.select(plain_decimal("v")).collect()]
+    assert got == ["12", "0", "100", "0.000000125", "3" + "0" * 25, "-", "-"]
+
+
+def test_newest_series_ends_with_the_newest_reading(wh):
+    series = S.serve_timeseries(*wh, limit=3, newest=True).collect()
+    assert [(r.city_name, len(r.points)) for r in sorted(series, key=lambda r: r.series_order)] == [("Bergen", 2), ("Perth", 1)]
+
+
+def test_gaps_are_longer_than_the_limit(wh):
+    gaps = {r.gap_hours for r in collection_gaps(wh[0], 6).collect()}
+    assert gaps == {18.0}  # Bergen's first two readings are exactly six hours apart
+    with pytest.raises(ValueError):
+        collection_gaps(wh[0], 0)
+
+
+def test_a_station_on_the_180th_meridian_has_not_moved(spark):
+    rows = [(1, -16.5, 179.75), (1, -16.5, -179.75), (2, 10.0, -20.0), (2, 10.0, 20.0)]
+    drift = coordinate_drift(spark.createDataFrame(rows, "city_id long, latitude double, longitude double")).collect()
+    assert {r.city_id: r.lon_span for r in drift} == {1: 0.5, 2: 40.0}

@@ -88,3 +88,25 @@ PAYLOAD_JOBS = [
 @pytest.mark.parametrize("job,sql", PAYLOAD_JOBS, ids=[j.__name__ for j, _ in PAYLOAD_JOBS])
 def test_hot_key_payload_results_are_exact(spark, hot_key_payloads, job, sql):
     assert_same_rows(job(spark, hot_key_payloads), sql, hot_key_payloads)
+
+
+def test_hot_city_join_is_split(spark, skewed):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        joined = HJ.star_join(spark, skewed)
+        assert len(joined.collect()) == 30000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
