@@ -1,24 +1,27 @@
-"""Tool calls of chats linked to their results, checked and written as canonical JSON.
+"""Chats written as canonical JSON, their tool calls linked to results and checked.
 
 A call and its result find each other by their identifier within a conversation. A call may
-use the result of another one: an argument ``{"$ref": "<id>"}`` stands for it. Calls are put
-in an order in which each comes after all that it uses.
+use the result of another one: an argument ``{"$ref": "<id>"}`` stands for it. Each call has
+a level, so that calls sorted by it come after all that they use.
+
+A conversation is written in order and as a whole, by one task that holds its messages.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.session import checkpoint_root
-
 CALLS_TYPE = "array<struct<id:string,name:string,arguments:string>>"
 REFERENCE = "$ref"
+#: Messages turned into Python objects, and written, at a time.
+ROWS = 1000
 
 _TYPES = {
     "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "number": (int, float), "integer": int,
@@ -89,104 +92,123 @@ def _examine(name: str | None, arguments: str | None, schemas: Mapping[str, Mapp
         return None, ["arguments are not JSON"], []
 
 
-def _levels(edges: DataFrame) -> DataFrame:
-    """For calls that use others: ``level``, one above the highest of those; none on a cycle or behind one.
-
-    ``edges`` has ``conv_id``, ``id`` and ``uses``. Each round settles the calls that wait
-    for none; the number of rounds is the length of the longest chain.
+def _levels(uses: list[list[int]]) -> list[int | None]:
+    """For each call one above the highest level of those it uses, from 0; none on a cycle or behind one."""
+    users: list[list[int]] = [[] for _ in uses]
+    for call, used in enumerate(uses):
+        for other in used:
+            users[other].append(call)
+    waits, levels = [len(used) for used in uses], [None] * len(uses)
+    ready = [call for call, n in enumerate(waits) if n == 0]
+    for call in ready:
+        levels[call] = max((levels[other] + 1 for other in uses[call]), default=0)
+        for user in users[call]:
+            waits[user] -= 1
+            if waits[user] == 0:
+                ready.append(user)
+    return levels
+
+
+def _object(**members: str) -> str:
+    """Canonical JSON of an object whose members are canonical JSON already."""
+    return "{" + ",".join(f'"{name}":{members[name]}' for name in sorted(members)) + "}"
+
+
+def _format(messages: list[dict[str, Any]], schemas: Mapping[str, Mapping[str, Any]]) -> Iterator[dict[str, Any]]:
+    """The rows of one conversation, whose messages come in order."""
+    calls = [(at, call or {}) for at, message in enumerate(messages) for call in message["tool_calls"] or ()]
+    owners: dict[str, int] = {}
+    for number, (_, call) in enumerate(calls):
+        if call.get("id") is not None:
+            owners.setdefault(call["id"], number)
+    results: dict[str, int] = {}
+    for at, message in enumerate(messages):
+        if message["tool_call_id"] is not None:
+            results.setdefault(message["tool_call_id"], at)
+    examined = [_examine(call.get("name"), call.get("arguments"), schemas) for _, call in calls]
+    levels = _levels([[owners[i] for i in uses if i in owners] for _, _, uses in examined])
+
+    facts: list[list[dict[str, Any]]] = [[] for _ in messages]
+    texts: list[list[str]] = [[] for _ in messages]
+    for number, ((at, call), (arguments, errors, uses), level) in enumerate(zip(calls, examined, levels)):
+        call_id, name = call.get("id"), call.get("name")
+        first = call_id is None or owners[call_id] == number
+        answer = results.get(call_id) if first and call_id is not None else None
+        status = "repeated" if not first else "cyclic" if level is None else "unanswered" if answer is None else "linked"
+        errors = errors + [f"no call {i}" for i in uses if i not in owners]
+        facts[at].append({"call_id": call_id, "name": name, "level": level, "status": status, "errors": errors})
+        result = None if answer is None else messages[answer]["text"]
+        texts[at].append(
+            _object(arguments=arguments or "null", id=canonical_json(call_id), name=canonical_json(name), result=canonical_json(result))
+        )
+    for at, message in enumerate(messages):
+        answers, status = message["tool_call_id"], None
+        members = {"content": canonical_json(message["text"]), "role": canonical_json(message["role"])}
+        if message["tool_calls"]:
+            members["tool_calls"] = f"[{','.join(texts[at])}]"
+        if answers is not None:
+            members["tool_call_id"] = canonical_json(answers)
+            status = "orphan" if answers not in owners else "linked" if results[answers] == at else "repeated"
+        yield {
+            "conv_id": message["conv_id"], "position": at, "turn": message["turn"], "role": message["role"], "calls": facts[at],
+            "answers": answers, "status": status, "json": _object(**members),
+        }
+
+
+def format_chats(messages: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+    """One row of canonical JSON per message, with its tool calls and their results.
+
+    ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (``id``, ``name``
+    and ``arguments`` of each) and, for results, ``tool_call_id``; further columns are ignored.
+    ``schemas`` has the JSON schema of each tool's arguments. A message without ``conv_id`` is
+    a conversation of its own.
+
+    Returns ``conv_id``, ``position`` in the conversation from 0, ``turn``, ``role``, ``calls``,
+    ``answers`` (the id of the call whose result the message is), ``status`` and ``json``.
+    ``calls`` has ``call_id``, ``name``, ``level``, ``status`` and ``errors`` of each call;
+    references to ids that no call has are errors. A call is ``linked``, ``unanswered``,
+    ``repeated`` (an earlier call has the same id, and the result) or ``cyclic`` (it waits for
+    itself; no level). A result is ``linked``, ``repeated`` (an earlier one answers the same
+    call) or ``orphan`` (there is no such call); other messages have no status. Arguments that
+    are no JSON are null in ``json``.
     """
-    waiting = edges.select("conv_id", "id").distinct().checkpoint()
-    open_edges, done, level = edges.checkpoint(), [], 0
-    left = waiting.count()
-    while left:
-        level += 1
-        blocked = open_edges.join(waiting.withColumnRenamed("id", "uses"), ["conv_id", "uses"], "left_semi").checkpoint()
-        still = blocked.select("conv_id", "id").distinct().checkpoint()
-        if (now := still.count()) == left:
-            break
-        done.append(waiting.join(still, ["conv_id", "id"], "left_anti").withColumn("level", F.lit(level)))
-        waiting, open_edges, left = still, blocked, now
-    settled = waiting.limit(0).withColumn("level", F.lit(0)) if not done else done[0]
-    for part in done[1:]:
-        settled = settled.union(part)
-    return settled if not left else settled.union(waiting.withColumn("level", F.lit(None).cast("int")))
-
-
-def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    """One row per tool call, and per result that belongs to none.
-
-    ``messages`` has ``conv_id``, ``turn``, ``text``, ``tool_calls`` (``id``, ``name`` and
-    ``arguments`` of each) and, for results, ``tool_call_id``; further columns are ignored.
-    ``schemas`` has the JSON schema of each tool's arguments.
-
-    Returns ``conv_id``, ``call_id``, ``name``, ``turn`` and ``slot`` of the call, ``level``,
-    ``status``, ``errors`` and ``json``. Sorted by ``level``, ``turn`` and ``slot`` the calls of a
-    conversation come after those they use. ``status`` is ``linked``, ``unanswered``, ``repeated``
-    (an earlier call has the same id, and the result), ``cyclic`` (it waits for itself; no
-    level) or ``orphan`` (a result without call). Of several results the first counts. Calls
-    without id or conversation stay unanswered. ``json`` is canonical; arguments that are no
-    JSON are null in it. References to ids that no call has are listed as errors.
-    """
-    checkpoint_root(messages.sparkSession)
+    columns = ["conv_id", "turn", "tool_call_id", "role", "text", "tool_calls"]
     messages = messages.select(
-        "conv_id", F.col("turn").cast("long"), F.col("text").cast("string"), F.col("tool_calls").cast(CALLS_TYPE), F.col("tool_call_id").cast("string")
+        "conv_id", F.col("turn").cast("long"), F.col("tool_call_id").cast("string"), F.col("role").cast("string"),
+        F.col("text").cast("string"), F.col("tool_calls").cast(CALLS_TYPE),
     )
-    calls = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("slot", "call")).select("conv_id", "turn", "slot", "call.*")
-
-    def examine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [_examine(name, arguments, schemas) for name, arguments in zip(batch["name"], batch["arguments"])]
-            batch["arguments"], batch["errors"], batch["uses"] = zip(*found) if found else ([], [], [])
-            yield batch
+    # messages without conversation needn't meet, so they are spread by what they say
+    place = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "text")).otherwise(F.xxhash64("conv_id"))
+    together = messages.repartition(place).sortWithinPartitions(*columns)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fact = {"call_id": pa.string(), "name": pa.string(), "level": pa.int32(), "status": pa.string(), "errors": pa.list_(pa.string())}
+        schema, alone = None, 0
+
+        def rows() -> Iterator[tuple[Any, dict[str, Any]]]:
+            nonlocal schema, alone
+            for batch in batches:
+                schema = schema or pa.schema({
+                    "conv_id": batch.schema.field("conv_id").type, "position": pa.int64(), "turn": pa.int64(), "role": pa.string(),
+                    "calls": pa.list_(pa.struct(list(fact.items()))), "answers": pa.string(), "status": pa.string(), "json": pa.string(),
+                })
+                for start in range(0, batch.num_rows, ROWS):
+                    for row in batch.slice(start, ROWS).to_pylist():
+                        alone += row["conv_id"] is None
+                        yield (row["conv_id"], alone if row["conv_id"] is None else 0), row
+
+        ready: list[dict[str, Any]] = []
+        for _, group in groupby(rows(), key=lambda x: x[0]):
+            for row in _format([message for _, message in group], schemas):
+                ready.append(row)
+                if len(ready) == ROWS:
+                    yield pa.RecordBatch.from_pylist(ready, schema)
+                    ready = []
+        if ready:
+            yield pa.RecordBatch.from_pylist(ready, schema)
 
     kind = dict(messages.dtypes)["conv_id"]
-    columns = f"conv_id {kind}, turn long, slot int, id string, name string, arguments string, errors array<string>, uses array<string>"
-    calls = calls.mapInPandas(examine, columns).checkpoint()
-    key = ["conv_id", "id"]
-    named = calls.where("conv_id IS NOT NULL AND id IS NOT NULL")
-    owners = named.groupBy(*key).agg(F.min(F.struct(F.coalesce("turn", F.lit(-1)), "slot")).alias("owner"))
-    results = messages.where("conv_id IS NOT NULL AND tool_call_id IS NOT NULL").withColumnRenamed("tool_call_id", "id")
-    results = results.groupBy(*key).agg(F.min(F.struct("turn", "text")).alias("result"))
-
-    edges = named.select(*key, F.explode("uses").alias("uses")).distinct()
-    known = owners.select("conv_id", F.col("id").alias("uses"))
-    missing = edges.join(known, ["conv_id", "uses"], "left_anti").groupBy(*key).agg(F.array_sort(F.collect_set("uses")).alias("missing"))
-    levels = _levels(edges.join(known, ["conv_id", "uses"], "left_semi").select(*key, "uses"))
-
-    # one row per identifier on the right, so a hash table of a partition stays small
-    linked = calls.join(owners.hint("shuffle_hash"), key, "left").join(results.hint("shuffle_hash"), key, "left")
-    linked = linked.join(levels.withColumn("ranked", F.lit(True)), key, "left").join(missing, key, "left")
-    repeated = F.col("owner").isNotNull() & (F.col("owner") != F.struct(F.coalesce("turn", F.lit(-1)), "slot"))
-    cyclic = F.col("ranked") & F.col("level").isNull()
-    status = (
-        F.when(repeated, "repeated").when(cyclic, "cyclic").when(F.col("result").isNotNull(), "linked").otherwise("unanswered")
+    calls = "array<struct<call_id:string,name:string,level:int,status:string,errors:array<string>>>"
+    return together.mapInArrow(
+        write, f"conv_id {kind}, position long, turn long, role string, calls {calls}, answers string, status string, json string"
     )
-    lost = F.transform(F.coalesce("missing", F.array().cast("array<string>")), lambda x: F.concat(F.lit("no call "), x))
-    rows = linked.select(
-        "conv_id",
-        F.col("id").alias("call_id"),
-        "name",
-        "turn",
-        "slot",
-        F.when(~F.coalesce(cyclic, F.lit(False)), F.coalesce("level", F.lit(0))).alias("level"),
-        status.alias("status"),
-        F.concat("errors", lost).alias("errors"),
-        "arguments",
-        F.when(status == "linked", F.col("result.text")).alias("result"),
-    )
-    orphans = results.join(owners, key, "left_anti").select(
-        "conv_id", F.col("id").alias("call_id"), F.lit(None).cast("string").alias("name"), "result.turn", F.lit(None).cast("int").alias("slot"),
-        F.lit(None).cast("int").alias("level"), F.lit("orphan").alias("status"), F.array().cast("array<string>").alias("errors"),
-        F.lit(None).cast("string").alias("arguments"), F.col("result.text").alias("result"),
-    )
-
-    def serialise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = zip(batch["arguments"], batch["call_id"], batch["name"], batch["result"])
-            batch["json"] = [
-                canonical_json({"arguments": a and json.loads(a), "id": i, "name": n, "result": r}) for a, i, n, r in rows
-            ]
-            yield batch.drop(columns=["arguments", "result"])
-
-    schema = f"conv_id {kind}, call_id string, name string, turn long, slot int, level int, status string, errors array<string>, json string"
-    return rows.union(orphans).mapInPandas(serialise, schema)

@@ -6,6 +6,7 @@ import hashlib
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from obsmart.llm import neighbours, tool_calls, warc
 
@@ -57,15 +58,34 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, 3, "again", None, "a"),
         (1, 4, None, [call("x", ref("y")), call("y", ref("x")), call("z", ref("gone")), call("a", "{}"), call(None, "{")], None),
         (2, 0, "lost", None, "a"),
+        (None, 7, "stray", None, "a"),
         (None, None, None, None, None),
     ]
     kind = "conv_id long, turn long, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
     schemas = {"add": {"type": "object", "required": ["n"], "properties": {"n": {"type": "integer"}}}}
-    got = {(r.conv_id, r.call_id, r.turn): r for r in tool_calls.link_tool_calls(spark.createDataFrame(rows, kind), schemas).collect()}
-    assert {k: (r.status, r.level) for k, r in got.items()} == {
+    role = F.when(F.col("tool_call_id").isNotNull(), "tool").otherwise("assistant")
+    table = spark.createDataFrame(rows, kind).withColumn("role", role)
+    written = tool_calls.format_chats(table.repartition(3), schemas).collect()
+    got = {(r.conv_id, c.call_id, r.turn): c for r in written for c in r.calls}
+    results = {(r.conv_id, r.answers, r.turn): r.status for r in written if r.answers}
+    assert {k: (c.status, c.level) for k, c in got.items()} == {
         (1, "a", 0): ("linked", 0), (1, "b", 0): ("linked", 1), (1, "x", 4): ("cyclic", None), (1, "y", 4): ("cyclic", None),
-        (1, "z", 4): ("unanswered", 0), (1, "a", 4): ("repeated", 0), (1, None, 4): ("unanswered", 0), (2, "a", 0): ("orphan", None),
+        (1, "z", 4): ("unanswered", 0), (1, "a", 4): ("repeated", 0), (1, None, 4): ("unanswered", 0),
     }
-    assert got[1, "a", 0].json == '{"arguments":{"m":"é","n":1},"id":"a","name":"add","result":"one"}'
+    assert results == {(1, "b", 1): "linked", (1, "a", 2): "linked", (1, "a", 3): "repeated", (2, "a", 0): "orphan", (None, "a", 7): "orphan"}
+    text = {(r.conv_id, r.turn): r.json for r in written}
+    assert '{"arguments":{"m":"é","n":1},"id":"a","name":"add","result":"one"}' in text[1, 0]
+    assert text[1, 3] == '{"content":"again","role":"tool","tool_call_id":"a"}'
     assert got[1, "z", 4].errors == ["no call gone"] and got[1, "a", 4].errors == ["$.n: missing"]
     assert got[1, None, 4].errors == ["arguments are not JSON"]
+
+
+def test_every_message_of_a_chat_is_written_in_order(spark):
+    # made-up chats without any tool call, one of them longer than what is written at a time
+    rows = [(c, t, "user" if t % 2 else "system", f"say {t}") for c, n in ((1, 2500), (2, 3)) for t in range(n)] + [(None, 0, "user", None)] * 2
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    table = table.withColumns({"tool_calls": F.lit(None).cast(tool_calls.CALLS_TYPE), "tool_call_id": F.lit(None).cast("string")})
+    written = tool_calls.format_chats(table.repartition(5), {}).collect()
+    assert sorted(((r.conv_id, r.turn, r.role, json.loads(r.json)["content"]) for r in written), key=str) == sorted(rows, key=str)
+    assert all(r.position == r.turn and r.status is None and r.calls == [] for r in written)
+    assert [r.turn for r in written if r.conv_id == 1] == list(range(2500))
