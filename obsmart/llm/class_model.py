@@ -4,11 +4,12 @@ Each word belongs to a class; a text's probability is that of its sequence of cl
 that of each word in its class. Classes are found by exchange clustering: one symbol after
 the other moves to the class in which neighbouring classes predict each other best.
 
-Clustering needs the bigram counts of all symbols in one place, so their number is fixed:
-the most frequent words are symbols of their own, all others share one with the words that
-end alike. Within such a symbol a word's probability comes from its count in the corpus.
-Counts cover all training texts and all words; those of a fixed number of frequent words
-are sent to every task, the others are joined.
+Exchange clustering needs the bigram counts of all symbols in one place, so it starts with a
+fixed number: the most frequent words are symbols of their own, all others share one with
+the words that end alike. Then every other word of the training texts moves to the class
+that fits best between the classes of its own neighbours, wherever it occurs.
+Counts and classes cover all training texts and all words; those of a fixed number of
+frequent words are sent to every task, the others are joined.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.llm import words as W
@@ -26,7 +27,7 @@ from obsmart.session import checkpoint_root
 
 #: Words that are symbols of their own.
 OWN_SYMBOLS = 767
-#: Symbols shared by all other words, by a hash of their last bytes.
+#: Symbols that all other words share at the start, by a hash of their last bytes.
 ENDINGS = 256
 ENDING_BYTES = 3
 CLASSES = 64
@@ -53,11 +54,8 @@ def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in W.text_chunks(batches, "text"):
         words = W.split_words(batch.column("text"), lower=True)
-        found, at, times = np.unique(W.hash_words(words), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), pa.array(_endings(words)[at].astype(np.int32)), pa.array(times)],
-            names=["word", "ending", "n"],
-        )
+        found, times = np.unique(W.hash_words(words), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["word", "n"])
 
 
 @dataclass
@@ -94,7 +92,7 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
 
-def cluster(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 10) -> np.ndarray:
+def cluster(bigrams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """Class of each symbol by exchange clustering.
 
     ``bigrams[a, b]`` is how often ``b`` follows ``a``. Starts with symbols dealt out by
@@ -109,7 +107,8 @@ def cluster(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 10) -> np
     after, before = bigrams @ member, bigrams.T @ member
     pairs = member.T @ after
     size_a, size_b = pairs.sum(axis=1), pairs.sum(axis=0)
-    for _ in range(sweeps):
+    moved = 1
+    while moved:
         moved = 0
         for w in by_count.tolist():
             own, old = bigrams[w, w], of[w]
@@ -143,20 +142,20 @@ def cluster(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 10) -> np
                 after[:, new] += bigrams[:, w]
                 before[:, old] -= bigrams[w]
                 before[:, new] += bigrams[w]
-        if not moved:
-            break
     return of
 
 
 @dataclass
 class ClassModel:
-    """``steps[a, b]``: log10 probability of symbol ``b``'s class after ``a``'s class is
-    ``steps[of[a], of[b]]``; ``emit`` has that of each symbol in its class, and for shared
-    symbols also what all their words have in common."""
+    """``steps[a, b]``: log10 probability of class ``b`` after class ``a``, over the smoothed size of ``b``.
+
+    ``of`` has the class of each symbol, which new words take; ``classes`` those of the
+    vocabulary's words.
+    """
 
     of: np.ndarray
+    classes: np.ndarray
     steps: np.ndarray
-    emit: np.ndarray
     vocabulary: Vocabulary
     tokens: int
     words: int
@@ -179,20 +178,139 @@ def _least_count(counts: DataFrame) -> int:
     return least
 
 
+def _fits(bigrams: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """How well each class (column) fits behind each class, and below that, in front of each."""
+    member = np.eye(CLASSES)[of]
+    pairs = member.T @ bigrams @ member + 1
+    return np.vstack([np.log(pairs / pairs.sum(axis=0)), np.log(pairs / pairs.sum(axis=1, keepdims=True)).T])
+
+
+def _choose_classes(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray, fits: np.ndarray) -> DataFrame:
+    """``word`` and ``class`` of all words that aren't symbols of their own, by their neighbours' classes."""
+
+    def find_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["word", "around", "seen"]
+        seen = np.zeros(len(vocabulary.words) * 2 * CLASSES, np.int32)
+        for batch in W.text_chunks(batches, "text"):
+            words = W.split_words(batch.column("text"), lower=True)
+            hashes, symbols, n = vocabulary.look_up(words)
+            line = of[_with_ends(symbols, words, END)]
+            at = np.arange(len(hashes)) + 1 + W.place_in_text(words)[0]
+            left, right = line[at - 1], line[at + 1]
+            held = np.flatnonzero((n >= 0) & (symbols > END))
+            row = _find(vocabulary.words, hashes[held])[0] * 2 * CLASSES
+            np.add.at(seen, row + left[held], 1)
+            np.add.at(seen, row + CLASSES + right[held], 1)
+            far = np.flatnonzero(n < 0)
+            around = (left[far] * CLASSES + right[far]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[far]), pa.array(around), pa.nulls(len(far), pa.binary())], names=names)
+        seen = seen.reshape(-1, 2 * CLASSES)
+        found = np.flatnonzero(seen.any(axis=1))
+        for part in np.array_split(found, len(found) // 4096 + 1):
+            rows = [x.tobytes() for x in seen[part]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(vocabulary.words[part]), pa.array(np.zeros(len(part), np.int32)), pa.array(rows, pa.binary())], names=names
+            )
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word, total = np.zeros(0, np.int64), np.zeros((0, CLASSES))
+        # rounded, so that the order of summation doesn't decide between equal classes
+        best = lambda w, x: pa.RecordBatch.from_arrays([pa.array(w), pa.array(np.argmax(x.round(6), axis=1).astype(np.int32))], names=["word", "class"])
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            around = batch.column("around").to_numpy()
+            fit = fits[around // CLASSES] + fits[CLASSES + around % CLASSES]
+            summed = batch.column("seen").is_valid().to_numpy(zero_copy_only=False)
+            if summed.any():
+                seen = np.frombuffer(b"".join(batch.column("seen").drop_null().to_pylist()), np.int32)
+                fit[summed] = seen.reshape(-1, 2 * CLASSES) @ fits
+            # the last word may go on in the next batch
+            words, fit = np.append(word, batch.column("word").to_numpy()), np.vstack([total, fit])
+            first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            words, fit = words[first], np.add.reduceat(fit, first)
+            yield best(words[:-1], fit[:-1])
+            word, total = words[-1:], fit[-1:]
+        yield best(word, total)
+
+    around = texts.mapInArrow(find_neighbours, "word long, around int, seen binary")
+    return around.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, class int")
+
+
+def _class_lines(rows: DataFrame, vocabulary: Vocabulary, classes: np.ndarray, of: np.ndarray, texts: int, table: DataFrame) -> DataFrame:
+    """Per ``row`` its ``doc_id``, ``known`` tokens, ``logs`` of all counts, and the class of each word.
+
+    ``line`` has a byte for each word; ``far`` has place and class of those no task holds.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast((vocabulary, classes, of))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, classes, of = sent.value
+        for batch in W.text_chunks(batches, "text"):
+            words = W.split_words(batch.column("text"), lower=True)
+            text, place = W.place_in_text(words)
+            hashes, symbols, n = vocabulary.look_up(words)
+            line = of[symbols].astype(np.uint8)
+            held, far = np.flatnonzero(n >= 0), np.flatnonzero(n < 0)
+            line[held] = classes[_find(vocabulary.words, hashes[held])[0]]
+            per_text = lambda x: np.diff(np.append(0, np.cumsum(x))[words.first])
+            ids, raw = batch.column("row").to_numpy(), line.tobytes()
+            lines = [raw[a:b] for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
+            # a text's own figures travel in a row that has no word: its key is spread by id
+            key = W.mix(ids.astype(np.uint64)).view(np.int64)
+            known, logs = per_text(n > 0) + (texts > 0), per_text(np.log10(np.maximum(n, 0) + 1.0)) + np.log10(texts + 1.0)
+            none = lambda kind: pa.nulls(len(far), kind)
+            yield pa.RecordBatch.from_pydict({
+                "row": pa.array(np.append(ids, ids[text[far]])),
+                "doc_id": pa.concat_arrays([batch.column("doc_id"), none(pa.int64())]),
+                "word": pa.array(np.append(key, hashes[far])),
+                "place": pa.concat_arrays([pa.nulls(len(ids), pa.int32()), pa.array(place[far].astype(np.int32))]),
+                "start": pa.array(np.append(np.zeros(len(ids)), line[far]).astype(np.int32)),
+                "known": pa.concat_arrays([pa.array(known.astype(np.int64)), none(pa.int64())]),
+                "logs": pa.concat_arrays([pa.array(logs.astype(np.float64)), none(pa.float64())]),
+                "line": pa.concat_arrays([pa.array(lines, pa.binary()), none(pa.binary())]),
+            })
+
+    schema = "row long, doc_id long, word long, place int, start int, known long, logs double, line binary"
+    met = rows.mapInArrow(measure, schema).join(table, "word", "left")
+    far = F.col("place").isNotNull()
+    return met.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.sum(F.when(far, (F.coalesce("n", F.lit(0)) > 0).cast("long")).otherwise(F.col("known"))).alias("known"),
+        F.sum(F.when(far, F.log10(F.coalesce("n", F.lit(0)) + 1.0)).otherwise(F.col("logs"))).alias("logs"),
+        F.first("line", ignorenulls=True).alias("line"),
+        F.collect_list(F.when(far, F.col("place") * CLASSES + F.coalesce("class", "start"))).alias("far"),
+    )
+
+
+def _steps(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' classes in a row, with ``end`` in front and behind each, and where each text's last is."""
+    lines, far = batch.column("line").to_pylist(), batch.column("far")
+    sizes = np.array([len(x) for x in lines], np.int64)
+    ends = np.cumsum(sizes + 1)
+    line = np.frombuffer(bytes([end]) + b"".join(x + bytes([end]) for x in lines), np.uint8).astype(np.int64)
+    code = far.flatten().to_numpy().astype(np.int64)
+    line[np.repeat(ends - sizes, far.value_lengths().to_numpy()) + code // CLASSES] = code % CLASSES
+    return line, ends
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    # ids may be missing or repeated, so rows are told apart by a number of their own
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Fit the model to all ``text`` of ``docs``; also returns the counts (``word``, ``n``) of the corpus."""
+    """Fit the model to all ``text`` of ``docs``; also returns ``word``, ``n`` and ``class`` of all its words."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"))
-    counts = texts.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word")
-    counts = counts.agg(F.sum("n").alias("n"), F.min("ending").alias("ending")).checkpoint()
-    frequent = counts.where(F.col("n") >= _least_count(counts)).toPandas()
+    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word")
+    counts = counts.agg(F.sum("n").alias("n")).checkpoint()
+    least = _least_count(counts)
+    frequent = counts.where(F.col("n") >= least).toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     frequent["symbol"] = np.where(frequent.index < OWN_SYMBOLS, frequent.index, -1)
-    own = frequent[:OWN_SYMBOLS].groupby("ending")["n"].agg(["size", "sum"]).reindex(range(ENDINGS), fill_value=0)
     frequent = frequent.sort_values("word")
     vocabulary = Vocabulary(*(frequent[c].to_numpy(np.int64) for c in ("word", "n", "symbol")))
-    by_ending = counts.groupBy("ending").agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).toPandas()
-    by_ending = by_ending.set_index("ending").reindex(range(ENDINGS), fill_value=0)
 
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SYMBOLS * SYMBOLS, np.int64)
@@ -211,75 +329,55 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     bigrams[table["pair"].to_numpy(np.int64)] = table["n"]
     bigrams = bigrams.reshape(SYMBOLS, SYMBOLS)
     of = cluster(bigrams)
-    member = np.eye(CLASSES)[of]
-    pairs, times = member.T @ bigrams @ member, bigrams.sum(axis=0)
-    share = (times @ member + 1) / (times.sum() + CLASSES)
-    steps = np.log10((pairs + CLASSES * share) / (pairs.sum(axis=1, keepdims=True) + CLASSES))
-    emit = np.log10((times + 1) / (times @ member + member.sum(axis=0))[of])
-    shared = (by_ending["n"] - own["sum"]) + (by_ending["words"] - own["size"]) + 1
-    emit[END + 1 :] -= np.log10(shared.to_numpy(np.float64))
-    model = ClassModel(of, steps, emit, vocabulary, int(times.sum()), int(by_ending["words"].sum()), int(times[END]))
-    return model, counts.select("word", "n")
+    own = vocabulary.symbols >= 0
+    known = list(zip(vocabulary.words[own].tolist(), of[vocabulary.symbols[own]].tolist()))
+    chosen = _choose_classes(texts, vocabulary, of, _fits(bigrams, of)).union(docs.sparkSession.createDataFrame(known, "word long, class int"))
+    table = counts.join(chosen, "word").checkpoint()
+    held = table.where(F.col("n") >= least).select("word", "class").toPandas().sort_values("word")
+    classes = held["class"].to_numpy(np.int64)
+
+    end, ended = int(of[END]), int(bigrams[:, END].sum())
+    sizes = np.zeros((CLASSES, 2))
+    for row in table.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        sizes[row["class"]] = row["n"], row["words"]
+    words = int(sizes[:, 1].sum())
+    sizes[end] += ended, 1
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            line, _ = _steps(batch, end)
+            seen += np.bincount(line[:-1] * CLASSES + line[1:], minlength=len(seen))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen), dtype=np.int32)), pa.array(seen)], names=["pair", "n"])
+
+    lines = _class_lines(_numbered(docs), vocabulary, classes, of, ended, table).select("line", "far")
+    pairs = np.zeros(CLASSES * CLASSES)
+    for row in lines.mapInArrow(count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row["pair"]] = row["n"]
+    pairs = pairs.reshape(CLASSES, CLASSES)
+    share = (sizes[:, 0] + 1) / (sizes[:, 0].sum() + CLASSES)
+    steps = np.log10((pairs + CLASSES * share) / (pairs.sum(axis=1, keepdims=True) + CLASSES)) - np.log10(sizes.sum(axis=1) + 1)
+    return ClassModel(of, classes, steps, vocabulary, int(sizes[:, 0].sum()), words, ended), table
 
 
 def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
     """Log10 probability of each text: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
-    ``base_score`` is that of single tokens by their smoothed counts alone. Further columns
-    of ``docs`` but ``text`` are kept. A null or wordless text is just its end.
+    ``base_score`` is that of single tokens by their smoothed counts alone. A null or wordless
+    text is just its end. ``counts`` are the words that :func:`train` returns.
     """
-    kept = [c for c in docs.columns if c != "text"]
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    # ids may be missing or repeated, so rows are told apart by a number of their own
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "row long, doc_id long, word long, times int, tokens long, known long, logs double, score double"
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m: ClassModel = sent.value
-        for batch in W.text_chunks(batches, "text"):
-            words = W.split_words(batch.column("text"), lower=True)
-            text, _ = W.place_in_text(words)
-            hashes, symbols, n = m.vocabulary.look_up(words)
-            line = _with_ends(symbols, words, END)
-            step = m.steps[m.of[line[:-1]], m.of[line[1:]]] + m.emit[line[1:]]
-            ends = words.first + np.arange(len(words.first))
-            logs = np.log10(np.maximum(n, 0) + 1.0)
-            shared = np.where(symbols > END, logs, 0.0)
-            per_text = lambda x: np.diff(np.append(0, np.cumsum(x))[words.first])
-            scores = np.diff(np.append(0, np.cumsum(step))[ends]) + per_text(shared)
-            # the words that aren't held here: a row for each and its text, to meet their counts
-            far = np.flatnonzero(n < 0)
-            order = far[np.lexsort((hashes[far], text[far]))]
-            new = np.append(True, (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1]))[: len(order)]
-            at = order[new]
-            times = np.diff(np.append(np.flatnonzero(new), len(order)))
-            ids = batch.column("row").to_numpy()
-            none = np.zeros(len(at))
-            # a text's own figures travel in a row that has no word: its key is spread by id and counts 0 times
-            key = W.mix(ids.astype(np.uint64)).view(np.int64)
-            known = per_text(n > 0) + (m.texts > 0)
-            columns = [
-                (np.append(ids, ids[text[at]]), pa.int64()),
-                (np.append(key, hashes[at]), pa.int64()),
-                (np.append(np.zeros(len(ids)), times).astype(np.int32), pa.int32()),
-                (np.append(words.counts + 1, none).astype(np.int64), pa.int64()),
-                (np.append(known, none).astype(np.int64), pa.int64()),
-                (np.append(per_text(logs) + np.log10(m.texts + 1.0), none), pa.float64()),
-                (np.append(scores, none), pa.float64()),
-            ]
-            names = ["row", "word", "times", "tokens", "known", "logs", "score"]
-            out = {name: pa.array(x, kind) for name, (x, kind) in zip(names, columns)}
-            doc_id = pa.concat_arrays([batch.column("doc_id"), batch.column("doc_id").take(pa.array(text[at]))])
-            yield pa.RecordBatch.from_pydict({"row": out.pop("row"), "doc_id": doc_id} | out)
-
-    measured = rows.mapInArrow(measure, schema).join(counts, "word", "left")
-    more = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0)
-    sums = measured.groupBy("row", "doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("logs") + more).alias("logs"),
-        F.sum(F.col("score") + more).alias("score"),
-    )
+    steps, end = model.steps, int(model.of[END])
     size = float(np.log10(model.tokens + model.words + (model.texts > 0) + 1))
-    base: Column = F.col("logs") - F.col("n_tokens") * F.lit(size)
-    return sums.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            line, ends = _steps(batch, end)
+            sums = np.diff(np.append(0, np.cumsum(steps[line[:-1], line[1:]]))[ends], prepend=0)
+            tokens, logs = np.diff(ends, prepend=0), batch.column("logs").to_numpy()
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(tokens), "n_known": batch.column("known"),
+                "base_score": pa.array(logs - tokens * size), "score": pa.array(logs + sums),
+            })
+
+    lines = _class_lines(_numbered(docs), model.vocabulary, model.classes, model.of, model.texts, counts)
+    return lines.mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")

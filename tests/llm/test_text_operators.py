@@ -8,11 +8,13 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from obsmart.llm import class_model, decontamination, mixing, quality, simhash, substrings, toxicity
+from obsmart.llm import words as W
 from obsmart.llm.fm_index import FMIndex
 
 SCHEMA = "doc_id long, text string, lang string, source string, place int, score double"
@@ -143,6 +145,19 @@ def test_scores_match_counts(docs, none):
     assert class_model.score(docs, model, counts).where("n_known > 0").count() == 0
 
 
+def test_rare_words_join_the_classes_of_their_neighbours(spark):
+    # two made-up languages whose words end alike, with more words than start as symbols of their own
+    draw = np.random.default_rng(8)
+    texts = [" ".join(f"{'ab'[i % 2]}{w}" for w in (1500 * draw.random(40) ** 3).astype(int) + 1000) for i in range(3000)]
+    _, words = class_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    of = {r.word: r["class"] for r in words.collect()}
+    names = sorted({w for t in texts for w in t.split()})
+    hashes = W.hash_words(W.split_words(pa.array([" ".join(names)]))).view(np.int64).tolist()
+    assert set(hashes) == set(of) and len(of) > 2 * class_model.OWN_SYMBOLS
+    languages = Counter((of[h], name[0]) for h, name in zip(hashes, names))
+    assert sum(min(languages[c, "a"], languages[c, "b"]) for c in range(class_model.CLASSES)) < 0.02 * len(names)
+
+
 def test_clustering_parts_two_languages():
     bigrams = np.zeros((8, 8))
     bigrams[:4, :4] = bigrams[4:, 4:] = 10
