@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsmart.llm import class_model, decontamination, mixing, neighbours, quality, simhash, substrings, toxicity, warc
+from obsmart.llm import (
+    class_model,
+    decontamination,
+    filter_audit,
+    mixing,
+    neighbours,
+    quality,
+    ranked_search,
+    secret_scan,
+    simhash,
+    substrings,
+    toxicity,
+    warc,
+)
 from obsmart.session import new_run_dir
 from obsmart.sources.tables import read_table
 
@@ -76,3 +89,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each item of the benchmark, in the order of their scores."""
+    return ranked_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source what each of five filters removes at every step of all orders they can be applied in."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the secrets in it: keys, hexadecimal numbers and values of credentials."""
+    return secret_scan.secret_report(read_table(spark, data_dir, "documents"))
