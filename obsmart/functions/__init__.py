@@ -1,7 +1,7 @@
 """Column expressions built from Spark's built-in functions."""
 
 from obsmart.functions.arrays import failed_codes, first_element_field, join_codes
-from obsmart.functions.json import json_documents, landed_documents, parse_payload, payload_json, payload_struct, split_documents
+from obsmart.functions.json import json_documents, landed_documents, original_documents, parse_payload, payload_json, payload_struct, split_documents
 from obsmart.functions.text import (
     city_label,
     city_slug,
@@ -43,6 +43,7 @@ __all__ = [
     "landed_documents",
     "landing_path",
     "mask_query_parameter",
+    "original_documents",
     "parse_payload",
     "payload_json",
     "payload_struct",

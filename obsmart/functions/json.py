@@ -84,9 +84,12 @@ def _make_splitter(text_spec=None):
                 changed = fix(item, spec[0]) or changed
         return changed
 
+    def constant(name: str):  # NaN and Infinity, which Python would accept
+        raise ValueError(name)
+
     def load(text: str):
         try:
-            return True, _json.loads(text)
+            return True, _json.loads(text, parse_constant=constant)
         except (ValueError, RecursionError):
             return False, None
 
@@ -136,8 +139,8 @@ def split_documents(body: str | None) -> list[str | None]:
     return [text if valid else None for text, valid in _split(body)]
 
 
-def _make_documents_udf():
-    split = _make_splitter(text_fields(presets.RAW_SCHEMA))
+def _make_documents_udf(text_spec=None):
+    split = _make_splitter(text_spec)
 
     def documents(bodies: pd.Series) -> pd.Series:
         return bodies.map(lambda body: [{"text": text, "valid": valid} for text, valid in split(body)])
@@ -146,13 +149,16 @@ def _make_documents_udf():
     return F.pandas_udf(documents, T.ArrayType(document))
 
 
-landed_documents = _make_documents_udf()
+landed_documents = _make_documents_udf(text_fields(presets.RAW_SCHEMA))
 landed_documents.__doc__ = """The documents of each file body, in order, as ``text`` and whether it is ``valid`` JSON.
 
 Splits as :func:`split_documents` does, in Arrow batches, but keeps the text of
 documents that do not parse, without the whitespace around it.
 """
 
+original_documents = _make_documents_udf()
+original_documents.__doc__ = """As :data:`landed_documents`, but every valid document keeps all its values."""
+
 
 def json_documents(bodies: Column | str) -> Column:
     """:func:`split_documents` over a column of file bodies."""

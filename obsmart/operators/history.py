@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsmart.functions import utc_date, utc_wall_clock
+from obsmart.functions import trim_search_text, utc_date, utc_wall_clock
 from obsmart.functions.time import seconds_between
 from obsmart.operators.star import latest_per_key
 
@@ -196,3 +196,26 @@ def late_loads_by_city(readings: DataFrame, min_delay_hours: float = 24) -> Data
         F.max("_h").alias("max_delay_hours"),
         F.avg("_h").alias("avg_delay_hours"),
     )
+
+
+def tracked_in_warehouse(tracked: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per active tracked name: the cities it finds by their current name, their readings and the newest of them.
+
+    White space around the configured name and letter case don't matter; blank names are left
+    out. Readings are reduced to one row per current name before they meet the tracked names.
+    """
+    cities = readings.groupBy("city_id").agg(
+        F.max(F.struct("reading_timestamp", "city_name")).alias("newest"), F.count(F.lit(1)).alias("n")
+    )
+    names = cities.groupBy(F.lower("newest.city_name").alias("name")).agg(
+        F.count(F.lit(1)).alias("cities"), F.sum("n").alias("readings"), F.max("newest.reading_timestamp").alias("latest_reading_ts")
+    )
+    wanted = tracked.where("active").withColumn("name", F.lower(trim_search_text("query_name"))).where("name <> ''")
+    return wanted.join(names, "name", "left").select(
+        "key_id",
+        "query_name",
+        F.coalesce("cities", F.lit(0)).cast("long").alias("cities"),
+        F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+        "latest_reading_ts",
+        F.col("cities").isNotNull().alias("passed"),
+    )

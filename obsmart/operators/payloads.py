@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart import presets
@@ -136,3 +140,30 @@ def payload_documents(payloads: DataFrame) -> DataFrame:
 def landing_paths(payloads: DataFrame) -> DataFrame:
     """The landing file path of each payload from its name and fetch time."""
     return payloads.select("ingest_seq", landing_path("name", "fetched_at").alias("landing_path"))
+
+
+def trace_payloads(flat: DataFrame, survivors: DataFrame) -> DataFrame:
+    """What became of every flattened payload: its survivor, its fate, and whether it reached the warehouse.
+
+    ``survivors`` holds the validated first arrival of each natural key. Store it first: a
+    join of two stored tables is split where one key, such as the NULL one, has very many payloads.
+    """
+    p, s = flat.alias("p"), survivors.alias("s")
+
+    def same(columns: Sequence[str]) -> Column:
+        return reduce(and_, (F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}")) for c in columns))
+
+    survived = F.col("p.ingest_seq") == F.col("s.ingest_seq")
+    fate = (
+        F.when(survived & F.col("s.is_valid"), F.lit("clean"))
+        .when(survived, F.lit("quarantined"))
+        .when(same(presets.READING_COLUMNS), F.lit("repeat"))
+        .otherwise(F.lit("conflict"))
+    )
+    return p.join(s, same(presets.NATURAL_KEY)).select(
+        "p.ingest_seq",
+        *(F.col(f"p.{k}") for k in presets.NATURAL_KEY),
+        F.col("s.ingest_seq").alias("survivor_seq"),
+        fate.alias("fate"),
+        F.col("s.is_valid").alias("in_warehouse"),
+    )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsmart import presets
 from obsmart.functions import epoch_to_timestamp, first_element_field
@@ -44,6 +45,14 @@ def flatten_readings(payloads: DataFrame, keep: Sequence[str] = ("ingest_seq",),
     return payloads.select(*[F.col(k) for k in keep], *reading_columns(prefix))
 
 
+def reading_schema(columns: Sequence[str] = presets.CLEAN_COLUMNS) -> T.StructType:
+    """The types of some columns of stored readings."""
+    text = {"city_name", "country", "weather_condition", "weather_description", "validation_errors"}
+    kinds = {"reading_timestamp": T.TimestampType(), "processed_at": T.TimestampType()}
+    kinds |= {c: T.StringType() for c in text} | {c: T.LongType() for c in ("city_id", "humidity_pct", "pressure_hpa")}
+    return T.StructType([T.StructField(c, kinds.get(c, T.DoubleType())) for c in columns])
+
+
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],

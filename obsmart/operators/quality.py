@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,15 +37,22 @@ def in_range_rule(code: str, column: str, low: float, high: float) -> Rule:
     return Rule(code, ~F.col(column).between(low, high))
 
 
-def weather_rules() -> list[Rule]:
-    """The six rules of the weather preset, in the order failures are listed."""
+def weather_rules(limits: Mapping[str, tuple[float, float]] | None = None) -> list[Rule]:
+    """The six rules of the weather preset, in the order failures are listed.
+
+    ``limits`` gives other bounds for some of the measures, as ``(low, high)`` by column.
+    """
+    limits = dict(limits or {})
+    ranges = [
+        in_range_rule(code, column, *limits.pop(column, (low, high)))
+        for code, column, low, high in (presets.TEMP_BOUNDS, presets.HUMIDITY_BOUNDS, presets.LATITUDE_BOUNDS, presets.LONGITUDE_BOUNDS)
+    ]
+    if limits:
+        raise ValueError(f"no rule has limits for {', '.join(sorted(limits))}")
     return [
         not_null_rule(presets.RULE_NULL_CITY_ID, "city_id"),
         not_null_rule(presets.RULE_NULL_READING_TIMESTAMP, "reading_timestamp"),
-        in_range_rule(*presets.TEMP_BOUNDS),
-        in_range_rule(*presets.HUMIDITY_BOUNDS),
-        in_range_rule(*presets.LATITUDE_BOUNDS),
-        in_range_rule(*presets.LONGITUDE_BOUNDS),
+        *ranges,
     ]
 
 
@@ -146,6 +153,11 @@ def enforce_gate(audit_row: dict, threshold: float = presets.DEFAULT_ERROR_RATE_
     dedup = audit_row.get("dedup_count") or 0
     if dedup == 0:
         raise EmptyInputError("no records to process", audit_row)
+    return enforce_rate(audit_row, threshold)
+
+
+def enforce_rate(audit_row: dict, threshold: float = presets.DEFAULT_ERROR_RATE_THRESHOLD) -> dict:
+    """Raise :class:`ErrorRateExceededError` if the error rate is above ``threshold``; no rows have none."""
     rate = audit_row.get("error_rate")
     if rate is not None and rate > threshold:
         raise ErrorRateExceededError(

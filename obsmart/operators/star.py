@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmart import presets
-from obsmart.functions import utc_date
 from obsmart.operators.numbering import number_rows
 
 
@@ -52,11 +51,6 @@ def build_fact(readings: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
-def with_reading_date(df: DataFrame, time: str = "reading_timestamp", name: str = "reading_date") -> DataFrame:
-    """Add the UTC reading date used to partition stored readings."""
-    return df.withColumn(name, utc_date(time))
-
-
 def star_join(fact: DataFrame, dimension: DataFrame, attributes: Sequence[str] = ("city_name", "country")) -> DataFrame:
     """Inner many-to-one join of readings to their city's current attributes.
 
@@ -74,13 +68,14 @@ def current_attributes(readings: DataFrame, attributes: Sequence[str] = ("city_n
     return latest_per_key(readings, attributes=list(attributes))
 
 
-def city_partials(readings: DataFrame) -> DataFrame:
-    """Per city: reading count and the sums, counts and extremes behind the mart.
+def city_partials(readings: DataFrame, *keys: str) -> DataFrame:
+    """Per city, and further ``keys``: reading count and the sums, counts and extremes behind the mart.
 
     A partial aggregation, so a hot city is combined inside each task first.
-    Partials of disjoint sets of readings merge with :func:`merge_partials`.
+    Partials of disjoint sets of readings merge with :func:`merge_partials` or
+    :func:`sum_partials`.
     """
-    return readings.groupBy("city_id").agg(
+    return readings.groupBy("city_id", *keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("temp_celsius").alias("temp_sum"),
         F.count("temp_celsius").alias("temp_n"),
@@ -95,6 +90,13 @@ def city_partials(readings: DataFrame) -> DataFrame:
 
 _SUMS = ["temp_sum", "hum_sum", "wind_sum"]
 _COUNTS = ["n", "temp_n", "hum_n", "wind_n"]
+PARTIALS = [*_COUNTS, *_SUMS, "temp_max", "temp_min"]
+
+
+def sum_partials(partials: DataFrame, *keys: str) -> DataFrame:
+    """One row of partials per city, and further ``keys``, from rows for disjoint sets of readings."""
+    how = {"temp_max": F.max, "temp_min": F.min}
+    return partials.groupBy("city_id", *keys).agg(*(how.get(c, F.sum)(c).alias(c) for c in PARTIALS))
 
 
 def merge_partials(left: DataFrame, right: DataFrame, extra_max: Sequence[str] = ()) -> DataFrame:

@@ -26,10 +26,11 @@ from obsmart.operators.quality import (
     validate_rows,
 )
 from obsmart.operators.serving import star_sample
-from obsmart.operators.star import build_dimension, build_fact, city_metrics, table_row_counts, with_reading_date
-from obsmart.sources.clean import MissingSourceError, read_clean, require_rows
+from obsmart.operators.star import table_row_counts
+from obsmart.sources.clean import MissingSourceError, read_clean
 from obsmart.sources.raw import read_raw_files
-from obsmart.sources.sinks import append_new, append_quarantine, publish_table, write_clean
+from obsmart.sources.sinks import append_new, append_quarantine, write_clean
+from obsmart.stores.warehouse import DIMENSION, FACT, StarTables, Warehouse
 
 
 def validated_payloads(payloads: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
@@ -104,49 +105,25 @@ def run_transform(
     return report
 
 
-@dataclass
-class StarTables:
-    """The published star schema, read back from its folders."""
-
-    dimension: DataFrame
-    fact: DataFrame
-    metrics: DataFrame
-    dimension_path: str
-    fact_path: str
-
-
-def load_star(
-    clean: DataFrame,
-    root: str,
-    partitions: int | None = None,
-    report: bool = True,
-) -> StarTables:
-    """Replace the dimension, the fact (partitioned by reading date) and the metrics view.
+def load_star(clean: DataFrame, root: str, report: bool = True) -> StarTables:
+    """Replace the dimension, the fact (stored by reading date) and the metrics view under ``root``.
 
     Fails with :class:`~obsmart.sources.clean.MissingSourceError` on an empty
-    input before writing. Registers the temporary views ``dim_cities``,
-    ``fact_weather_readings`` and ``vw_city_weather_metrics``.
+    input before writing. Readers see the old tables until the new ones are
+    complete. Registers the temporary views ``dim_cities``,
+    ``fact_weather_readings`` and ``vw_city_weather_metrics``; another session
+    opens them with :func:`~obsmart.stores.warehouse.open_warehouse`.
     """
-    spark = clean.sparkSession
-    require_rows(clean, "clean readings")
-    dim_path, fact_path = f"{root}/dim_cities", f"{root}/fact_weather_readings"
-    publish_table(build_dimension(clean, partitions), dim_path)
-    publish_table(with_reading_date(build_fact(clean, partitions)), fact_path, ["reading_date"])
-    dim = spark.read.parquet(dim_path)
-    fact = spark.read.parquet(fact_path).select("reading_key", *presets.FACT_COLUMNS)
-    metrics = city_metrics(fact, dim)
-    dim.createOrReplaceTempView("dim_cities")
-    fact.createOrReplaceTempView("fact_weather_readings")
-    metrics.createOrReplaceTempView("vw_city_weather_metrics")
+    star = Warehouse(root).build(clean)
     if report:
-        table_row_counts([("dim_cities", dim), ("fact_weather_readings", fact)]).show(truncate=False)
-        star_sample(fact, dim).show(truncate=False)
-    return StarTables(dim, fact, metrics, dim_path, fact_path)
+        table_row_counts([(DIMENSION, star.dimension), (FACT, star.fact)]).show(truncate=False)
+        star_sample(star.fact, star.dimension).show(truncate=False)
+    return star
 
 
-def load_star_from_path(spark: SparkSession, clean_path: str, root: str, partitions: int | None = None) -> StarTables:
+def load_star_from_path(spark: SparkSession, clean_path: str, root: str) -> StarTables:
     """:func:`load_star` over a stored clean dataset; a missing folder or no files raise."""
-    return load_star(read_clean(spark, clean_path), root, partitions)
+    return load_star(read_clean(spark, clean_path), root)
 
 
 def extend(

@@ -226,6 +226,11 @@ def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.coordinate_drift(_readings(spark, data_dir))
 
 
+def tracked_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceptance check: whether each tracked name has readings, under how many city ids, and how recent they are."""
+    return H.tracked_in_warehouse(read_table(spark, data_dir, "tracked_cities"), _readings(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # reading jobs return; tests compare the jobs with it.
 
@@ -235,6 +240,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY reading_timesta
 WHERE rn = 1
 """
 
+TRACKED_READINGS_SQL = r"""
+WITH c AS (
+  SELECT city_id, arg_max(coalesce(city_name, chr(0)), reading_timestamp) AS name, count(*) AS n, max(reading_timestamp) AS newest
+  FROM reading_history GROUP BY city_id),
+t AS (SELECT *, trim(query_name, E' \t\n\r\f\x0b') AS name FROM tracked_cities WHERE active)
+SELECT key_id, query_name, count(city_id) AS cities, coalesce(sum(n), 0)::BIGINT AS readings, max(newest) AS latest_reading_ts,
+       count(city_id) > 0 AS passed
+FROM t LEFT JOIN c ON lower(c.name) = lower(t.name) WHERE t.name <> '' GROUP BY key_id, query_name
+"""
+
 CITY_DIMENSION_SQL = f"""
 SELECT row_number() OVER (ORDER BY city_id) AS city_key, city_id, city_name, country, latitude, longitude
 FROM ({CURRENT_CITY_ATTRIBUTES_SQL})

@@ -33,6 +33,12 @@ def unparsable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unparsable_documents(_landing(spark, data_dir))
 
 
+def file_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five documents of every landed file, broken ones included."""
+    samples = R.sample_documents(_landing(spark, data_dir))
+    return samples.select("file_id", "doc_index", "landing_path", "parsable", "document_text")
+
+
 def archive_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pack landed files into the archive under ``root``; per fetch date, what it holds.
 

@@ -136,6 +136,13 @@ def quarantine_history(spark: SparkSession, data_dir: str, root: str | None = No
     return store.select("ingest_seq", "city_id", "reading_timestamp", "first_run_date", "validation_errors")
 
 
+def trace_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every payload the one that stands for it, its fate, and whether that one reached the warehouse."""
+    payloads = _payloads(spark, data_dir)
+    survivors = stored(validated_payloads(payloads).drop("copies", "validation_errors"), new_run_dir(spark, "trace_payloads"))
+    return P.trace_payloads(_flatten(payloads), survivors)
+
+
 def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC fetch date: payloads landed, readings that survived deduplication, invalid ones and the error rate."""
     return P.daily_quality_trend(_payloads(spark, data_dir))
@@ -216,6 +223,21 @@ SELECT ingest_seq, city_id, reading_timestamp, validation_errors, len(validation
 FROM ({VALIDATED_READINGS_SQL})
 """
 
+TRACED_PAYLOADS_SQL = f"""
+WITH f AS ({FLATTENED_PAYLOADS_SQL}), v AS ({VALIDATED_READINGS_SQL})
+SELECT f.ingest_seq, f.city_id, f.reading_timestamp, v.ingest_seq AS survivor_seq,
+       CASE WHEN f.ingest_seq = v.ingest_seq AND len(validation_errors) = 0 THEN 'clean'
+            WHEN f.ingest_seq = v.ingest_seq THEN 'quarantined'
+            WHEN row(f.city_name, f.country, f.latitude, f.longitude, f.temp_celsius, f.feels_like_celsius, f.humidity_pct,
+                     f.pressure_hpa, f.wind_speed_m_s, f.weather_condition, f.weather_description)
+              IS NOT DISTINCT FROM
+                 row(v.city_name, v.country, v.latitude, v.longitude, v.temp_celsius, v.feels_like_celsius, v.humidity_pct,
+                     v.pressure_hpa, v.wind_speed_m_s, v.weather_condition, v.weather_description) THEN 'repeat'
+            ELSE 'conflict' END AS fate,
+       len(validation_errors) = 0 AS in_warehouse
+FROM f JOIN v ON f.city_id IS NOT DISTINCT FROM v.city_id AND f.reading_timestamp IS NOT DISTINCT FROM v.reading_timestamp
+"""
+
 QUALITY_AUDIT_SQL = f"""
 WITH v AS ({VALIDATED_READINGS_SQL})
 SELECT (SELECT count(*) FROM weather_payloads) AS raw_count,

@@ -8,10 +8,7 @@ result read back from its stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from obsmart import presets
-from obsmart.operators.prepare import flatten_readings
 from obsmart.plans.search_jobs import stored_history_index
 from obsmart.session import new_run_dir
 from obsmart.streaming.health import fetch_health_stream, search_enrich_stream
@@ -21,31 +18,19 @@ from obsmart.streaming.ingest import (
     ingest_landing_stream,
     ingest_payload_stream,
 )
-from obsmart.streaming.ledger import FirstArrivalLedger
 from obsmart.streaming.sources import stream_table
 
 
-def _clean_rows(spark: SparkSession, ledger: FirstArrivalLedger) -> DataFrame:
-    """The stored clean readings; an empty table if no valid one has come."""
-    stored = ledger.clean(spark)
-    if stored is not None:
-        return stored
-    none = flatten_readings(spark.createDataFrame([], presets.RAW_SCHEMA), keep=())
-    return none.withColumn("processed_at", F.lit(None).cast("timestamp")).select(*presets.CLEAN_COLUMNS)
-
-
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream payloads into the clean store, then rebuild the star schema from it."""
+    """Stream payloads into the readings store and bring the star schema up to date; returns the clean readings."""
     root = new_run_dir(spark, "incremental_ingest")
-    ledger = ingest_payload_stream(stream_table(spark, data_dir, "weather_payloads"), root, rebuild_every=1)
-    return _clean_rows(spark, ledger)
+    return ingest_payload_stream(stream_table(spark, data_dir, "weather_payloads"), root).clean(spark)
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed files into the clean store, first document per key winning across batches."""
+    """Stream landed files into the readings store, first document per key winning across batches."""
     root = new_run_dir(spark, "stream_landing_files")
-    ledger = ingest_landing_stream(stream_table(spark, data_dir, "landing_files"), root)
-    return _clean_rows(spark, ledger)
+    return ingest_landing_stream(stream_table(spark, data_dir, "landing_files"), root).clean(spark)
 
 
 def stream_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,17 @@ class MissingSourceError(RuntimeError):
     """The source folder is missing, holds no Parquet files, or holds no rows."""
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is no such folder or no data file in it, and for nothing else."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Every Parquet file under ``path`` as one DataFrame.
 
     Raises :class:`MissingSourceError` when the folder is missing or holds no
-    Parquet files. Partition folders are read as plain subfolders.
+    Parquet files; any other error is passed on, so that a store that can't be
+    read never looks empty. Partition folders are read as plain subfolders.
     """
     try:
         df = (
@@ -24,6 +30,8 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
             .parquet(path)
         )
     except AnalysisException as err:
+        if not is_missing(err):
+            raise
         raise MissingSourceError(f"no Parquet data at {path}: {err}") from err
     if not df.columns:
         raise MissingSourceError(f"no Parquet data at {path}")
@@ -54,3 +62,11 @@ def profile_source(df: DataFrame) -> DataFrame:
     return columns.select(
         "position", "column_name", F.lower("data_type").alias("data_type"), total.scalar().cast("long").alias("row_count")
     )
+
+
+def show_source(df: DataFrame, rows: int = 5) -> None:
+    """Print what a load is about to read: row count, columns and a few rows. Fails on an empty source."""
+    require_rows(df)
+    print(f"source rows: {df.count()}")
+    df.printSchema()
+    df.show(rows, truncate=False)

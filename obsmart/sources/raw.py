@@ -9,11 +9,13 @@ Spark's ``from_json`` with the fixed raw schema, never an inferred one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart import presets
-from obsmart.functions import is_hidden_file, json_documents, landed_documents, parse_payload, utc_date
+from obsmart.functions import is_hidden_file, json_documents, landed_documents, original_documents, parse_payload, utc_date
 from obsmart.sources.sinks import append_new
 
 
@@ -49,12 +51,16 @@ def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     raises; an empty one gives no rows. Rows carry ``file_path`` and
     ``doc_index``.
     """
-    files = (
+    return documents(landing_bodies(spark, root), key="file_path")
+
+
+def landing_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` and ``body`` of every file under ``root`` that is not hidden or empty."""
+    return (
         spark.read.option("recursiveFileLookup", "true")
         .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
     )
-    return documents(files, key="file_path")
 
 
 def file_inventory(landing: DataFrame, path: str = "landing_path") -> DataFrame:
@@ -81,6 +87,18 @@ def unparsable_documents(landing: DataFrame, path: str = "landing_path") -> Data
     )
 
 
+def sample_documents(files: DataFrame, keys: Sequence[str] = ("file_id", "landing_path"), body: str = "body", limit: int = 5) -> DataFrame:
+    """The first ``limit`` documents of every file, as landed, hidden and broken files included.
+
+    One row per document: the file's ``keys``, its 0-based ``doc_index``, whether it is
+    ``parsable`` JSON, and its ``document_text``.
+    """
+    docs = files.select(*keys, F.posexplode(F.slice(original_documents(body), 1, limit)).alias("doc_index", "_d"))
+    return docs.select(
+        *keys, F.col("doc_index").cast("int"), F.col("_d.valid").alias("parsable"), F.col("_d.text").alias("document_text")
+    )
+
+
 def archive_landing(landing: DataFrame, archive: str, path: str = "landing_path") -> DataFrame:
     """Append the documents of files not archived yet to ``archive``; returns the whole archive.
 

@@ -1,4 +1,4 @@
-"""Writing clean readings, quarantine and the star schema."""
+"""Writing clean readings and quarantine."""
 
 from __future__ import annotations
 
@@ -89,12 +89,3 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace a published table folder."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path

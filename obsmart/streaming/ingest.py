@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from obsmart import presets
 from obsmart.operators.prepare import flatten_readings
 from obsmart.operators.star import city_partials, merge_partials, metrics_from_partials
-from obsmart.plans.batch import load_star
 from obsmart.sources.raw import read_raw_files
+from obsmart.stores.readings import ReadingStore
+from obsmart.stores.warehouse import Warehouse
 from obsmart.streaming.ledger import FirstArrivalLedger
 
 
@@ -36,97 +37,87 @@ def run_stream(
     return query
 
 
-def rebuild_star(spark: SparkSession, ledger: FirstArrivalLedger, root: str) -> None:
-    """Rebuild dimension and fact from the store, unless they hold its last committed batch.
+def _batches(ledger: FirstArrivalLedger, on_winners=None) -> Callable[[DataFrame, int], None]:
+    """The micro-batch handler that counts the first arrivals of raw payload rows."""
 
-    The batch is noted only after the rebuild, so one cut short is made up for next time.
-    """
-    log = ledger.committed(spark)
-    last = None if log is None else log.agg(F.max("batch_id")).first()[0]
-    noted = ledger._read(spark, f"{root}/rebuilt")
-    if last is None or (noted is not None and noted.first()["batch_id"] == last):
-        return
-    clean = ledger.clean(spark)
-    if clean is not None:
-        load_star(clean, root, report=False)
-    spark.createDataFrame([(last,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(f"{root}/rebuilt")
-
-
-def star_rebuilder(ledger: FirstArrivalLedger, root: str, every: int = 1):
-    """After every ``every``-th committed batch, rebuild dimension and fact from the store.
-
-    A full rebuild reads all stored readings, so ``every`` trades warehouse
-    freshness against that cost.
-    """
-
-    def rebuild(spark: SparkSession, entry: dict | None, batch_id: int) -> None:
-        if (batch_id + 1) % max(1, every) == 0:
-            rebuild_star(spark, ledger, root)
-
-    return rebuild
-
-
-def _batches(ledger: FirstArrivalLedger, to_readings, on_winners=None, after_commit=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        readings = to_readings(batch).persist()
+        readings = flatten_readings(batch, keep=ledger.order).persist()
         try:
-            entry = ledger.process(readings, batch_id, on_winners=on_winners)
+            ledger.process(readings, batch_id, on_winners=on_winners)
         finally:
             readings.unpersist()
-        if after_commit is not None:
-            after_commit(batch.sparkSession, entry, batch_id)
 
     return handle
 
 
-def payload_batches(ledger: FirstArrivalLedger, on_winners=None, after_commit=None) -> Callable[[DataFrame, int], None]:
-    """The micro-batch handler for raw payload rows."""
-    return _batches(ledger, lambda b: flatten_readings(b, keep=ledger.order), on_winners, after_commit)
+class ReadingIngest(ReadingStore):
+    """Readings under ``root`` that a stream adds to, and the star schema under ``<root>/warehouse``.
 
+    Every micro-batch is stored as it comes. The error rate is judged over all readings once
+    the available input is read, and the star schema follows only if it is within
+    ``threshold``. A batch that is run again changes nothing, as its readings are stored.
+    """
 
-def landing_batches(ledger: FirstArrivalLedger, on_winners=None, after_commit=None) -> Callable[[DataFrame, int], None]:
-    """The micro-batch handler for landed file rows (``file_id``, ``landing_path``, ``body``)."""
-    return _batches(ledger, lambda b: flatten_readings(read_raw_files(b), keep=ledger.order), on_winners, after_commit)
+    def __init__(self, root: str, order: dict[str, str], threshold: float = presets.DEFAULT_ERROR_RATE_THRESHOLD):
+        super().__init__(f"{root}/readings", order)
+        self.threshold = threshold
+        self.warehouse = Warehouse(f"{root}/warehouse")
+        self.checkpoint = f"{root}/checkpoint"
+
+    def run(
+        self, stream: DataFrame, to_readings: Callable[[DataFrame], DataFrame], processing_time: str | None, publish_every: int
+    ) -> ReadingIngest:
+        """Ingest what is available, judge it and publish; or keep running with ``processing_time``.
+
+        A running stream has no last batch. It publishes after every ``publish_every``-th one,
+        unless the error rate so far is too high, and goes on either way.
+        """
+        spark = stream.sparkSession
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            readings = to_readings(batch).persist()
+            try:
+                self.merge(readings)
+            finally:
+                readings.unpersist()
+            if processing_time and (batch_id + 1) % publish_every == 0 and (self.counts(spark)["error_rate"] or 0) <= self.threshold:
+                self.publish(spark, self.warehouse)
+
+        self.query = run_stream(stream, handle, self.checkpoint, processing_time)
+        if not processing_time:
+            self.check_error_rate(spark, self.threshold)
+            self.publish(spark, self.warehouse)
+        return self
 
 
 def ingest_payload_stream(
     stream: DataFrame,
     root: str,
-    threshold: float | None = presets.DEFAULT_ERROR_RATE_THRESHOLD,
+    threshold: float = presets.DEFAULT_ERROR_RATE_THRESHOLD,
     processing_time: str | None = None,
-    rebuild_every: int | None = None,
-) -> FirstArrivalLedger:
-    """Payload stream to the clean readings store under ``root``; first arrival wins.
-
-    With ``rebuild_every``, the star schema under ``<root>/warehouse`` is rebuilt
-    from the store after every that many committed batches.
-    """
-    ledger = FirstArrivalLedger(root, order=("ingest_seq",), threshold=threshold)
-    after = star_rebuilder(ledger, f"{root}/warehouse", rebuild_every) if rebuild_every else None
-    if rebuild_every:  # an earlier run may have stopped between a commit and its rebuild
-        rebuild_star(stream.sparkSession, ledger, f"{root}/warehouse")
-    ledger.query = run_stream(stream, payload_batches(ledger, after_commit=after), f"{root}/checkpoint", processing_time)
-    return ledger
+    publish_every: int = 1,
+) -> ReadingIngest:
+    """Payload stream to the readings store under ``root``; the lowest sequence of each key wins."""
+    ingest = ReadingIngest(root, {"ingest_seq": "long"}, threshold)
+    return ingest.run(stream, flatten_readings, processing_time, publish_every)
 
 
 def ingest_landing_stream(
     stream: DataFrame,
     root: str,
-    threshold: float | None = None,
+    threshold: float = presets.DEFAULT_ERROR_RATE_THRESHOLD,
     processing_time: str | None = None,
-    rebuild_every: int | None = None,
-) -> FirstArrivalLedger:
-    """Landed-file stream to the clean readings store; lowest file, then position, wins."""
-    ledger = FirstArrivalLedger(root, order=("file_id", "doc_index"), threshold=threshold)
-    after = star_rebuilder(ledger, f"{root}/warehouse", rebuild_every) if rebuild_every else None
-    ledger.query = run_stream(stream, landing_batches(ledger, after_commit=after), f"{root}/checkpoint", processing_time)
-    return ledger
+    publish_every: int = 1,
+) -> ReadingIngest:
+    """Landed-file stream to the readings store; the lowest file, then position, of each key wins."""
+    ingest = ReadingIngest(root, {"file_id": "long", "doc_index": "int"}, threshold)
+    return ingest.run(stream, lambda files: flatten_readings(read_raw_files(files), keep=tuple(ingest.order)), processing_time, publish_every)
 
 
 def audit_payload_stream(stream: DataFrame, root: str, processing_time: str | None = None) -> FirstArrivalLedger:
     """Running quality totals over a payload stream; only keys are stored."""
-    ledger = FirstArrivalLedger(root, order=("ingest_seq",), threshold=None, keep_rows=False)
-    ledger.query = run_stream(stream, payload_batches(ledger), f"{root}/checkpoint", processing_time)
+    ledger = FirstArrivalLedger(root, order=("ingest_seq",))
+    ledger.query = run_stream(stream, _batches(ledger), f"{root}/checkpoint", processing_time)
     return ledger
 
 
@@ -167,7 +158,7 @@ class CityMetricsState:
 
 def city_metrics_stream(stream: DataFrame, root: str, processing_time: str | None = None) -> CityMetricsState:
     """Keep the city metrics mart current as payloads stream in."""
-    ledger = FirstArrivalLedger(root, order=("ingest_seq",), threshold=None, keep_rows=False)
+    ledger = FirstArrivalLedger(root, order=("ingest_seq",))
     state = CityMetricsState(ledger)
-    state.query = run_stream(stream, payload_batches(ledger, on_winners=state.update), f"{root}/checkpoint", processing_time)
+    state.query = run_stream(stream, _batches(ledger, on_winners=state.update), f"{root}/checkpoint", processing_time)
     return state

@@ -1,6 +1,7 @@
-"""First-arrival ingest across micro-batches, with quarantine and exactly-once commits.
+"""First arrivals counted across micro-batches, with exactly-once commits.
 
-``foreachBatch`` runs :meth:`FirstArrivalLedger.process` on every micro-batch:
+For streams that need totals rather than rows: only the keys seen and their validity are
+stored. ``foreachBatch`` runs :meth:`FirstArrivalLedger.process` on every micro-batch:
 
 1. A batch whose commit marker exists was fully written before; replaying it
    changes nothing.
@@ -9,11 +10,9 @@
 3. Keys stored by earlier batches are removed with a null-safe anti-join. Only
    the reading-date partitions the batch touches are read, so the cost of a
    batch follows its own size and lateness, not the size of the history.
-4. Survivors are validated; the running error rate over all committed batches
-   plus this one may stop the query before anything is written.
-5. Clean rows and rejects (or just keys) are written into ``batch_id=`` partitions with
-   dynamic partition overwrite, so a retried batch replaces its own partial
-   output; the commit marker is written last.
+4. Survivors are validated, and their keys are written into ``batch_id=``
+   partitions with dynamic partition overwrite, so a retried batch replaces its
+   own partial output; the commit marker is written last.
 
 Readers only see batches with a commit marker. Late rows are accepted however
 late: no watermark is involved, and the state is the stored key set itself.
@@ -29,45 +28,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart import presets
-from obsmart.functions import join_codes, utc_date
+from obsmart.functions import utc_date
 from obsmart.operators.prepare import dedupe_readings
-from obsmart.operators.quality import ErrorRateExceededError, Rule, validate_rows
+from obsmart.operators.quality import Rule, validate_rows
+from obsmart.sources.clean import is_missing
 
 
 class FirstArrivalLedger:
-    """Stores under ``root``: ``clean`` and ``quarantine`` (or ``keys`` alone) and ``batches``.
-
-    With ``keep_rows`` the clean and quarantine sets hold every stored key;
-    without it only the keys and their validity are kept, for jobs that need
-    totals rather than rows.
-    """
+    """Keeps the ``keys`` seen and a log of ``batches`` under ``root``."""
 
     def __init__(
         self,
         root: str,
         order: Sequence[str] = ("ingest_seq",),
         rules: Sequence[Rule] | None = None,
-        threshold: float | None = presets.DEFAULT_ERROR_RATE_THRESHOLD,
-        keep_rows: bool = True,
     ):
         self.root = root.rstrip("/")
         self.order = tuple(order)
         self.rules = rules
-        self.threshold = threshold
-        self.keep_rows = keep_rows
 
     @property
     def keys_path(self) -> str:
         return f"{self.root}/keys"
 
-    @property
-    def clean_path(self) -> str:
-        return f"{self.root}/clean"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
-
     @property
     def batches_path(self) -> str:
         return f"{self.root}/batches"
@@ -77,7 +60,7 @@ class FirstArrivalLedger:
             return spark.read.parquet(path)
         except AnalysisException as err:
             # any other error must not pass for an empty store, or stored keys would look new
-            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if not is_missing(err):
                 raise
             return None
 
@@ -109,27 +92,15 @@ class FirstArrivalLedger:
         log = self.committed(spark)
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def _key_stores(self) -> list[str]:
-        """Where stored keys live: the clean and quarantine sets, or the key-only store."""
-        return [self.clean_path, self.quarantine_path] if self.keep_rows else [self.keys_path]
-
     def _earlier_keys(self, spark: SparkSession, batch_id: int, dates: list) -> DataFrame | None:
         known = [d for d in dates if d is not None]
         touched = F.col("reading_date").isin(known) if known else F.lit(False)
         if any(d is None for d in dates):
             touched = touched | F.col("reading_date").isNull()
-        parts = []
-        for path in self._key_stores():
-            rows = self._visible(spark, path)
-            if rows is not None:
-                rows = rows.where((F.col("batch_id") < batch_id) & touched)
-                parts.append(rows.select("reading_date", *presets.NATURAL_KEY))
-        if not parts:
+        rows = self._visible(spark, self.keys_path)
+        if rows is None:
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return rows.where((F.col("batch_id") < batch_id) & touched).select("reading_date", *presets.NATURAL_KEY)
 
     def running_totals(self, spark: SparkSession) -> DataFrame:
         """Totals over committed batches: raw, deduplicated, invalid and the error rate."""
@@ -187,24 +158,8 @@ class FirstArrivalLedger:
                 F.count_if(~F.col("is_valid")).alias("invalid_count"),
             ).first()
             raw = readings.count()
-            if self.threshold is not None:
-                before = self.running_totals(spark).first()
-                dedup = before["dedup_count"] + counts["dedup_count"]
-                invalid = before["invalid_count"] + counts["invalid_count"]
-                if dedup and invalid / dedup > self.threshold:
-                    raise ErrorRateExceededError(
-                        f"running error rate {invalid / dedup:.4f} is above {self.threshold:.4f} at batch {batch_id}",
-                        {"dedup_count": dedup, "invalid_count": invalid},
-                    )
             by_date = ["reading_date", "batch_id"]
-            if self.keep_rows:
-                clean = fresh.where("is_valid").select(*presets.CLEAN_COLUMNS, *by_date)
-                self._write(clean, self.clean_path, by_date)
-                rejects = fresh.where(~F.col("is_valid")).withColumn("validation_errors", join_codes("validation_errors"))
-                rejects = rejects.select(*self.order, *presets.QUARANTINE_COLUMNS, *by_date)
-                self._write(rejects, self.quarantine_path, by_date)
-            else:
-                self._write(fresh.select(*by_date, *presets.NATURAL_KEY, "is_valid"), self.keys_path, by_date)
+            self._write(fresh.select(*by_date, *presets.NATURAL_KEY, "is_valid"), self.keys_path, by_date)
             if on_winners is not None:
                 on_winners(fresh, batch_id)
             entry = {
@@ -232,13 +187,3 @@ class FirstArrivalLedger:
         """
         balanced = df.hint("rebalance", *partition_by)
         balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-    def clean(self, spark: SparkSession) -> DataFrame | None:
-        """Clean rows of committed batches, with the load time of their first processing."""
-        rows = self._visible(spark, self.clean_path)
-        return None if rows is None else rows.select(*presets.CLEAN_COLUMNS)
-
-    def quarantine(self, spark: SparkSession) -> DataFrame | None:
-        """Rejected first arrivals of committed batches, with their codes; each key once."""
-        rows = self._visible(spark, self.quarantine_path)
-        return None if rows is None else rows.drop("batch_id", "reading_date")

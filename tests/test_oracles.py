@@ -8,6 +8,7 @@ from obsmart.plans import fetch_jobs as FJ
 from obsmart.plans import history_jobs as HJ
 from obsmart.plans import payload_jobs as PJ
 from obsmart.plans import search_jobs as SJ
+from obsmart.plans import store_jobs as StJ
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -63,6 +64,13 @@ CASES = [
     (HJ.hourly_temperature_profile, HJ.HOURLY_TEMPERATURE_PROFILE_SQL),
     (HJ.late_loads_by_city, HJ.LATE_LOADS_BY_CITY_SQL),
     (FJ.fetch_status_daily, FJ.FETCH_STATUS_DAILY_SQL),
+    (PJ.trace_payloads, PJ.TRACED_PAYLOADS_SQL),
+    (HJ.tracked_in_warehouse, HJ.TRACKED_READINGS_SQL),
+    (StJ.open_warehouse, StJ.OPENED_WAREHOUSE_SQL),
+    (StJ.extend_star, StJ.STAR_LOADS_SQL),
+    (StJ.backfill_payloads, StJ.BACKFILLED_PAYLOADS_SQL),
+    (StJ.retire_readings, StJ.RETIRED_READINGS_SQL),
+    (StJ.apply_rule_limits, StJ.MOVED_READINGS_SQL),
 ]
 
 

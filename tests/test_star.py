@@ -12,6 +12,7 @@ from obsmart.operators.numbering import number_rows
 from obsmart.operators.star import build_dimension, build_fact, check_row_conservation, city_metrics, star_join
 from obsmart.plans.batch import load_star, load_star_from_path
 from obsmart.sources.clean import MissingSourceError
+from obsmart.stores.warehouse import FACT, Warehouse
 from tests.payloads import READING_SCHEMA, small_warehouse, utc
 
 
@@ -57,8 +58,8 @@ def test_load_guards(spark, scratch):
 
 def test_load_publishes_partitioned_fact_and_views(spark, scratch):
     star = load_star(small_warehouse(spark), f"{scratch}/wh", report=False)
-    folders = sorted(f for f in os.listdir(f"{scratch}/wh/fact_weather_readings") if f.startswith("reading_date="))
-    assert folders == [f"reading_date=2027-02-0{day}" for day in (1, 2, 3)]
+    folders = {str(f.day) for f in Warehouse(f"{scratch}/wh").store.current(spark) if f.table == FACT}
+    assert folders == {f"2027-02-0{day}" for day in (1, 2, 3)}
     keys = [r.reading_key for r in star.fact.orderBy("reading_timestamp", "city_id").collect()]
     assert keys == [1, 2, 3, 4, 5]
     assert spark.sql("select count(*) from vw_city_weather_metrics").first()[0] == 3

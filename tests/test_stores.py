@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from obsmart.plans import history_jobs, landing_jobs, payload_jobs
 from obsmart.sources.raw import archive_landing, archive_report, archived_documents, read_raw_files, unparsable_documents
+from obsmart.stores.warehouse import open_warehouse
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.payloads import FETCHED, payload, payload_frame, small_warehouse, utc
@@ -65,7 +66,7 @@ def test_extended_history_keeps_stored_readings_and_repeats_cleanly(spark, scrat
     assert_same_rows(first.drop("processed_at"), payload_jobs.EXTENDED_HISTORY_SQL, folder)
     before = _rows(first)
     assert _rows(payload_jobs.extend_history(spark, folder, root=scratch)) == before
-    assert spark.read.parquet(f"{scratch}/warehouse/fact_weather_readings").count() == len(before)
+    assert open_warehouse(spark, f"{scratch}/warehouse").fact.count() == len(before)
 
 
 def test_recovered_readings_join_the_clean_ones_once(spark, scratch):

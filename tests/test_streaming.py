@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
 
 import pytest
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from obsmart.operators.fetchlog import fetch_success_gate
 from obsmart.operators.prepare import flatten_readings
-from obsmart.operators.quality import quality_audit
+from obsmart.operators.quality import ErrorRateExceededError, quality_audit
 from obsmart.operators.star import city_metrics
 from obsmart.plans import search_jobs
 from obsmart.plans.batch import validated_payloads, validated_landing_files
 from obsmart.operators.quality import route_valid, stamp_processed_at
+from obsmart.stores.readings import ReadingStore
+from obsmart.stores.warehouse import Warehouse, open_warehouse
 from obsmart.streaming.health import fetch_health_stream, search_enrich_stream
 from obsmart.streaming.ingest import audit_payload_stream, city_metrics_stream, ingest_landing_stream, ingest_payload_stream
-from obsmart.streaming.ledger import FirstArrivalLedger
 from obsmart.streaming.sources import stream_parquet
 from tests.conftest import data_dir
 from tests.payloads import faulty, filler, payload_frame
@@ -71,12 +73,11 @@ def test_stream_over_batches_equals_the_batch_transform(spark, payload_parts, sc
     table, folder = payload_parts
     stream = stream_parquet(spark, folder, table.schema, max_files_per_trigger=1)
     ledger = ingest_payload_stream(stream, f"{scratch}/store")
-    assert ledger.committed(spark).count() == 4
+    assert [p["numInputRows"] > 0 for p in ledger.query.recentProgress].count(True) == 4
     _same(ledger.clean(spark).select(*READING_COLS), _expected_clean(table))
-    totals = ledger.running_totals(spark).first()
+    totals = ledger.counts(spark)
     audit = quality_audit(validated_payloads(table)).first()
-    assert (totals.raw_count, totals.dedup_count, totals.invalid_count) == (
-        audit.raw_count, audit.dedup_count, audit.invalid_count)
+    assert (totals["dedup_count"], totals["invalid_count"]) == (audit.dedup_count, audit.invalid_count)
     q = ledger.quarantine(spark)
     assert q.count() == audit.invalid_count == q.select("city_id", "reading_timestamp").distinct().count()
 
@@ -92,32 +93,61 @@ def test_restart_resumes_without_loss_or_duplicates(spark, payload_parts, scratc
     for p in parts[2:]:
         os.link(f"{folder}/{p}", f"{live}/{p}")
     ledger = ingest_payload_stream(stream_parquet(spark, live, table.schema, 1), f"{scratch}/store")
-    assert ledger.committed(spark).count() == 4
+    assert [p["numInputRows"] > 0 for p in ledger.query.recentProgress].count(True) == 2
     _same(ledger.clean(spark).select(*READING_COLS), _expected_clean(table))
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
-    ledger = FirstArrivalLedger(f"{scratch}/store")
+    store = ReadingStore(f"{scratch}/store", {"ingest_seq": "long"})
     first = flatten_readings(payload_frame(spark, [filler(i) for i in range(10)]))
-    ledger.process(first, 0)
-    before = ledger.clean(spark).collect()
-    assert ledger.process(first, 0) is None
-    late_copy = flatten_readings(payload_frame(spark, [filler(3), filler(11)], start_seq=100))
-    ledger.process(late_copy, 1)
-    after = ledger.clean(spark)
+    assert store.merge(first)
+    before = store.clean(spark).collect()
+    assert not store.merge(first)
+    assert store.merge(flatten_readings(payload_frame(spark, [filler(3), filler(11)], start_seq=100)))
+    after = store.clean(spark)
     assert after.count() == 11
     assert sorted(map(tuple, before)) == sorted(map(tuple, after.where("city_id <> 2011").collect()))
 
 
-def test_running_error_rate_stops_the_stream(spark, scratch):
-    from obsmart.operators.quality import ErrorRateExceededError
+BAD = ("TEMP_OUT_OF_BOUNDS", "LATITUDE_OUT_OF_BOUNDS", "LONGITUDE_OUT_OF_BOUNDS")
 
-    ledger = FirstArrivalLedger(f"{scratch}/store")
-    ledger.process(flatten_readings(payload_frame(spark, [filler(i) for i in range(8)])), 0)
-    bad = [faulty(k) for k in ("TEMP_OUT_OF_BOUNDS", "LATITUDE_OUT_OF_BOUNDS", "LONGITUDE_OUT_OF_BOUNDS")]
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_error_rate_is_judged_once_all_input_is_read(spark, scratch, files_per_batch):
+    # the first file is mostly invalid, the whole input is not
+    payload_frame(spark, [faulty(BAD[0]), filler(0)]).coalesce(1).write.parquet(f"{scratch}/in/a")
+    payload_frame(spark, [filler(i) for i in range(1, 19)], start_seq=10).coalesce(1).write.parquet(f"{scratch}/in/b")
+    schema = spark.read.parquet(f"{scratch}/in/a").schema
+    stream = stream_parquet(spark, f"{scratch}/in/*", schema, files_per_batch)
+    ingest = ingest_payload_stream(stream, f"{scratch}/store")
+    assert ingest.clean(spark).count() == 19 == open_warehouse(spark, f"{scratch}/store/warehouse").fact.count()
+
+
+def test_a_stream_with_too_many_errors_fails_without_touching_the_star_schema(spark, scratch):
+    payload_frame(spark, [filler(i) for i in range(8)]).write.parquet(f"{scratch}/in/a")
+    schema = spark.read.parquet(f"{scratch}/in/a").schema
+    run = lambda: ingest_payload_stream(stream_parquet(spark, f"{scratch}/in/*", schema), f"{scratch}/store")
+    run()
+    payload_frame(spark, [faulty(k) for k in BAD], start_seq=50).write.parquet(f"{scratch}/in/b")
     with pytest.raises(ErrorRateExceededError):
-        ledger.process(flatten_readings(payload_frame(spark, bad, start_seq=50)), 1)
-    assert ledger.committed(spark).count() == 1 and ledger.clean(spark).count() == 8
+        run()
+    assert open_warehouse(spark, f"{scratch}/store/warehouse").fact.count() == 8
+    payload_frame(spark, [filler(i) for i in range(8, 20)], start_seq=60).write.parquet(f"{scratch}/in/c")
+    assert run().quarantine(spark).count() == 3
+    assert open_warehouse(spark, f"{scratch}/store/warehouse").fact.count() == 20
+
+
+def test_files_out_of_order_give_the_same_readings(spark, payload_parts, scratch):
+    table, folder = payload_parts
+    live = f"{scratch}/landing"
+    os.makedirs(live)
+    for i, part in enumerate([2, 0, 3, 1]):
+        shutil.copy(f"{folder}/part_{part:03d}.parquet", f"{live}/{i}.parquet")
+        os.utime(f"{live}/{i}.parquet", (time.time() - 1000 + i, time.time() - 1000 + i))
+    ingest = ingest_payload_stream(stream_parquet(spark, live, table.schema, 1), f"{scratch}/store")
+    clean = ingest.clean(spark)
+    _same(clean.select(*READING_COLS), _expected_clean(table))
+    _same(open_warehouse(spark, f"{scratch}/store/warehouse").fact, Warehouse(f"{scratch}/whole").build(clean).fact)
 
 
 def test_streamed_city_metrics_equal_the_batch_mart(spark, payload_parts, scratch):
@@ -192,15 +222,18 @@ def test_a_running_stream_picks_up_new_files(spark, payload_parts, scratch):
     _same(ledger.clean(spark).select(*READING_COLS), _expected_clean(table))
 
 
-def test_star_schema_is_rebuilt_as_batches_commit(spark, payload_parts, scratch):
+def test_a_running_stream_keeps_the_star_schema_current(spark, payload_parts, scratch):
     table, folder = payload_parts
-    ledger = ingest_payload_stream(stream_parquet(spark, folder, table.schema, 2), f"{scratch}/store", rebuild_every=1)
-    fact = spark.read.parquet(f"{scratch}/store/warehouse/fact_weather_readings")
-    dim = spark.read.parquet(f"{scratch}/store/warehouse/dim_cities")
-    clean = ledger.clean(spark)
-    assert fact.count() == clean.count()
-    assert dim.count() == clean.select("city_id").distinct().count()
-    assert fact.agg(F.min("reading_key"), F.max("reading_key")).first() == (1, clean.count())
+    stream = stream_parquet(spark, folder, table.schema, 2)
+    ledger = ingest_payload_stream(stream, f"{scratch}/store", processing_time="1 second")
+    try:
+        ledger.query.processAllAvailable()
+    finally:
+        ledger.query.stop()
+    star, clean = open_warehouse(spark, f"{scratch}/store/warehouse"), ledger.clean(spark)
+    assert star.fact.count() == clean.count()
+    assert star.dimension.count() == clean.select("city_id").distinct().count()
+    assert star.fact.agg(F.min("reading_key"), F.max("reading_key")).first() == (1, clean.count())
 
 
 def test_fetch_health_resumes_from_its_checkpoint(spark, scratch):
@@ -270,25 +303,29 @@ def test_a_rebuild_cut_short_is_made_up_for_after_a_restart(spark, scratch, monk
 
     table = payload_frame(spark, [filler(i) for i in range(5)])
     table.write.parquet(f"{scratch}/in")
-    run = lambda: ingest.ingest_payload_stream(stream_parquet(spark, f"{scratch}/in", table.schema), f"{scratch}/s", rebuild_every=1)
+    run = lambda: ingest.ingest_payload_stream(stream_parquet(spark, f"{scratch}/in", table.schema), f"{scratch}/s")
 
     def crash(*args, **kwargs):
         raise RuntimeError("lost")
 
     with monkeypatch.context() as broken:
-        broken.setattr(ingest, "load_star", crash)
+        broken.setattr(ingest.Warehouse, "follow", crash)
         with pytest.raises(Exception, match="lost"):
             run()
     run()
-    assert spark.read.parquet(f"{scratch}/s/warehouse/fact_weather_readings").count() == 5
+    assert open_warehouse(spark, f"{scratch}/s/warehouse").fact.count() == 5
 
 
-def test_a_stream_without_valid_documents_gives_an_empty_table(spark, scratch):
+def test_a_stream_without_documents_gives_an_empty_table_and_a_broken_one_fails(spark, scratch):
     from obsmart.plans.stream_jobs import stream_landing_files
 
-    # A made-up landed file without content worth keeping.
-    row = (1, "2026/09/22/a_20260922_063000.json", "{", "2026-09-22 06:30:00")
-    files = spark.createDataFrame([row], "file_id long, landing_path string, body string, at string")
-    files.select("file_id", "landing_path", F.to_timestamp("at").alias("fetched_at"), "body").write.parquet(f"{scratch}/landing_files.parquet")
-    result = stream_landing_files(spark, scratch)
+    # Made-up landed files without content worth keeping.
+    for name, body in (("empty", " \n"), ("broken", "{")):
+        row = (1, "2026/09/22/a_20260922_063000.json", body, "2026-09-22 06:30:00")
+        files = spark.createDataFrame([row], "file_id long, landing_path string, body string, at string")
+        files = files.select("file_id", "landing_path", F.to_timestamp("at").alias("fetched_at"), "body")
+        files.write.parquet(f"{scratch}/{name}/landing_files.parquet")
+    result = stream_landing_files(spark, f"{scratch}/empty")
     assert result.count() == 0 and "processed_at" in result.columns
+    with pytest.raises(ErrorRateExceededError):
+        stream_landing_files(spark, f"{scratch}/broken")
