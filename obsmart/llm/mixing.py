@@ -96,5 +96,5 @@ def mix_sources(
     joined = lined.join(slices, F.col("from").eqNullSafe(F.col("to")) & (F.col("slice") == F.col("part")))
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
     rest = F.col("target") - whole * F.col("source_size")
-    copies = whole + F.when(F.col("ahead") + F.col("middle") <= rest, 1).otherwise(0)
+    copies = whole + F.when((rest > 0) & (F.col("ahead") + F.col("middle") <= rest), 1).otherwise(0)
     return joined.select("row.*", "source_size", "target", copies.alias("copies"), (copies * F.col("words")).alias("taken"))

@@ -99,6 +99,16 @@ def _windows(length: int, period: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
+def _without(data: bytes, start: int, end: int, words: W.Words, first: int, gone: np.ndarray) -> str:
+    """A text without each run of ``gone`` words, cut from its first word to the end of its last one."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]]))).reshape(-1, 2) + first
+    kept, at = [], start
+    for a, b in zip(words.start[edges[:, 0]].tolist(), words.end[edges[:, 1] - 1].tolist()):
+        kept.append(data[at:a])
+        at = b
+    return b"".join([*kept, data[at:end]]).decode("utf-8", "replace")
+
+
 def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.text_chunks(batches, "text"):
@@ -111,13 +121,14 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             gone = np.cumsum(cover)[:-1] > 0
             gone |= np.repeat(copies & (words.counts >= length), words.counts)
             data, texts, digests, removed = words.data.tobytes(), [], [], []
+            offsets = W.text_bytes(batch.column("text"))[1]
             for i, whole in enumerate(batch.column("text")):
                 a, b = words.first[i], words.first[i + 1]
                 left = np.flatnonzero(~gone[a:b]) + a
                 kept = b" ".join([data[s:e] for s, e in zip(words.start[left].tolist(), words.end[left].tolist())])
                 removed.append(int(b - a - len(left)))
                 digests.append(hashlib.sha256(kept).hexdigest())
-                texts.append(kept.decode("utf-8", "replace") if removed[-1] else whole.as_py())
+                texts.append(_without(data, int(offsets[i]), int(offsets[i + 1]), words, a, gone[a:b]) if removed[-1] else whole.as_py())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -136,9 +147,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     """Cut every word that lies in ``length`` words which already start earlier.
 
     ``docs`` has ``doc_id`` (unique, the order of the corpus) and ``text``; further
-    columns are ignored. Returns ``doc_id``, ``text`` (unchanged where nothing goes,
-    else the kept words joined by one space), ``n_words``, ``n_removed`` and
-    ``kept_sha256`` (of the kept words joined by one space).
+    columns are ignored. Returns ``doc_id``, ``text`` (with all white space outside the
+    cuts), ``n_words``, ``n_removed`` and ``kept_sha256`` (of the kept words joined by one
+    space).
 
     A null text has no words and stays null; texts shorter than a window stay as they
     are; a document without id is left out, as it has no place in the order; rows that

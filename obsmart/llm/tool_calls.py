@@ -41,15 +41,17 @@ def canonical_json(value: Any) -> str:
 def schema_errors(value: Any, schema: Mapping[str, Any], at: str = "$") -> list[str]:
     """Where ``value`` breaks a JSON schema.
 
-    Knows ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties: false``,
+    Knows ``type`` (one or a list), ``enum``, ``required``, ``properties``, ``additionalProperties: false``,
     ``items``, ``minimum``, ``maximum`` and ``maxLength``. A reference to another call's
     result fits everywhere, as its value isn't known.
     """
     if isinstance(value, dict) and set(value) == {REFERENCE}:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind in ("number", "integer"))):
-        return [f"{at}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    fits = (isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("number", "integer")) for kind in kinds)
+    if kinds and not any(fits):
+        return [f"{at}: not of type {' or '.join(kinds)}"]
     errors = [f"{at}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -135,7 +137,8 @@ def _format(messages: list[dict[str, Any]], schemas: Mapping[str, Mapping[str, A
         first = call_id is None or owners[call_id] == number
         answer = results.get(call_id) if first and call_id is not None else None
         status = "repeated" if not first else "cyclic" if level is None else "unanswered" if answer is None else "linked"
-        errors = errors + [f"no call {i}" for i in uses if i not in owners]
+        # half of a surrogate pair, which JSON may hold, has no place in a text column
+        errors = [e.encode("utf-8", "backslashreplace").decode() for e in errors + [f"no call {i}" for i in uses if i not in owners]]
         facts[at].append({"call_id": call_id, "name": name, "level": level, "status": status, "errors": errors})
         result = None if answer is None else messages[answer]["text"]
         texts[at].append(

@@ -80,6 +80,15 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[1, None, 4].errors == ["arguments are not JSON"]
 
 
+def test_odd_arguments_and_schemas_are_errors_of_their_call(spark):
+    # made-up calls: names and references with half of a surrogate pair, and a tool that takes several types
+    calls = [{"id": str(i), "name": "f", "arguments": a} for i, a in enumerate(['{"\\ud800": 1}', '{"n": {"$ref": "\\udfff"}}', '{"n": null}', '{"n": true}'])]
+    table = spark.createDataFrame([(1, 0, "assistant", None, calls, None)], f"conv_id long, turn long, role string, text string, tool_calls {tool_calls.CALLS_TYPE}, tool_call_id string")
+    schema = {"type": "object", "properties": {"n": {"type": ["integer", "null"]}}, "additionalProperties": False}
+    errors = [c.errors for c in tool_calls.format_chats(table, {"f": schema}).first().calls]
+    assert errors == [["$.\\ud800: unknown"], ["no call \\udfff"], [], ["$.n: not of type integer or null"]]
+
+
 def test_every_message_of_a_chat_is_written_in_order(spark):
     # made-up chats without any tool call, one of them longer than what is written at a time
     rows = [(c, t, "user" if t % 2 else "system", f"say {t}") for c, n in ((1, 2500), (2, 3)) for t in range(n)] + [(None, 0, "user", None)] * 2

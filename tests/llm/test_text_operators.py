@@ -130,6 +130,13 @@ def test_targets_fill_up_to_their_limits(spark, docs, none):
     again = mixing.mix_sources(sized.repartition(3)).collect()
     assert {r.doc_id: r.taken for r in mixed} == {r.doc_id: r.taken for r in again}
     assert mixing.mix_sources(none.withColumn("size", F.lit(1))).count() == 0
+    largest = max(r.size for r in mixed)
+    for source in {r.source for r in mixed}:
+        own = [r for r in mixed if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= largest / 2
+    heavy = sized.where("source = 's1' OR size = 0 OR source = 's2'")
+    alone = mixing.mix_sources(heavy, weights=lambda s: s.withColumn("weight", F.when(F.col("source") == "s1", 1000.0).otherwise(1.0)))
+    assert alone.agg(F.max("copies")).first()[0] == 3
 
 
 def test_scores_match_counts(docs, none):
