@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept and the data
 folder, and returns documents again; its result is stored before the next one reads it.
 The last stage adds how often each document enters the mix.
+
+Documents are told apart by ``doc_id``: rows that repeat one count as one document, and a
+document without one is left out.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
     kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS).dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
