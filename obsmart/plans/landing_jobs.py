@@ -9,6 +9,7 @@ from obsmart.plans.batch import run_transform, validated_landing_files
 from obsmart.session import new_run_dir
 from obsmart.sources import raw as R
 from obsmart.sources.clean import read_clean
+from obsmart.sources.sinks import stored
 from obsmart.sources.tables import read_table
 
 LANDING = "landing_files"
@@ -50,7 +51,8 @@ def archive_landing(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files whose content repeats an earlier file."""
-    return R.replayed_files(_landing(spark, data_dir))
+    landing = _landing(spark, data_dir)
+    return R.replayed_files(landing, stored(R.repeated_bodies(landing), new_run_dir(spark, "replayed_files")))
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -134,22 +134,30 @@ def archive_report(archive: DataFrame) -> DataFrame:
     )
 
 
-def replayed_files(landing: DataFrame) -> DataFrame:
-    """Files whose body repeats that of a file with a lower ``file_id``.
-
-    Bodies are grouped by SHA-256 digest and length rather than shuffled whole;
-    the earliest file per digest is the original. Empty bodies are left out.
-    """
-    files = landing.where(F.length("body") > 0).select(
-        "file_id", "landing_path", F.sha2("body", 256).alias("_digest"), F.length("body").alias("_len")
+def _digests(landing: DataFrame) -> DataFrame:
+    """Files that are not empty, with digest and length in place of their body."""
+    return landing.where(F.length("body") > 0).select(
+        "file_id", "landing_path", F.sha2("body", 256).alias("digest"), F.length("body").alias("length")
     )
-    repeated = files.groupBy("_digest", "_len").agg(
+
+
+def repeated_bodies(landing: DataFrame) -> DataFrame:
+    """For each body that several files share, its digest and length, and the first of the files."""
+    repeated = _digests(landing).groupBy("digest", "length").agg(
         F.min(F.struct("file_id", "landing_path")).alias("_o"), F.count(F.lit(1)).alias("_n")
     )
-    originals = repeated.where("_n > 1").select(
-        "_digest", "_len", F.col("_o.file_id").alias("original_file_id"), F.col("_o.landing_path").alias("original_path")
+    return repeated.where("_n > 1").select(
+        "digest", "length", F.col("_o.file_id").alias("original_file_id"), F.col("_o.landing_path").alias("original_path")
     )
-    joined = files.join(originals, ["_digest", "_len"], "inner")
+
+
+def replayed_files(landing: DataFrame, originals: DataFrame) -> DataFrame:
+    """Files whose body repeats that of a file with a lower ``file_id``.
+
+    ``originals`` is what :func:`repeated_bodies` gives. Store it first: then the join is
+    split where very many files share one body. Empty bodies are left out.
+    """
+    joined = _digests(landing).join(originals, ["digest", "length"], "inner")
     return joined.where(F.col("file_id") > F.col("original_file_id")).select(
         "file_id", "landing_path", "original_file_id", "original_path"
     )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsmart.plans import history_jobs as HJ
+from obsmart.plans import landing_jobs as LJ
 from obsmart.plans import payload_jobs as PJ
 from tests.compare import assert_same_rows
 
@@ -90,7 +91,9 @@ def test_hot_key_payload_results_are_exact(spark, hot_key_payloads, job, sql):
     assert_same_rows(job(spark, hot_key_payloads), sql, hot_key_payloads)
 
 
-def test_hot_city_join_is_split(spark, skewed):
+@pytest.fixture()
+def small_partitions(spark):
+    """Settings under which a few kilobytes on one key already count as skew."""
     small = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -103,10 +106,26 @@ def test_hot_city_join_is_split(spark, skewed):
     before = {k: spark.conf.get(k, None) for k in small}
     for k, v in small.items():
         spark.conf.set(k, v)
-    try:
-        joined = HJ.star_join(spark, skewed)
-        assert len(joined.collect()) == 30000
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _assert_split(joined, rows):
+    assert len(joined.collect()) == rows
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_city_join_is_split(spark, skewed, small_partitions):
+    _assert_split(HJ.star_join(spark, skewed), 30000)
+
+
+def test_joins_split_a_hot_payload_key_and_a_hot_file_body(spark, hot_key_payloads, scratch, small_partitions):
+    payloads = spark.read.parquet(f"{hot_key_payloads}/weather_payloads.parquet").count()
+    _assert_split(PJ.trace_payloads(spark, hot_key_payloads), payloads)
+    files = spark.range(30000).select(
+        F.col("id").alias("file_id"), F.concat(F.lit("a/"), "id").alias("landing_path"),
+        F.when(F.col("id") % 3 == 0, F.lit("{}")).otherwise(F.concat((F.col("id") / 2).cast("long"), F.lit(" "))).alias("body"),
+    )
+    files.repartition(9).write.parquet(f"{scratch}/landing_files.parquet")
+    _assert_split(LJ.replayed_files(spark, scratch), 9999 + 10000 // 2)
