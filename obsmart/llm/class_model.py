@@ -1,13 +1,14 @@
 """A class-based bigram language model, trained and applied to whole corpora.
 
 Each word belongs to a class; a text's probability is that of its sequence of classes times
-that of each word in its class. Classes are found by exchange clustering: one symbol after
-the other moves to the class in which neighbouring classes predict each other best.
-
-Exchange clustering needs the bigram counts of all symbols in one place, so it starts with a
-fixed number: the most frequent words are symbols of their own, all others share one with
-the words that end alike. Then every other word of the training texts moves to the class
-that fits best between the classes of its own neighbours, wherever it occurs.
+that of each word in its class. Classes are found by exchange: words move to the class in
+which neighbouring classes predict each other best, round after round until few still move.
+
+One word at a time can only move where the bigram counts of all are in one place, so the
+start is made with a fixed number of symbols: the most frequent words, and groups of words
+that end alike. Then rounds over all training texts follow, in which every frequent word
+moves on its own, all at once, by the present classes of its neighbours. At last each rarer
+word picks the class that fits best wherever it occurs.
 Counts and classes cover all training texts and all words; those of a fixed number of
 frequent words are sent to every task, the others are joined.
 """
@@ -31,15 +32,21 @@ OWN_SYMBOLS = 767
 ENDINGS = 256
 ENDING_BYTES = 3
 CLASSES = 64
-#: Words whose counts every task holds.
+#: Words whose counts and classes every task holds, and which move in every round.
 SENT_WORDS = 1 << 16
+#: Rounds end once words with at most this share of all tokens moved, or after this many.
+SETTLED_SHARE = 0.1
+ROUNDS = 10
+#: Words whose neighbours travel in one row.
+ROW_WORDS = 512
 
 
-def _endings(words: W.Words) -> np.ndarray:
-    code = np.zeros(len(words.start), np.uint64)
+def _endings(words: W.Words, which: np.ndarray) -> np.ndarray:
+    start, end = words.start[which], words.end[which]
+    code = np.zeros(len(which), np.uint64)
     for back in range(1, ENDING_BYTES + 1):
-        at = words.end - back
-        code = code << np.uint64(8) | np.where(at >= words.start, words.data[np.maximum(at, 0)], 0).astype(np.uint64)
+        at = end - back
+        code = code << np.uint64(8) | np.where(at >= start, words.data[np.maximum(at, 0)], 0).astype(np.uint64)
     return (W.mix(code) % np.uint64(ENDINGS)).astype(np.int64)
 
 
@@ -54,31 +61,44 @@ def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in W.text_chunks(batches, "text"):
         words = W.split_words(batch.column("text"), lower=True)
-        found, times = np.unique(W.hash_words(words), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["word", "n"])
+        found, first, times = np.unique(W.hash_words(words), return_index=True, return_counts=True)
+        columns = [pa.array(found.view(np.int64)), pa.array(times), pa.array(_endings(words, first).astype(np.int32))]
+        yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "ending"])
+
+
+#: The end of a text is a token with a symbol of its own.
+END = OWN_SYMBOLS
+SYMBOLS = OWN_SYMBOLS + 1 + ENDINGS
 
 
 @dataclass
 class Vocabulary:
-    """Hashes of the frequent words in order, their counts, and their symbols (-1: by ending)."""
+    """Hashes of the frequent words in order, and their counts.
+
+    Tokens are numbered: first these words, then the end of a text, then all other words by
+    their endings.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
 
-    def look_up(self, words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, symbol and count (-1 if not held) of each word."""
-        hashes = W.hash_words(words).view(np.int64)
-        at, held = _find(self.words, hashes)
-        if not held.any():
-            return hashes, OWN_SYMBOLS + 1 + _endings(words), np.full(len(hashes), -1)
-        own = np.where(held, self.symbols[at], -1)
-        return hashes, np.where(own >= 0, own, OWN_SYMBOLS + 1 + _endings(words)), np.where(held, self.counts[at], -1)
+    @property
+    def end(self) -> int:
+        """Number of the end of a text."""
+        return len(self.words)
 
+    @property
+    def size(self) -> int:
+        """How many numbers there are."""
+        return self.end + 1 + ENDINGS
 
-#: The end of a text is a token with a symbol of its own.
-END = OWN_SYMBOLS
-SYMBOLS = OWN_SYMBOLS + 1 + ENDINGS
+    def look_up(self, words: W.Words) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and number of each word."""
+        hashes = W.hash_words(words).view(np.int64)
+        numbers, held = _find(self.words, hashes)
+        far = np.flatnonzero(~held)
+        numbers[far] = self.end + 1 + _endings(words, far)
+        return hashes, numbers
 
 
 def _with_ends(values: np.ndarray, words: W.Words, end: int) -> np.ndarray:
@@ -149,12 +169,10 @@ def cluster(bigrams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
 class ClassModel:
     """``steps[a, b]``: log10 probability of class ``b`` after class ``a``, over the smoothed size of ``b``.
 
-    ``of`` has the class of each symbol, which new words take; ``classes`` those of the
-    vocabulary's words.
+    ``of`` has the class of each of the vocabulary's numbers; new words take that of their ending.
     """
 
     of: np.ndarray
-    classes: np.ndarray
     steps: np.ndarray
     vocabulary: Vocabulary
     tokens: int
@@ -178,39 +196,74 @@ def _least_count(counts: DataFrame) -> int:
     return least
 
 
-def _fits(bigrams: np.ndarray, of: np.ndarray) -> np.ndarray:
+def _count_neighbours(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray) -> np.ndarray:
+    """How often each class (column) stands before each number, and in the second half, behind it.
+
+    The result has a fixed size, whatever the corpus: it fits a task and Spark's driver.
+    """
+    width = 2 * CLASSES
+    rows = -(-vocabulary.size // ROW_WORDS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, one = np.zeros(rows * ROW_WORDS * width, np.int32), np.int32(1)  # of one type, else adding is slow
+        for batch in W.text_chunks(batches, "text"):
+            words = W.split_words(batch.column("text"), lower=True)
+            line = _with_ends(vocabulary.look_up(words)[1], words, vocabulary.end)
+            classes = of[line]
+            np.add.at(seen, line[1:] * width + classes[:-1], one)
+            np.add.at(seen, line[:-1] * width + CLASSES + classes[1:], one)
+        seen = seen.reshape(rows, -1)
+        for row in np.flatnonzero(seen.any(axis=1)).tolist():
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([seen[row].tobytes()])], names=["row", "seen"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, seen in zip(batch.column("row").to_pylist(), batch.column("seen")):
+                sums[row] = sums.get(row, 0) + np.frombuffer(seen.as_buffer(), np.int32).astype(np.int64)
+        for row, seen in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([seen.tobytes()])], names=["row", "seen"])
+
+    schema = "row int, seen binary"
+    total = np.zeros((rows, ROW_WORDS * width))
+    for row in texts.mapInArrow(count, schema).repartition("row").mapInArrow(add, schema).collect():
+        total[row["row"]] = np.frombuffer(row["seen"], np.int64)
+    return total.reshape(-1, width)[: vocabulary.size]
+
+
+def _fits(seen: np.ndarray, of: np.ndarray) -> np.ndarray:
     """How well each class (column) fits behind each class, and below that, in front of each."""
-    member = np.eye(CLASSES)[of]
-    pairs = member.T @ bigrams @ member + 1
+    pairs = np.zeros((CLASSES, CLASSES))
+    np.add.at(pairs.T, of, seen[:, :CLASSES])
+    pairs += 1
     return np.vstack([np.log(pairs / pairs.sum(axis=0)), np.log(pairs / pairs.sum(axis=1, keepdims=True)).T])
 
 
+def _settle(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Move all numbers to the classes that fit their neighbours, until few tokens move; also returns the last fits."""
+    while True:
+        seen = _count_neighbours(texts, vocabulary, of)
+        fits, tokens = _fits(seen, of), seen[:, :CLASSES].sum(axis=1)
+        best = np.argmax((seen @ fits).round(6), axis=1)
+        new = np.where(tokens > 0, best, of)
+        moved = tokens[new != of].sum()
+        of, rounds = new, rounds - 1
+        if rounds <= 0 or moved <= SETTLED_SHARE * tokens.sum():
+            return of, fits
+
+
 def _choose_classes(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray, fits: np.ndarray) -> DataFrame:
-    """``word`` and ``class`` of all words that aren't symbols of their own, by their neighbours' classes."""
+    """``word`` and ``class`` of all words outside the vocabulary, by their neighbours' classes."""
 
     def find_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["word", "around", "seen"]
-        seen = np.zeros(len(vocabulary.words) * 2 * CLASSES, np.int32)
         for batch in W.text_chunks(batches, "text"):
             words = W.split_words(batch.column("text"), lower=True)
-            hashes, symbols, n = vocabulary.look_up(words)
-            line = of[_with_ends(symbols, words, END)]
-            at = np.arange(len(hashes)) + 1 + W.place_in_text(words)[0]
-            left, right = line[at - 1], line[at + 1]
-            held = np.flatnonzero((n >= 0) & (symbols > END))
-            row = _find(vocabulary.words, hashes[held])[0] * 2 * CLASSES
-            np.add.at(seen, row + left[held], 1)
-            np.add.at(seen, row + CLASSES + right[held], 1)
-            far = np.flatnonzero(n < 0)
-            around = (left[far] * CLASSES + right[far]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[far]), pa.array(around), pa.nulls(len(far), pa.binary())], names=names)
-        seen = seen.reshape(-1, 2 * CLASSES)
-        found = np.flatnonzero(seen.any(axis=1))
-        for part in np.array_split(found, len(found) // 4096 + 1):
-            rows = [x.tobytes() for x in seen[part]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(vocabulary.words[part]), pa.array(np.zeros(len(part), np.int32)), pa.array(rows, pa.binary())], names=names
-            )
+            hashes, numbers = vocabulary.look_up(words)
+            line = of[_with_ends(numbers, words, vocabulary.end)]
+            far = np.flatnonzero(numbers > vocabulary.end)
+            at = far + 1 + W.place_in_text(words)[0][far]
+            around = (line[at - 1] * CLASSES + line[at + 1]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[far]), pa.array(around)], names=["word", "around"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, total = np.zeros(0, np.int64), np.zeros((0, CLASSES))
@@ -221,10 +274,6 @@ def _choose_classes(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray, fi
                 continue
             around = batch.column("around").to_numpy()
             fit = fits[around // CLASSES] + fits[CLASSES + around % CLASSES]
-            summed = batch.column("seen").is_valid().to_numpy(zero_copy_only=False)
-            if summed.any():
-                seen = np.frombuffer(b"".join(batch.column("seen").drop_null().to_pylist()), np.int32)
-                fit[summed] = seen.reshape(-1, 2 * CLASSES) @ fits
             # the last word may go on in the next batch
             words, fit = np.append(word, batch.column("word").to_numpy()), np.vstack([total, fit])
             first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
@@ -233,32 +282,32 @@ def _choose_classes(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray, fi
             word, total = words[-1:], fit[-1:]
         yield best(word, total)
 
-    around = texts.mapInArrow(find_neighbours, "word long, around int, seen binary")
+    around = texts.mapInArrow(find_neighbours, "word long, around int")
     return around.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, class int")
 
 
-def _class_lines(rows: DataFrame, vocabulary: Vocabulary, classes: np.ndarray, of: np.ndarray, texts: int, table: DataFrame) -> DataFrame:
+def _class_lines(rows: DataFrame, vocabulary: Vocabulary, of: np.ndarray, texts: int, table: DataFrame) -> DataFrame:
     """Per ``row`` its ``doc_id``, ``known`` tokens, ``logs`` of all counts, and the class of each word.
 
     ``line`` has a byte for each word; ``far`` has place and class of those no task holds.
     """
-    sent = rows.sparkSession.sparkContext.broadcast((vocabulary, classes, of))
+    sent = rows.sparkSession.sparkContext.broadcast((vocabulary, of))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, classes, of = sent.value
+        vocabulary, of = sent.value
+        counts = np.append(vocabulary.counts, np.zeros(1 + ENDINGS, np.int64))
         for batch in W.text_chunks(batches, "text"):
             words = W.split_words(batch.column("text"), lower=True)
             text, place = W.place_in_text(words)
-            hashes, symbols, n = vocabulary.look_up(words)
-            line = of[symbols].astype(np.uint8)
-            held, far = np.flatnonzero(n >= 0), np.flatnonzero(n < 0)
-            line[held] = classes[_find(vocabulary.words, hashes[held])[0]]
+            hashes, numbers = vocabulary.look_up(words)
+            line, n = of[numbers].astype(np.uint8), counts[numbers]
+            far = np.flatnonzero(numbers > vocabulary.end)
             per_text = lambda x: np.diff(np.append(0, np.cumsum(x))[words.first])
             ids, raw = batch.column("row").to_numpy(), line.tobytes()
             lines = [raw[a:b] for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
             # a text's own figures travel in a row that has no word: its key is spread by id
             key = W.mix(ids.astype(np.uint64)).view(np.int64)
-            known, logs = per_text(n > 0) + (texts > 0), per_text(np.log10(np.maximum(n, 0) + 1.0)) + np.log10(texts + 1.0)
+            known, logs = per_text(n > 0) + (texts > 0), per_text(np.log10(n + 1.0)) + np.log10(texts + 1.0)
             none = lambda kind: pa.nulls(len(far), kind)
             yield pa.RecordBatch.from_pydict({
                 "row": pa.array(np.append(ids, ids[text[far]])),
@@ -299,25 +348,30 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Fit the model to all ``text`` of ``docs``; also returns ``word``, ``n`` and ``class`` of all its words."""
+def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[ClassModel, DataFrame]:
+    """Fit the model to all ``text`` of ``docs``; also returns ``word``, ``n`` and ``class`` of all its words.
+
+    Every row counts, repeated ones too; a null text is an empty one. Without rows the model
+    knows no word and all classes are equally likely.
+    """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"))
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word")
-    counts = counts.agg(F.sum("n").alias("n")).checkpoint()
+    counts = texts.mapInArrow(_count_words, "word long, n long, ending int").groupBy("word")
+    counts = counts.agg(F.sum("n").alias("n"), F.max("ending").alias("ending")).checkpoint()
     least = _least_count(counts)
     frequent = counts.where(F.col("n") >= least).toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    frequent["symbol"] = np.where(frequent.index < OWN_SYMBOLS, frequent.index, -1)
+    frequent["symbol"] = np.where(frequent.index < OWN_SYMBOLS, frequent.index, END + 1 + frequent["ending"])
     frequent = frequent.sort_values("word")
-    vocabulary = Vocabulary(*(frequent[c].to_numpy(np.int64) for c in ("word", "n", "symbol")))
+    vocabulary = Vocabulary(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
+    symbols = np.append(frequent["symbol"].to_numpy(np.int64), np.arange(END, SYMBOLS))
 
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SYMBOLS * SYMBOLS, np.int64)
         texts = 0
         for batch in W.text_chunks(batches, "text"):
             words = W.split_words(batch.column("text"), lower=True)
-            line = _with_ends(vocabulary.look_up(words)[1], words, END)
+            line = _with_ends(symbols[vocabulary.look_up(words)[1]], words, END)
             seen += np.bincount(line[:-1] * SYMBOLS + line[1:], minlength=len(seen))
             texts += batch.num_rows
         pairs = np.flatnonzero(seen)
@@ -328,15 +382,12 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     bigrams = np.zeros(SYMBOLS * SYMBOLS)
     bigrams[table["pair"].to_numpy(np.int64)] = table["n"]
     bigrams = bigrams.reshape(SYMBOLS, SYMBOLS)
-    of = cluster(bigrams)
-    own = vocabulary.symbols >= 0
-    known = list(zip(vocabulary.words[own].tolist(), of[vocabulary.symbols[own]].tolist()))
-    chosen = _choose_classes(texts, vocabulary, of, _fits(bigrams, of)).union(docs.sparkSession.createDataFrame(known, "word long, class int"))
-    table = counts.join(chosen, "word").checkpoint()
-    held = table.where(F.col("n") >= least).select("word", "class").toPandas().sort_values("word")
-    classes = held["class"].to_numpy(np.int64)
-
-    end, ended = int(of[END]), int(bigrams[:, END].sum())
+    of, fits = _settle(texts, vocabulary, cluster(bigrams)[symbols], rounds)
+    held = pa.table({"word": vocabulary.words, "class": of[: vocabulary.end].astype(np.int32)})
+    chosen = _choose_classes(texts, vocabulary, of, fits).union(docs.sparkSession.createDataFrame(held, "word long, class int"))
+    table = counts.drop("ending").join(chosen, "word").checkpoint()
+
+    end, ended = int(of[vocabulary.end]), int(bigrams[:, END].sum())
     sizes = np.zeros((CLASSES, 2))
     for row in table.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         sizes[row["class"]] = row["n"], row["words"]
@@ -350,14 +401,14 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
             seen += np.bincount(line[:-1] * CLASSES + line[1:], minlength=len(seen))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen), dtype=np.int32)), pa.array(seen)], names=["pair", "n"])
 
-    lines = _class_lines(_numbered(docs), vocabulary, classes, of, ended, table).select("line", "far")
+    lines = _class_lines(_numbered(docs), vocabulary, of, ended, table).select("line", "far")
     pairs = np.zeros(CLASSES * CLASSES)
     for row in lines.mapInArrow(count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         pairs[row["pair"]] = row["n"]
     pairs = pairs.reshape(CLASSES, CLASSES)
     share = (sizes[:, 0] + 1) / (sizes[:, 0].sum() + CLASSES)
     steps = np.log10((pairs + CLASSES * share) / (pairs.sum(axis=1, keepdims=True) + CLASSES)) - np.log10(sizes.sum(axis=1) + 1)
-    return ClassModel(of, classes, steps, vocabulary, int(sizes[:, 0].sum()), words, ended), table
+    return ClassModel(of, steps, vocabulary, int(sizes[:, 0].sum()), words, ended), table
 
 
 def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
@@ -366,7 +417,7 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
     ``base_score`` is that of single tokens by their smoothed counts alone. A null or wordless
     text is just its end. ``counts`` are the words that :func:`train` returns.
     """
-    steps, end = model.steps, int(model.of[END])
+    steps, end = model.steps, int(model.of[model.vocabulary.end])
     size = float(np.log10(model.tokens + model.words + (model.texts > 0) + 1))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -379,5 +430,5 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
                 "base_score": pa.array(logs - tokens * size), "score": pa.array(logs + sums),
             })
 
-    lines = _class_lines(_numbered(docs), model.vocabulary, model.classes, model.of, model.texts, counts)
+    lines = _class_lines(_numbered(docs), model.vocabulary, model.of, model.texts, counts)
     return lines.mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -165,6 +165,26 @@ def test_rare_words_join_the_classes_of_their_neighbours(spark):
     assert sum(min(languages[c, "a"], languages[c, "b"]) for c in range(class_model.CLASSES)) < 0.02 * len(names)
 
 
+def test_rounds_move_frequent_words_to_fitting_classes(spark):
+    # made up: verbs and nouns take turns, but the start puts all of them into classes at random
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"{'nv'[i % 2]}{draw.integers(300)}" for i in range(60)) for _ in range(1500)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    names = sorted({w for t in texts for w in t.split()})
+    hashes = W.hash_words(W.split_words(pa.array([" ".join(names)]))).view(np.int64)
+    order = np.argsort(hashes)
+    vocabulary = class_model.Vocabulary(hashes[order], np.ones(len(names), np.int64))
+    start = draw.integers(class_model.CLASSES, size=vocabulary.size)
+    seen = class_model._count_neighbours(docs, vocabulary, start)
+    before = Counter((start[vocabulary.end] if k == 0 else start[np.flatnonzero(order == names.index(t.split()[k - 1]))[0]]) for t in texts[:50] for k in range(60) if t.split()[k] == "n7")
+    alone = class_model._count_neighbours(docs.limit(50), vocabulary, start)[np.flatnonzero(order == names.index("n7"))[0], : class_model.CLASSES]
+    assert {c: n for c, n in enumerate(alone.astype(int)) if n} == dict(before)
+    assert seen[:, : class_model.CLASSES].sum() == seen[:, class_model.CLASSES :].sum() == 1500 * 61
+    of, _ = class_model._settle(docs, vocabulary, start, rounds=8)
+    kinds = Counter((c, names[i][0]) for c, i in zip(of.tolist(), order.tolist()))
+    assert sum(min(kinds[c, "n"], kinds[c, "v"]) for c in range(class_model.CLASSES)) < 0.05 * len(names)
+
+
 def test_clustering_parts_two_languages():
     bigrams = np.zeros((8, 8))
     bigrams[:4, :4] = bigrams[4:, 4:] = 10
