@@ -15,6 +15,7 @@ frequent words are sent to every task, the others are joined.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -222,12 +223,14 @@ def _count_neighbours(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray)
             for row, seen in zip(batch.column("row").to_pylist(), batch.column("seen")):
                 sums[row] = sums.get(row, 0) + np.frombuffer(seen.as_buffer(), np.int32).astype(np.int64)
         for row, seen in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([seen.tobytes()])], names=["row", "seen"])
+            # mostly zeros, and Spark's driver holds all rows at once
+            packed = zlib.compress(seen.tobytes(), 1)
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([packed])], names=["row", "seen"])
 
     schema = "row int, seen binary"
     total = np.zeros((rows, ROW_WORDS * width))
     for row in texts.mapInArrow(count, schema).repartition("row").mapInArrow(add, schema).collect():
-        total[row["row"]] = np.frombuffer(row["seen"], np.int64)
+        total[row["row"]] = np.frombuffer(zlib.decompress(row["seen"]), np.int64)
     return total.reshape(-1, width)[: vocabulary.size]
 
 
