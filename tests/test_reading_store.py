@@ -127,6 +127,19 @@ def test_the_weekly_star_equals_one_built_at_once(spark, scratch):
     assert {r.added for r in store_jobs.extend_star(spark, folder, root=f"{scratch}/w").collect()} == {0}
 
 
+def test_unused_files_are_those_no_table_reads(spark, scratch):
+    folder = data_dir("odd")
+    report = store_jobs.superseded_folders(spark, folder, root=scratch)
+    names, expected = duck_rows(store_jobs.SUPERSEDED_FOLDERS_SQL, folder)
+    assert _rows(report.select(*names)) == sorted(expected, key=repr)
+    store = Warehouse(scratch).store
+    unused = store.unused_files(spark)
+    paths = {r.path for r in unused.select("path").collect()}
+    current = {r.path for table in store.schemas for r in store.files(spark, table).select("path").collect()}
+    assert paths and current and not paths & current
+    assert FolderStore(f"{scratch}/none", store.schemas).unused_files(spark).count() == 0
+
+
 def test_new_limits_move_readings_both_ways_or_not_at_all(spark, scratch):
     rows = [payload(id=i, temp=10.0) for i in range(20)] + [payload(id=50, temp=58.0), payload(id=51, temp=61.0), payload(id=52, temp=99.0, lat=91.0)]
     store = _store(scratch)
