@@ -11,11 +11,16 @@ shift below ``period`` that moves both into the cover, so two equal windows alwa
 share an anchor at the same shift inside them. Anchors found once rule their
 surroundings out. Around the others the windows are extended to full length and
 compared as a whole.
+
+A passage may stand in every third document. Tasks therefore settle repeats among the
+texts they hold together themselves; of each anchor or window only one row per batch of
+texts is compared with those of other batches, however common it is.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.llm import words as W
+from obsmart.session import new_run_dir
 
 WINDOW_WORDS = 20
 #: Perfect difference covers: the differences of the positions reach every value modulo the period.
@@ -37,6 +43,18 @@ def _period(length: int) -> int:
     return max(fitting, default=0)
 
 
+def _checksums(texts: pa.Array) -> np.ndarray:
+    """CRC-32 of each text; it tells texts with the same id apart."""
+    data, at = W.text_bytes(texts)
+    return np.array([zlib.crc32(data[a:b]) for a, b in zip(at[:-1], at[1:])], np.int64)
+
+
+def _scatter(keys: np.ndarray, settled: np.ndarray, ids: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    """``keys`` with a value of its own for each ``settled`` row, so that such rows don't meet in one task."""
+    own = W.mix(W.mix(ids.view(np.uint64)) + spots.view(np.uint64))
+    return np.where(settled, W.mix(keys ^ own), keys).view(np.int64)
+
+
 def _anchors(length: int, period: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     size = length - period + 1
     cover = np.isin(np.arange(period), COVERS[period])
@@ -48,15 +66,20 @@ def _anchors(length: int, period: int) -> Callable[[Iterator[pa.RecordBatch]], I
             # a document shorter than a window has nothing to compare
             at = W.window_starts(words, size)
             at = at[cover[place[at] % period] & (words.counts[text[at]] >= length)]
-            hashes = W.hash_windows(W.hash_words(words), size)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            hashes = W.hash_windows(W.hash_words(words), size)[at]
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[at]]
+            _, first, which, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            again = n[which] > 1
+            settled = again.copy()
+            settled[first] = False  # one row tells the other batches of the anchor
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(hashes[at].view(np.int64)),
-                    pa.array(ids[text[at]], pa.int64()),
+                    pa.array(_scatter(hashes, settled, ids, place[at])),
+                    pa.array(ids, pa.int64()),
                     pa.array(place[at].astype(np.int32)),
+                    pa.array(again),
                 ],
-                names=["anchor", "doc_id", "place"],
+                names=["anchor", "doc_id", "place", "again"],
             )
 
     return run
@@ -75,6 +98,8 @@ def _windows(length: int, period: int) -> Callable[[Iterator[pa.RecordBatch]], I
             words = W.split_words(batch.column("text"))
             text, place = W.place_in_text(words)
             places, row = _lists(batch.column("places"))
+            inside = places < words.counts[row]  # another text with the same id may be longer
+            places, row = places[inside], row[inside]
             # a window holds the anchor if it starts at most period - 1 words before it
             near = np.zeros(len(words.start) + 1, np.int64)
             anchor = words.first[row] + places
@@ -83,17 +108,26 @@ def _windows(length: int, period: int) -> Callable[[Iterator[pa.RecordBatch]], I
             at = W.window_starts(words, length)
             at = at[np.cumsum(near)[at] > 0]
             hashes = W.hash_words(words)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            window = W.hash_windows(hashes, length)[at]
             # 96 bits: at trillions of windows 64 would give false matches
-            second = W.hash_windows(hashes, length, base=0xA0761D6478BD642F)
+            check = W.hash_windows(hashes, length, base=0xA0761D6478BD642F)[at] >> np.uint64(32)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[at]]
+            spots = (_checksums(batch.column("text")) << 32)[text[at]] | place[at]
+            order = np.lexsort((spots, ids, check, window))
+            window, check, ids, spots = window[order], check[order], ids[order], spots[order]
+            same = np.append(False, (window[1:] == window[:-1]) & (check[1:] == check[:-1]))[: len(order)]
+            # rows of a document given twice count once
+            new = ~(same & np.append(False, (ids[1:] == ids[:-1]) & (spots[1:] == spots[:-1]))[: len(order)])
+            window, check, ids, spots, same = window[new], check[new], ids[new], spots[new], same[new]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(W.hash_windows(hashes, length)[at].view(np.int64)),
-                    pa.array((second[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    pa.array(ids[text[at]], pa.int64()),
-                    pa.array(place[at].astype(np.int32)),
+                    pa.array(_scatter(window, same, ids, spots)),
+                    pa.array(check.astype(np.uint32).view(np.int32)),
+                    pa.array(ids, pa.int64()),
+                    pa.array(spots, pa.int64()),
+                    pa.array(same),
                 ],
-                names=["window", "check", "doc_id", "place"],
+                names=["window", "check", "doc_id", "spot", "later"],
             )
 
     return run
@@ -113,7 +147,9 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.text_chunks(batches, "text"):
             words = W.split_words(batch.column("text"))
-            places, row = _lists(batch.column("places"))
+            spots, row = _lists(batch.column("spots"))
+            mine = (spots >> 32) & 0xFFFFFFFF == _checksums(batch.column("text"))[row]
+            places, row = spots[mine] & 0xFFFFFFFF, row[mine]
             copies = batch.column("copy").to_numpy(zero_copy_only=False).astype(bool)
             cover = np.zeros(len(words.start) + 1, np.int64)
             np.add.at(cover, words.first[row] + places, 1)
@@ -152,42 +188,48 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     space).
 
     A null text has no words and stays null; texts shorter than a window stay as they
-    are; a document without id is left out, as it has no place in the order; rows that
-    repeat a ``doc_id`` with the same text count as one document and are each returned.
+    are; a document without id is left out, as it has no place in the order. Rows that
+    repeat a ``doc_id`` with the same text count as one document and are each returned;
+    different texts with one ``doc_id`` are documents of their own, in a fixed order.
     """
     period = _period(length)
     if not period:
         raise ValueError(f"windows of {length} words are too short for anchors; the least is 4")
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Of equal texts only the first is searched; the others lose every word that a window covers.
-    digests = docs.select("doc_id", F.md5("text").alias("digest")).where(F.col("digest").isNotNull())
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    digests = docs.where("text IS NOT NULL").select("doc_id", F.crc32("text").alias("checksum"), F.md5("text").alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that Spark can split the join at a text with very many copies.
+    path = new_run_dir(docs.sparkSession, "repeated_texts")
+    firsts.write.parquet(path)
     copies = (
-        digests.join(firsts.where("n > 1"), "digest")
+        digests.join(docs.sparkSession.read.parquet(path), "digest")
         .where(F.col("doc_id") != F.col("first_id"))
-        .select("doc_id", F.lit(True).alias("copy"))
-        .distinct()
+        .groupBy("doc_id")
+        .agg(F.collect_set("checksum").alias("copied"))
     )
-    searched = docs.join(copies, "doc_id", "left_anti")
+    # The texts are always joined by id alone, so they are shuffled once for all three joins.
+    copy = F.coalesce(F.array_contains("copied", F.crc32("text")), F.lit(False))
+    searched = docs.join(copies, "doc_id", "left").where(~copy).select("doc_id", "text")
 
-    anchors = searched.mapInArrow(_anchors(length, period), "anchor long, doc_id long, place int")
+    anchors = searched.mapInArrow(_anchors(length, period), "anchor long, doc_id long, place int, again boolean")
     again = (
         anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-        .where("n > 1")
+        .where("again OR n > 1")
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
     windows = docs.join(again, "doc_id").mapInArrow(
-        _windows(length, period), "window long, check int, doc_id long, place int"
+        _windows(length, period), "window long, check int, doc_id long, spot long, later boolean"
     )
-    order = Window.partitionBy("window", "check").orderBy("doc_id", "place")
+    order = Window.partitionBy("window", "check").orderBy("doc_id", "spot")
     later = (
         windows.withColumn("nth", F.rank().over(order))
-        .where("nth > 1")
+        .where("later OR nth > 1")
         .groupBy("doc_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_list("spot").alias("spots"))
     )
     marked = docs.join(later, "doc_id", "left").join(copies, "doc_id", "left")
-    return marked.withColumn("copy", F.coalesce("copy", F.lit(False))).mapInArrow(
+    return marked.select("doc_id", "text", "spots", copy.alias("copy")).mapInArrow(
         _cut(length), "doc_id long, text string, n_words long, n_removed long, kept_sha256 string"
     )
