@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.session import checkpoint_root
+from obsmart.session import checkpoint_root, new_run_dir
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -20,18 +22,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger neighbours of a node onto its smallest one, then the smaller ones; the graph
     becomes one star per component after a number of rounds that grows with the
     logarithm of its size, however long its chains are. Minima are combined inside each
-    task before the shuffle, so a node with very many edges is no single task's load.
+    task before the shuffle and stored, which lets Spark split the join with them at a node
+    that has very many edges.
     Every round is checkpointed to the shared folder, so lost executors cost no more
     than the current one. Edges with a null end or from a node to itself are ignored.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    minima = new_run_dir(spark, "least_neighbours")
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = edges.where("a <> b").distinct().checkpoint()
     before = None
-    while True:
+    for number in count():
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        _least_neighbours(both).write.parquet(f"{minima}/{number}")
         large = (
-            both.join(_least_neighbours(both), "a")
+            both.join(spark.read.parquet(f"{minima}/{number}"), "a")
             .where("b > a")
             .select(F.col("b").alias("a"), F.col("least").alias("b"))
             .where("a <> b")

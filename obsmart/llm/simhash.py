@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from obsmart.llm.components import connected_components
 from obsmart.llm.words import text_chunks
-from obsmart.session import checkpoint_root
+from obsmart.session import checkpoint_root, new_run_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -123,12 +123,13 @@ def _star(size: int, pairs: Iterator[tuple[np.ndarray, int]]) -> np.ndarray:
 
 def _linked(max_bits: int) -> "callable":
     def run(shard: pd.DataFrame) -> pd.DataFrame:
-        """Links inside one tree, or between a tree and the fingerprints asked of it."""
-        values = np.sort(shard["fingerprint"].to_numpy())
+        """Links inside one tree, or between a tree and the fingerprints of another one."""
         held = np.unique(shard.loc[shard["held"], "fingerprint"].to_numpy())
-        values = np.concatenate([held, np.setdiff1d(values, held)])
-        tree = BKTree(held.view(np.uint64))
-        least = _star(len(values), tree.pairs(values.view(np.uint64), max_bits))
+        others = np.unique(shard.loc[~shard["held"], "fingerprint"].to_numpy())
+        values = np.concatenate([held, others])
+        first = len(held) if len(others) else 0
+        found = BKTree(held.view(np.uint64)).pairs(values[first:].view(np.uint64), max_bits)
+        least = _star(len(values), ((near + first, node) for near, node in found))
         joined = np.flatnonzero(least != np.arange(len(values)))
         return pd.DataFrame({"a": values[joined], "b": values[least[joined]]})
 
@@ -150,13 +151,24 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)])
     dealt = prints.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
     sizes = dealt.groupBy("choice", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    dealt = dealt.join(sizes, ["choice", "bits"])
-    # A shard over the tree size becomes several trees; each fingerprint is held by one and asked of the later ones.
+    # Stored, so that Spark can split the join at a very large shard.
+    path = new_run_dir(prints.sparkSession, "shard_sizes")
+    sizes.write.parquet(path)
+    dealt = dealt.join(prints.sparkSession.read.parquet(path), ["choice", "bits"])
+    # A shard over the tree size becomes several trees. A task searches one of them for its own
+    # fingerprints or for those of one later tree, so it holds two trees' worth at most.
     trees = F.ceil(F.col("n") / TREE_SIZE)
-    own = F.pmod(F.xxhash64("fingerprint"), trees)
-    asked = dealt.withColumn("own", own).withColumn("tree", F.explode(F.sequence(F.col("own"), trees - 1)))
-    asked = asked.withColumn("held", F.col("own") == F.col("tree"))
-    return asked.groupBy("choice", "bits", "tree").applyInPandas(_linked(max_bits), "a long, b long")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("fingerprint"), trees))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), trees - 1)))
+    met = met.select(
+        "choice",
+        "bits",
+        "fingerprint",
+        F.least("own", "other").alias("tree"),
+        F.greatest("own", "other").alias("asked_by"),
+        (F.col("own") <= F.col("other")).alias("held"),
+    )
+    return met.groupBy("choice", "bits", "tree", "asked_by").applyInPandas(_linked(max_bits), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
