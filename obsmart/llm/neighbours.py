@@ -10,18 +10,17 @@ above one more halves are skipped and a few neighbours missed, at one none is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NEIGHBOURS = 10
 RELAXATION = 1.3
-#: Vectors in one tree, and queries searched at once.
+#: Vectors in one tree.
 SHARD_VECTORS = 20_000
-BLOCK_QUERIES = 20_000
 #: Vectors compared directly at the end of a branch.
 LEAF_VECTORS = 256
 SEED = 5
@@ -97,9 +96,26 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _each(count: int) -> Column:
-    """One row for each number below ``count``."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+def _search(count: int, relaxation: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Shards one after another, each with its vectors before its queries."""
+        shard, parts, tree = None, [], None
+        for batch in batches:
+            for (length, number, asks), rows in batch.groupby(["length", "shard", "asks"]):
+                if (length, number) != shard:
+                    shard, parts, tree = (length, number), [], None
+                ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
+                if not asks:
+                    parts.append((ids, vectors))
+                    continue
+                if tree is None and parts:
+                    tree, parts = VPTree(*(np.concatenate(x) for x in zip(*parts))), []
+                if tree is not None:
+                    near, far = tree.search(ids, vectors, count, relaxation)
+                    found = pd.DataFrame({"query_id": np.repeat(ids, count), "vec_id": near.ravel(), "score": far.ravel()})
+                    yield found[np.isfinite(found["score"])]
+
+    return run
 
 
 def nearest_neighbours(
@@ -114,28 +130,17 @@ def nearest_neighbours(
     once. Only vectors of a query's own length are compared with it. With ``relaxation`` 1
     the result is exact.
 
-    Every block of queries visits every shard, so a task holds one of each, both of bounded
-    size, and returns ``count`` rows per query.
+    Each vector is sent to its shard once and each query to every shard. A task builds one
+    tree at a time and answers the shard's queries as they stream in, ``count`` rows each.
     """
     held = usable_vectors(vectors).dropDuplicates(["vec_id"]).withColumn("length", F.size("vector"))
     asked = usable_vectors(queries).dropDuplicates(["vec_id"]).withColumn("length", F.size("vector"))
     shards = max(1, -(-held.count() // SHARD_VECTORS))
-    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
-    held = held.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).withColumn("block", _each(blocks))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn("shard", _each(shards))
-    key = ["length", "shard", "block"]
-
-    def search(mine: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
-        if mine.empty or theirs.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        mine = mine.sort_values("vec_id")
-        tree = VPTree(mine["vec_id"].to_numpy(), np.stack(mine["vector"].to_numpy()))
-        own = theirs["vec_id"].to_numpy()
-        ids, far = tree.search(own, np.stack(theirs["vector"].to_numpy()), count, relaxation)
-        found = pd.DataFrame({"query_id": np.repeat(own, count), "vec_id": ids.ravel(), "score": far.ravel()})
-        return found[np.isfinite(found["score"])]
-
-    near = held.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(search, "query_id long, vec_id long, score double")
+    held = held.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).withColumn("asks", F.lit(False))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    asked = asked.withColumn("shard", every).withColumn("asks", F.lit(True))
+    dealt = held.unionByName(asked).repartition("length", "shard").sortWithinPartitions("length", "shard", "asks", "vec_id")
+    near = dealt.mapInPandas(_search(count, relaxation), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")
