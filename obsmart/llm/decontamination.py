@@ -26,7 +26,7 @@ SHARD_BYTES = 4 << 20
 #: Benchmark text that is sent to the executors at once; more of it takes more passes.
 BLOCK_BYTES = 16 << 20
 
-_FOUND = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<string>"
+_FOUND = "doc_id long, checksum long, n_words long, starts array<int>, ends array<int>, items array<string>"
 
 
 class Phrases:
@@ -72,7 +72,7 @@ def _search(phrases) -> "callable":
         for batch in W.text_chunks(batches, "text", SHARD_BYTES):
             words = W.split_words(batch.column("text"), W.ALPHANUMERIC, lower=True)
             text, place = W.place_in_text(words)
-            out = pd.DataFrame({"doc_id": batch.column("doc_id").to_numpy(zero_copy_only=False), "n_words": words.counts})
+            out = pd.DataFrame({"n_words": words.counts})
             out["starts"] = out["ends"] = out["items"] = None
             if len(words.start) and len(sought.words):
                 at, phrase = sought.in_texts(words, text)
@@ -91,18 +91,25 @@ def _search(phrases) -> "callable":
             out = out.astype({x: object for x in ("starts", "ends", "items")}).where(out.notna(), None)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(out["doc_id"], pa.int64()),
+                    batch.column("doc_id"),
+                    batch.column("checksum"),
                     pa.array(out["n_words"], pa.int64()),
                     pa.array(out["starts"], pa.list_(pa.int32())),
                     pa.array(out["ends"], pa.list_(pa.int32())),
                     pa.array(out["items"], pa.list_(pa.string())),
                 ],
-                names=["doc_id", "n_words", "starts", "ends", "items"],
+                names=["doc_id", "checksum", "n_words", "starts", "ends", "items"],
             )
 
     return run
 
 
+def _checked(docs: DataFrame) -> DataFrame:
+    """Documents with a checksum that tells different texts with one id apart; -1 stands for null."""
+    checksum = F.coalesce(F.crc32(F.col("text").cast("string")), F.lit(-1).cast("long"))
+    return docs.select(F.col("doc_id").cast("long"), checksum.alias("checksum"), F.col("text").cast("string"))
+
+
 def benchmark_spans(docs: DataFrame, benchmark: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """Where documents repeat ``length`` consecutive words of a benchmark item.
 
@@ -110,14 +117,16 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, length: int = PHRASE_
     with fewer words is one phrase as a whole. ``docs`` has ``doc_id`` and ``text``,
     ``benchmark`` has ``item_id`` and ``text``; further columns are ignored.
 
-    Returns one row per document: ``doc_id``, ``n_words``, ``spans`` (merged word ranges,
-    ``start`` to before ``end``, in order) and ``items`` (ids found, as sorted texts).
+    Returns one row per document: ``doc_id``, ``checksum`` (CRC-32 of the text), ``n_words``,
+    ``spans`` (merged word ranges, ``start`` to before ``end``, in order) and ``items`` (ids
+    found, as sorted texts).
     Null or wordless texts and items match nothing, an empty benchmark neither. Words of
     an item without id are found, but it is not listed. Rows that repeat a ``doc_id``
-    with the same text count once; documents without id are left out.
+    with the same text count once, different texts with one ``doc_id`` are documents of
+    their own, and documents without id are left out.
     """
     spark = docs.sparkSession
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = _checked(docs.where(F.col("doc_id").isNotNull()))
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
@@ -127,7 +136,7 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, length: int = PHRASE_
         parts.append(docs.mapInArrow(_search(spark.sparkContext.broadcast(Phrases(block, length))), _FOUND))
     none = F.array().cast("array<struct<start:int,end:int>>")
     pairs = F.transform(F.arrays_zip("starts", "ends"), lambda x: F.struct(x["starts"].alias("start"), x["ends"].alias("end")))
-    found = reduce(DataFrame.union, parts).groupBy("doc_id").agg(
+    found = reduce(DataFrame.union, parts).groupBy("doc_id", "checksum").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list(pairs))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
@@ -183,6 +192,5 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, length: int = P
                 texts[i] = b"".join([*kept, raw[at:]]).decode()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
-    spans = benchmark_spans(docs, benchmark, length).select("doc_id", "spans")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.join(spans, "doc_id").mapInArrow(run, "doc_id long, text string")
+    spans = benchmark_spans(docs, benchmark, length).select("doc_id", "checksum", "spans")
+    return _checked(docs).join(spans, ["doc_id", "checksum"]).mapInArrow(run, "doc_id long, text string")
