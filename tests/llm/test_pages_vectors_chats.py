@@ -47,6 +47,21 @@ def test_neighbours_are_exact_without_relaxation(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_relaxed_search_over_many_shards_finds_nine_in_ten(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 1000)
+    draw = np.random.default_rng(8)
+    vectors = (draw.standard_normal((40, 24))[draw.integers(0, 40, 6000)] + draw.standard_normal((6000, 24)) / 2).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect()
+    assert len(found) == 60 * 10
+    held, hits = vectors.astype(float), 0
+    for q in range(0, 6000, 100):
+        far = np.sqrt(((held - held[q]) ** 2).sum(axis=1))
+        far[q] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(far)[:10].tolist()))
+    assert hits >= 0.9 * 600
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # made-up chat: the call "b" uses the result of "a", which is answered late; "x" and "y" wait for each other
     call = lambda i, arguments, name="add": {"id": i, "name": name, "arguments": arguments}

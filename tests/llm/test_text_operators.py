@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 
 from obsmart.llm import class_model, decontamination, mixing, quality, simhash, substrings, toxicity
 from obsmart.llm import words as W
+from obsmart.llm.components import connected_components
 from obsmart.llm.fm_index import FMIndex
 
 SCHEMA = "doc_id long, text string, lang string, source string, place int, score double"
@@ -69,6 +70,28 @@ def test_repeated_rows_do_not_remove_themselves(spark):
     assert [r.n_removed for r in rows] == [0, 0]
 
 
+def test_different_texts_with_one_id_are_documents_of_their_own(spark):
+    shared, long = " ".join(map(str, range(30))), " ".join(f"w{i}" for i in range(400))
+    texts = [(1, f"{long} {shared}"), (1, f"a {shared}"), (1, None), (2, f"{shared} b"), (2, "b"), (2, f"a {shared}")]
+    rows = substrings.remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id, r.n_words, r.n_removed) for r in rows)
+    assert [x[:2] for x in found] == [(1, 0), (1, 31), (1, 430), (2, 1), (2, 31), (2, 31)]
+    assert sorted(x[2] for x in found[:3]) == [0, 0, 30]
+    assert sorted(x[2] for x in found[3:]) == [0, 30, 31]
+
+
+def test_common_passage_meets_once_per_batch(spark):
+    passage = " ".join(f"p{i}" for i in range(25))
+    texts = [f"{passage} end{i}" for i in range(400)]
+    batch = pa.record_batch({"doc_id": pa.array(range(400), pa.int64()), "text": texts, "places": [[0]] * 400})
+    anchors = pa.Table.from_batches(substrings._anchors(20, 13)(iter([batch]))).to_pandas()
+    assert anchors["anchor"].value_counts().max() == 1
+    windows = pa.Table.from_batches(substrings._windows(20, 13)(iter([batch]))).to_pandas()
+    assert windows["window"].value_counts().max() == 1
+    found = substrings.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {i: 25 if i else 0 for i in range(400)}
+
+
 def test_simhash_groups(docs, none):
     prints = {}
     for i, text, *_ in corpus():
@@ -89,6 +112,23 @@ def test_simhash_groups(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_large_shards_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TREE_SIZE", 16)
+    draw = np.random.default_rng(4)
+    # values that agree in their upper bits, so that they all meet in one shard
+    values = sorted({int(x) for x in draw.integers(0, 1 << 14, 300)})
+    links = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
+    group = {v: v for v in values}
+    for _ in values:
+        before = dict(group)
+        for a in values:
+            group[a] = min(group[b] for b in values if (a ^ b).bit_count() <= 2)
+        if group == before:
+            break
+    found = {r.node: r.root for r in connected_components(links).collect()}
+    assert {v: found.get(v, v) for v in values} == group
+
+
 def test_links_hold_across_trees(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TREE_SIZE", 3)
     chain = [(1 << k) - 1 for k in range(40)]
@@ -118,6 +158,9 @@ def test_benchmark_text_is_found_and_cut(spark, none):
     assert cut == {1: "so ", 2: rows[1][1], 3: "x  y ", 4: None, 5: ""}
     assert decontamination.contamination_report(docs, bench.limit(0)).where("contaminated").count() == 0
     assert decontamination.contamination_report(none, bench).count() == 0
+    one_id = docs.withColumn("doc_id", F.lit(1))
+    apart = decontamination.contamination_report(one_id, bench).collect()
+    assert sorted((r.n_words, r.n_hit) for r in apart) == [(0, 0), (0, 0), (6, 4), (9, 0), (12, 11)]
 
 
 def test_targets_fill_up_to_their_limits(spark, docs, none):
