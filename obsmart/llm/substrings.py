@@ -49,10 +49,9 @@ def _checksums(texts: pa.Array) -> np.ndarray:
     return np.array([zlib.crc32(data[a:b]) for a, b in zip(at[:-1], at[1:])], np.int64)
 
 
-def _scatter(keys: np.ndarray, settled: np.ndarray, ids: np.ndarray, spots: np.ndarray) -> np.ndarray:
-    """``keys`` with a value of its own for each ``settled`` row, so that such rows don't meet in one task."""
-    own = W.mix(W.mix(ids.view(np.uint64)) + spots.view(np.uint64))
-    return np.where(settled, W.mix(keys ^ own), keys).view(np.int64)
+def _scatter(keys: np.ndarray, settled: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """``keys``, but ``settled`` rows go by their document, so that common keys don't meet in one task."""
+    return np.where(settled, W.mix(ids.view(np.uint64)), keys).view(np.int64)
 
 
 def _anchors(length: int, period: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -74,7 +73,7 @@ def _anchors(length: int, period: int) -> Callable[[Iterator[pa.RecordBatch]], I
             settled[first] = False  # one row tells the other batches of the anchor
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(_scatter(hashes, settled, ids, place[at])),
+                    pa.array(_scatter(hashes, settled, ids)),
                     pa.array(ids, pa.int64()),
                     pa.array(place[at].astype(np.int32)),
                     pa.array(again),
@@ -121,8 +120,8 @@ def _windows(length: int, period: int) -> Callable[[Iterator[pa.RecordBatch]], I
             window, check, ids, spots, same = window[new], check[new], ids[new], spots[new], same[new]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(_scatter(window, same, ids, spots)),
-                    pa.array(check.astype(np.uint32).view(np.int32)),
+                    pa.array(_scatter(window, same, ids)),
+                    pa.array(np.where(same, 0, check).astype(np.uint32).view(np.int32)),
                     pa.array(ids, pa.int64()),
                     pa.array(spots, pa.int64()),
                     pa.array(same),

@@ -85,9 +85,9 @@ def test_common_passage_meets_once_per_batch(spark):
     texts = [f"{passage} end{i}" for i in range(400)]
     batch = pa.record_batch({"doc_id": pa.array(range(400), pa.int64()), "text": texts, "places": [[0]] * 400})
     anchors = pa.Table.from_batches(substrings._anchors(20, 13)(iter([batch]))).to_pandas()
-    assert anchors["anchor"].value_counts().max() == 1
+    assert anchors.groupby("anchor")["doc_id"].nunique().max() == 1
     windows = pa.Table.from_batches(substrings._windows(20, 13)(iter([batch]))).to_pandas()
-    assert windows["window"].value_counts().max() == 1
+    assert windows.groupby("window")["doc_id"].nunique().max() == 1
     found = substrings.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7))
     assert {r.doc_id: r.n_removed for r in found.collect()} == {i: 25 if i else 0 for i in range(400)}
 
