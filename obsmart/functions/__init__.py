@@ -1,7 +1,7 @@
 """Column expressions built from Spark's built-in functions."""
 
 from obsmart.functions.arrays import failed_codes, first_element_field, join_codes
-from obsmart.functions.json import json_documents, landed_documents, original_documents, parse_payload, payload_json, payload_struct, split_documents
+from obsmart.functions.json import document_count, document_splitter, parse_payload, payload_json, payload_struct, split_documents, text_fields
 from obsmart.functions.text import (
     city_label,
     city_slug,
@@ -31,6 +31,8 @@ __all__ = [
     "city_label",
     "city_slug",
     "dash_if_null",
+    "document_count",
+    "document_splitter",
     "epoch_to_timestamp",
     "failed_codes",
     "first_element_field",
@@ -39,11 +41,8 @@ __all__ = [
     "is_hidden_file",
     "iso_utc",
     "join_codes",
-    "json_documents",
-    "landed_documents",
     "landing_path",
     "mask_query_parameter",
-    "original_documents",
     "parse_payload",
     "payload_json",
     "payload_struct",
@@ -54,6 +53,7 @@ __all__ = [
     "search_text_length",
     "seconds_between",
     "split_documents",
+    "text_fields",
     "trim_search_text",
     "utc_date",
     "utc_wall_clock",

@@ -3,7 +3,7 @@
 Landed files hold one indented payload, a top-level array of payloads, or JSON
 Lines; some are truncated or empty. Splitting a body into documents needs a
 strict JSON check that Spark's lenient parser does not offer, so that one step
-is an Arrow-batched Python helper; the typed parse of every document is
+is a Python helper that streams documents out of Arrow batches; the typed parse of every document is
 Spark's ``from_json`` with the fixed raw schema, never an inferred one.
 """
 
@@ -11,17 +11,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsmart import presets
-from obsmart.functions import is_hidden_file, json_documents, landed_documents, original_documents, parse_payload, utc_date
+from obsmart.functions import document_count, document_splitter, is_hidden_file, parse_payload, text_fields, utc_date
 from obsmart.sources.sinks import append_new
 
 
-def split_bodies(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_docs``: the document texts of each body, NULL for an unparsable one."""
-    return files.withColumn("_docs", json_documents(F.col(body)))
+# A task hands documents on once it holds this many characters of text, or this many documents.
+PIECE_CHARACTERS = 1 << 20
+PIECE_DOCUMENTS = 2_000
+
+
+def _split_files(typed: bool, first: int | None, outer: bool):
+    """The rows of :func:`landed_documents` from Arrow batches whose last column is the file body."""
+    split = document_splitter(text_fields(presets.RAW_SCHEMA) if typed else None)
+    most_characters, most_documents = PIECE_CHARACTERS, PIECE_DOCUMENTS
+
+    def found(bodies):
+        for file, body in enumerate(bodies):
+            documents = split(body.as_py())[:first]
+            if outer and not documents:
+                yield file, None, None, None
+            for index, (text, valid) in enumerate(documents):
+                yield file, index, text, valid
+
+    def pieces(bodies):
+        piece, characters = [], 0
+        for row in found(bodies):
+            piece.append(row)
+            characters += len(row[2] or "")
+            if characters >= most_characters or len(piece) >= most_documents:
+                yield piece
+                piece, characters = [], 0
+        if piece:
+            yield piece
+
+    def run(batches):
+        for batch in batches:
+            *others, bodies = batch.columns
+            names = [*batch.schema.names[:-1], "doc_index", "text", "valid"]
+            for piece in pieces(bodies):
+                files, indexes, texts, valid = zip(*piece)
+                columns = [column.take(pa.array(files, pa.int32())) for column in others]
+                columns += [pa.array(indexes, pa.int32()), pa.array(texts, pa.string()), pa.array(valid, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return run
+
+
+def landed_documents(
+    files: DataFrame, body: str = "body", typed: bool = True, first: int | None = None, outer: bool = False
+) -> DataFrame:
+    """One row per document of every file body, with the file's other columns.
+
+    Adds ``doc_index`` (0-based), ``text`` and whether it is ``valid`` JSON, splitting as
+    ``split_documents`` does; text that is not valid is kept without the whitespace around it.
+    ``typed`` nulls values of another JSON type where the raw schema expects text, ``first``
+    keeps only that many documents of a file, and ``outer`` gives a file without documents
+    one row of NULLs. Each body is split once, and documents leave the task in small pieces.
+    """
+    others = [field for field in files.schema if field.name != body]
+    added = [("doc_index", T.IntegerType()), ("text", T.StringType()), ("valid", T.BooleanType())]
+    schema = T.StructType([*others, *(T.StructField(*field) for field in added)])
+    return files.select(*[field.name for field in others], body).mapInArrow(_split_files(typed, first, outer), schema)
 
 
 def documents(files: DataFrame, key: str = "file_id", body: str = "body") -> DataFrame:
@@ -31,9 +87,12 @@ def documents(files: DataFrame, key: str = "file_id", body: str = "body") -> Dat
     the wrong JSON type (text for a number, a number for text) is NULL and the
     rest of its document is kept.
     """
-    split = split_bodies(files.select(key, body), body)
-    exploded = split.select(key, F.posexplode("_docs").alias("doc_index", "_text"))
-    parsed = exploded.select(key, F.col("doc_index").cast("int"), parse_payload("_text").alias("_p"))
+    return _payloads(landed_documents(files.select(key, body), body), key)
+
+
+def _payloads(docs: DataFrame, key: str) -> DataFrame:
+    """The raw fields of documents given as ``text`` and ``valid``."""
+    parsed = docs.select(key, "doc_index", parse_payload(F.when(F.col("valid"), F.col("text"))).alias("_p"))
     return parsed.select(key, "doc_index", *[F.col(f"_p.{n}").alias(n) for n in presets.RAW_FIELDS])
 
 
@@ -65,13 +124,12 @@ def landing_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def file_inventory(landing: DataFrame, path: str = "landing_path") -> DataFrame:
     """Every landed file with its document yield, skipped and empty files included."""
-    split = split_bodies(landing.select("file_id", path, "fetched_at", "body"))
-    return split.select(
+    return landing.select(
         "file_id",
         path,
         utc_date("fetched_at").alias("fetch_date"),
         is_hidden_file(path).alias("skipped"),
-        F.size("_docs").cast("long").alias("document_count"),
+        document_count("body").alias("document_count"),
     )
 
 
@@ -80,11 +138,8 @@ def unparsable_documents(landing: DataFrame, path: str = "landing_path") -> Data
 
     ``doc_index`` counts all documents of the file from 0; hidden files are skipped.
     """
-    files = landing.where(~is_hidden_file(path)).select("file_id", path, landed_documents("body").alias("_docs"))
-    docs = files.select("file_id", path, F.posexplode("_docs").alias("doc_index", "_d"))
-    return docs.where(~F.col("_d.valid")).select(
-        "file_id", F.col("doc_index").cast("int"), path, F.col("_d.text").alias("document_text")
-    )
+    docs = landed_documents(landing.where(~is_hidden_file(path)).select("file_id", path, "body"))
+    return docs.where(~F.col("valid")).select("file_id", "doc_index", path, F.col("text").alias("document_text"))
 
 
 def sample_documents(files: DataFrame, keys: Sequence[str] = ("file_id", "landing_path"), body: str = "body", limit: int = 5) -> DataFrame:
@@ -93,10 +148,8 @@ def sample_documents(files: DataFrame, keys: Sequence[str] = ("file_id", "landin
     One row per document: the file's ``keys``, its 0-based ``doc_index``, whether it is
     ``parsable`` JSON, and its ``document_text``.
     """
-    docs = files.select(*keys, F.posexplode(F.slice(original_documents(body), 1, limit)).alias("doc_index", "_d"))
-    return docs.select(
-        *keys, F.col("doc_index").cast("int"), F.col("_d.valid").alias("parsable"), F.col("_d.text").alias("document_text")
-    )
+    docs = landed_documents(files.select(*keys, body), body, typed=False, first=limit)
+    return docs.select(*keys, "doc_index", F.col("valid").alias("parsable"), F.col("text").alias("document_text"))
 
 
 def archive_landing(landing: DataFrame, archive: str, path: str = "landing_path") -> DataFrame:
@@ -111,18 +164,15 @@ def archive_landing(landing: DataFrame, archive: str, path: str = "landing_path"
     def pack(files: DataFrame) -> DataFrame:
         # few dates per task, so that the archive has few files; a busy date still spreads over tasks
         dated = files.withColumn("fetch_date", utc_date("fetched_at")).repartitionByRange("fetch_date", "file_id")
-        split = dated.select("file_id", path, "fetch_date", landed_documents("body").alias("_docs"))
-        docs = split.select("file_id", path, "fetch_date", F.posexplode_outer("_docs").alias("doc_index", "_d"))
-        return docs.select("file_id", path, F.col("doc_index").cast("int"), "_d.text", "_d.valid", "fetch_date")
+        docs = landed_documents(dated.select("file_id", path, "fetch_date", "body"), outer=True)
+        return docs.select("file_id", path, "doc_index", "text", "valid", "fetch_date")
 
     return append_new(landing.where(~is_hidden_file(path)), archive, ["file_id"], pack, ["fetch_date"])
 
 
 def archived_documents(archive: DataFrame) -> DataFrame:
     """The raw payload rows of an archive, as :func:`read_raw_files` gives for its files."""
-    docs = archive.where(F.col("doc_index").isNotNull())
-    parsed = docs.select("file_id", "doc_index", parse_payload(F.when(F.col("valid"), F.col("text"))).alias("_p"))
-    return parsed.select("file_id", "doc_index", *[F.col(f"_p.{n}").alias(n) for n in presets.RAW_FIELDS])
+    return _payloads(archive.where(F.col("doc_index").isNotNull()), "file_id")
 
 
 def archive_report(archive: DataFrame) -> DataFrame:
@@ -187,7 +237,7 @@ def inventory_landing_zone(spark: SparkSession, root: str) -> DataFrame:
         .text(root, wholetext=True)
         .select(
             _same_path(F.col("_metadata.file_path")).alias("path"),
-            F.size(json_documents(F.col("value"))).alias("n"),
+            document_count("value").alias("n"),
         )
     )
     joined = listing.join(sizes, "path", "left").join(counts, "path", "left")

@@ -6,7 +6,9 @@ import hashlib
 import json
 import math
 import os
+import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -15,7 +17,7 @@ from hypothesis import strategies as st
 from obsmart.functions import parse_payload, split_documents
 from obsmart.plans import landing_jobs, payload_jobs
 from obsmart.presets import RAW_SCHEMA
-from obsmart.sources.raw import documents, inventory_landing_zone
+from obsmart.sources.raw import PIECE_CHARACTERS, _split_files, documents, inventory_landing_zone, read_raw_files, unparsable_documents
 from tests.conftest import data_dir
 
 
@@ -213,3 +215,24 @@ def test_a_body_nested_too_deeply_is_one_unparsable_document(spark):
     rows = documents(spark.createDataFrame(bodies, "file_id bigint, body string")).collect()
     assert sorted((r.file_id, r.id) for r in rows if r.file_id != 2) == [(1, 1), (3, 3)]
     assert [r.id for r in rows if r.file_id == 2] == [None]
+
+
+def test_each_body_is_split_once(spark, scratch):
+    # Made-up landed files, one of them broken.
+    files = [(1, "a/one.json", '{"id": 1}\n{"id": 2}'), (2, "a/cut.json", '{"id": ')]
+    spark.createDataFrame(files, "file_id long, landing_path string, body string").write.parquet(f"{scratch}/files")
+    landing = spark.read.parquet(f"{scratch}/files")
+    for docs in (read_raw_files(landing), unparsable_documents(landing)):
+        plan = docs._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall("EvalPython|MapInArrow", plan)) == 1, plan
+
+
+def test_documents_leave_a_task_in_small_pieces():
+    # Made-up bodies: large single documents, an empty file and many small lines.
+    large = [json.dumps({"id": i, "name": "x" * 300_000}) for i in range(20)]
+    lines = [json.dumps({"id": i}) for i in range(5_000)]
+    batch = pa.RecordBatch.from_pydict({"file_id": [*range(22)], "body": [*large, "", "\n".join(lines)]})
+    pieces = list(_split_files(typed=True, first=None, outer=False)([batch]))
+    assert max(piece.nbytes for piece in pieces) < 2 * PIECE_CHARACTERS
+    rows = [tuple(row.values()) for piece in pieces for row in piece.to_pylist()]
+    assert rows == [(i, 0, text, True) for i, text in enumerate(large)] + [(21, i, text, True) for i, text in enumerate(lines)]
